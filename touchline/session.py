@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC timestamps and adaptive execution, which sizes
@@ -26,8 +28,17 @@ def build_session(master: str | None = None, app_name: str = "touchline", **conf
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job tables (`spark.checkpoint.dir`)."""
+    """The cluster's shared folder for checkpoints and job tables (`spark.checkpoint.dir`).
+
+    On a cluster the setting must name a folder every executor can reach. Only a
+    local-mode session without the setting gets a fresh folder of its own, since there
+    every task runs on this machine.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for their tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for their tables")
+        d = tempfile.mkdtemp(prefix="touchline-")
+        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
