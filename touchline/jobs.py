@@ -332,3 +332,20 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_xg_quantiles_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.approx_xg_quantiles_by_team(_shots(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- incremental landing
+
+
+def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.sources import landing
+
+    return landing.pending_downloads(read_table(spark, data_dir, "competitions"), _match_docs(spark, data_dir),
+                                     read_table(spark, data_dir, "landed_files"))
+
+
+def stale_match_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.sources import landing
+
+    return landing.stale_match_lists(read_table(spark, data_dir, "competitions"),
+                                     read_table(spark, data_dir, "landed_files"))

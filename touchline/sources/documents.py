@@ -30,10 +30,11 @@ _LANDING = ["file_name", "landed_at"]
 def parse_event_docs(docs: DataFrame) -> DataFrame:
     """Event documents with the match id from the file name and the parsed struct `j`."""
     j = F.from_json("doc", S.EVENT_DOC, {"columnNameOfCorruptRecord": S.CORRUPT})
+    keyed = docs.select(file_number(F.col("file_name"), "events").alias("match_id"),
+                        "file_name", "landed_at", "element", "doc")
     return (
-        docs.select(
-            file_number(F.col("file_name"), "events").alias("match_id"),
-            "file_name", "landed_at", "element", "doc", j.alias("j"),
+        spread_small_input(keyed, ["match_id"]).select(
+            "match_id", "file_name", "landed_at", "element", "doc", j.alias("j"),
         )
         .withColumn("is_object", is_json_object(F.col("doc"), corrupt_of(F.col("j"))))
     )
@@ -47,7 +48,7 @@ def parse_match_docs(docs: DataFrame) -> DataFrame:
     """
     j = F.from_json("doc", S.MATCH_DOC, {"columnNameOfCorruptRecord": S.CORRUPT})
     return (
-        docs.select("file_name", "landed_at", "element", "doc", j.alias("j"),
+        spread_small_input(docs, ["file_name"]).select("file_name", "landed_at", "element", "doc", j.alias("j"),
                     F.from_json("doc", "map<string,string>").alias("m"))
         .withColumn("is_object", is_json_object(F.col("doc"), corrupt_of(F.col("j"))))
     )
@@ -56,9 +57,10 @@ def parse_match_docs(docs: DataFrame) -> DataFrame:
 def parse_lineup_docs(docs: DataFrame) -> DataFrame:
     """Lineup documents (one per team) as a top-level key map `m`, with the match id."""
     m = F.from_json("doc", "map<string,string>")
-    return docs.select(
-        file_number(F.col("file_name"), "lineups").alias("match_id"),
-        "file_name", "landed_at", "element", "doc", m.alias("m"),
+    keyed = docs.select(file_number(F.col("file_name"), "lineups").alias("match_id"),
+                        "file_name", "landed_at", "element", "doc")
+    return spread_small_input(keyed, ["match_id"]).select(
+        "match_id", "file_name", "landed_at", "element", "doc", m.alias("m"),
     ).withColumn("is_object", m.isNotNull() & is_json_object(F.col("doc"), F.lit(None)))
 
 
@@ -92,20 +94,22 @@ def resolve_current(parsed: DataFrame, part: Sequence[str], columns: Sequence[Co
 
 
 def _current_rows(rows: DataFrame, part: list[str]) -> DataFrame:
-    by_file = [*part, "file_name"]
-    ordered = (
-        rows.repartition(*part)
-        .sortWithinPartitions(*by_file, "landed_at", "element")
-    )
-    w_landing = Window.partitionBy(*by_file).orderBy("landed_at").rangeBetween(0, 0)
-    w_file = Window.partitionBy(*by_file)
-    w_seq = Window.partitionBy(*by_file).orderBy("landed_at", "element")
-    flagged = ordered.select(
+    """Keep the rows of each file's latest valid landing, each element once.
+
+    All three windows are partitioned by the partition key alone, so they need one hash
+    exchange on it (none when the input is partitioned that way already) and, with the
+    longest ordering planned first, one sort on which the others stream.
+    """
+    w_seq = Window.partitionBy(*part).orderBy("file_name", "landed_at", "element")
+    w_landing = Window.partitionBy(*part).orderBy("file_name", "landed_at").rangeBetween(
+        Window.currentRow, Window.currentRow)
+    w_file = Window.partitionBy(*part).orderBy("file_name").rangeBetween(Window.currentRow, Window.currentRow)
+    flagged = rows.select(
         "*",
-        F.min("is_object").over(w_landing).alias("_landing_ok"),
         F.lag("element").over(w_seq).alias("_prev_element"),
         F.lag("landed_at").over(w_seq).alias("_prev_landed_at"),
     )
+    flagged = flagged.withColumn("_landing_ok", F.min("is_object").over(w_landing))
     flagged = flagged.withColumn(
         "_current_at", F.max(F.when(F.col("_landing_ok"), F.col("landed_at"))).over(w_file))
     repeated = (F.col("_prev_element") == F.col("element")) & (F.col("_prev_landed_at") == F.col("landed_at"))
@@ -114,6 +118,20 @@ def _current_rows(rows: DataFrame, part: list[str]) -> DataFrame:
     ).drop("_landing_ok", "_prev_element", "_prev_landed_at", "_current_at", "is_object")
 
 
+def spread_small_input(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition a raw document table by `keys` when its scan is narrower than the cluster.
+
+    A small table stored as one Parquet row group would be parsed by a single task.
+    Spreading it by the resolution key first lets every core parse, and the exchange is
+    the one resolution needs anyway. A large table already scans as many partitions;
+    it is parsed where it is read, and only the parsed narrow columns are shuffled.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores, *keys)
+    return docs
+
+
 def landing_summary(parsed: DataFrame) -> DataFrame:
     """One row per landing: distinct elements, distinct bad elements, first bad element.
 
