@@ -349,3 +349,91 @@ def stale_match_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return landing.stale_match_lists(read_table(spark, data_dir, "competitions"),
                                      read_table(spark, data_dir, "landed_files"))
+
+
+# --------------------------------------------------------------------------- storage, views, interchange
+
+
+def _store(spark: SparkSession, data_dir: str):
+    """A table store of its own for each data folder, inside the shared folder."""
+    import hashlib
+
+    from touchline.plans.store import TableStore
+    from touchline.session import shared_dir
+
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{shared_dir(spark)}/touchline/{key}/flat")
+
+
+def reload_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.plans import reload
+
+    return reload.reload_tables(spark, _match_docs(spark, data_dir), _event_docs(spark, data_dir),
+                                _lineup_docs(spark, data_dir), store=_store(spark, data_dir))
+
+
+def materialize_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the tables, then snapshot the five KPI views of the published version."""
+    from touchline.plans import reload
+
+    store = _store(spark, data_dir)
+    reload.reload_tables(spark, _match_docs(spark, data_dir), _event_docs(spark, data_dir),
+                         _lineup_docs(spark, data_dir), store=store).collect()
+    return reload.materialize_kpis(spark, store)
+
+
+def register_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.plans import views
+
+    names = views.register_views(spark, flat_tables(spark, data_dir))
+    return views.view_row_counts(spark, names)
+
+
+def run_sql_query(spark: SparkSession, data_dir: str, sql: str | None = None) -> DataFrame:
+    from touchline.plans import views
+
+    return views.run_sql(spark, flat_tables(spark, data_dir), sql or views.TOP_XG_SQL)
+
+
+def _csv_dir(spark: SparkSession, data_dir: str) -> str:
+    return _store(spark, data_dir).root.rsplit("/", 1)[0] + "/csv"
+
+
+def stage_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.sources import exchange
+
+    return exchange.stage_csv_tables(spark, flat_tables(spark, data_dir), _csv_dir(spark, data_dir))
+
+
+def read_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the six tables as CSV, read them back typed, and report rows per table."""
+    from functools import reduce
+
+    from touchline.sources import exchange
+
+    out = _csv_dir(spark, data_dir)
+    exchange.stage_csv_tables(spark, flat_tables(spark, data_dir), out).collect()
+    tables = exchange.read_staged_csv(spark, out)
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count("*").cast("bigint").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        for n, df in tables.items()
+    ])
+
+
+def load_into_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Load the six tables into a relational database and count the rows it holds.
+
+    Without a URL, an embedded Derby database inside the shared folder is used; it
+    runs within this process and opens no port.
+    """
+    from functools import reduce
+
+    from touchline.sources import exchange
+
+    url = url or f"jdbc:derby:{_store(spark, data_dir).root.rsplit('/', 1)[0]}/derby;create=true"
+    exchange.load_into_database(flat_tables(spark, data_dir), url)
+    return reduce(DataFrame.unionByName, [
+        exchange.scan_sql(spark, url, f"SELECT COUNT(*) AS n FROM {n}").select(
+            F.lit(n).alias("table_name"), F.col("N").cast("bigint").alias("rows_loaded"))
+        for n in ["matches", "players", "events", "shots", "passes", "lineups"]
+    ])
