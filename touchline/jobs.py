@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions import schemas as S
 from touchline.operators import flatten as fl
 from touchline.operators import kpis, measures, quality, reports, seasons
 from touchline.sources import documents
@@ -437,3 +438,83 @@ def load_into_database(spark: SparkSession, data_dir: str, url: str | None = Non
             F.lit(n).alias("table_name"), F.col("N").cast("bigint").alias("rows_loaded"))
         for n in ["matches", "players", "events", "shots", "passes", "lineups"]
     ])
+
+
+# --------------------------------------------------------------------------- incremental and streaming
+
+
+def _job_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    return _store(spark, data_dir).root.rsplit("/", 1)[0] + f"/{name}"
+
+
+def _doc_glob(table: str) -> str:
+    return f"{table}.parquet"
+
+
+def upsert_matches_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.streaming import matches
+
+    return matches.upsert_matches_latest(spark, _match_docs(spark, data_dir),
+                                         _job_root(spark, data_dir, "upsert_matches"))
+
+
+def incremental_match_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.streaming import events
+
+    out = events.incremental_match_merge(spark, _event_docs(spark, data_dir),
+                                         _job_root(spark, data_dir, "incremental_merge"))
+    return out.select("event_id", "match_id", "index", "event_type", "team", "player_id", "outcome")
+
+
+def stream_flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.streaming import events
+
+    job = events.flatten_events_job(spark, _job_root(spark, data_dir, "stream_events"))
+    job.run(data_dir, _doc_glob("event_docs"))
+    return job.result("events", S.EVENTS).select(
+        "event_id", "match_id", "index", "period", "event_type", "team", "player_id", "player_name", "outcome")
+
+
+def stream_team_match_xg(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
+
+    from touchline.streaming import events
+
+    job = events.team_match_xg_job(spark, _job_root(spark, data_dir, "stream_team_match_xg"))
+    job.run(data_dir, _doc_glob("event_docs"))
+    schema = StructType([StructField("match_id", LongType()), StructField("team", StringType()),
+                         StructField("xg", DecimalType(38, 2))])
+    return job.result("team_match_xg", schema)
+
+
+def stream_pressure_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from touchline.streaming import events
+
+    job = events.pressing_job(spark, _job_root(spark, data_dir, "stream_pressing"))
+    job.run(data_dir, _doc_glob("event_docs"))
+    schema = StructType([StructField("match_id", LongType()), StructField("team", StringType()),
+                         StructField("pressures", LongType()), StructField("successful_pressures", LongType())])
+    return job.result("team_match_pressing", schema)
+
+
+def stream_player_shooting_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
+
+    from touchline.streaming import events
+
+    job = events.shooting_stats_job(spark, _job_root(spark, data_dir, "stream_shooting"))
+    job.run(data_dir, _doc_glob("event_docs"))
+    schema = StructType([StructField("player_id", LongType()), StructField("player_name", StringType()),
+                         StructField("team", StringType()), StructField("matches_played", LongType()),
+                         StructField("total_shots", LongType()), StructField("shots_on_target", LongType()),
+                         StructField("goals", LongType()), StructField("total_xg", DecimalType(38, 2))])
+    return job.result("player_shooting_stats", schema)
+
+
+def stream_match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.streaming import matches
+
+    return matches.stream_match_upsert(spark, data_dir, _doc_glob("match_docs"),
+                                       _job_root(spark, data_dir, "stream_match_upsert"))

@@ -64,6 +64,39 @@ def parse_lineup_docs(docs: DataFrame) -> DataFrame:
     ).withColumn("is_object", m.isNotNull() & is_json_object(F.col("doc"), F.lit(None)))
 
 
+def landing_rows(parsed: DataFrame, part: Sequence[str], columns: Sequence[Column | str],
+                 keep: Column | None = None, reduce: bool = True) -> DataFrame:
+    """The rows resolution works on: part, file_name, landed_at, element, is_object, _kept, columns.
+
+    Without `keep` every element is a kept row. With `keep`, rows it does not select
+    are reduced map-side (a partial aggregate) to one marker per landing that still
+    carries the landing's validity, and kept rows lose their repeats in the same step.
+    Such rows can be stored per batch and resolved later together (see
+    `touchline.streaming`). With `reduce=False` every row is kept as it is and only
+    flagged, for selections that keep nearly all rows anyway.
+    """
+    keys = list(dict.fromkeys([*part, *_LANDING]))
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    if keep is None:
+        rows = parsed.select(*keys, "element", "is_object", *cols)
+        return rows.withColumn("_kept", F.lit(True))
+    keep = F.coalesce(keep, F.lit(False))
+    if not reduce:
+        return parsed.select(*keys, "element", "is_object", keep.alias("_kept"), *cols)
+    pre = parsed.select(*keys, F.when(keep, F.col("element")).alias("element"),
+                        "is_object", keep.alias("_kept"), *cols)
+    value_cols = [c for c in pre.columns if c not in (*keys, "element", "is_object", "_kept")]
+    pre = pre.select(*keys, "element", "is_object", "_kept",
+                     *[F.when(F.col("_kept"), F.col(c)).alias(c) for c in value_cols])
+    return pre.groupBy(*keys, "element", "_kept", *value_cols).agg(
+        F.min("is_object").alias("is_object"))
+
+
+def current_of(rows: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Kept rows of each file's latest valid landing, each element once (see `landing_rows`)."""
+    return _current_rows(rows, list(part)).where(F.col("_kept")).drop("_kept")
+
+
 def resolve_current(parsed: DataFrame, part: Sequence[str], columns: Sequence[Column | str],
                     keep: Column | None = None) -> DataFrame:
     """Rows of each file's current landing, each element once.
@@ -75,22 +108,7 @@ def resolve_current(parsed: DataFrame, part: Sequence[str], columns: Sequence[Co
     map-side to one marker per landing, so a query on shots shuffles shots and
     landing markers rather than every event; landing validity still sees every row.
     """
-    part = list(part)
-    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    if keep is None:
-        rows = parsed.select(*part, *_LANDING, "element", "is_object", *cols)
-        rows = rows.withColumn("_kept", F.lit(True))
-    else:
-        keep = F.coalesce(keep, F.lit(False))
-        kept = keep.alias("_kept")
-        pre = parsed.select(*part, *_LANDING, F.when(keep, F.col("element")).alias("element"),
-                            "is_object", kept, *cols)
-        value_cols = [c for c in pre.columns if c not in (*part, *_LANDING, "element", "is_object", "_kept")]
-        pre = pre.select(*part, *_LANDING, "element", "is_object", "_kept",
-                         *[F.when(F.col("_kept"), F.col(c)).alias(c) for c in value_cols])
-        rows = pre.groupBy(*part, *_LANDING, "element", "_kept", *value_cols).agg(
-            F.min("is_object").alias("is_object"))
-    return _current_rows(rows, part).where(F.col("_kept")).drop("_kept")
+    return current_of(landing_rows(parsed, part, columns, keep), part)
 
 
 def _current_rows(rows: DataFrame, part: list[str]) -> DataFrame:
