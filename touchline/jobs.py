@@ -518,3 +518,20 @@ def stream_match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return matches.stream_match_upsert(spark, data_dir, _doc_glob("match_docs"),
                                        _job_root(spark, data_dir, "stream_match_upsert"))
+
+
+# --------------------------------------------------------------------------- networks and models
+
+
+def pass_network_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.operators import network
+
+    return network.pass_network_pagerank(_passes(spark, data_dir))
+
+
+def fit_xg_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the expected-goals model on all shots and score every shot."""
+    from touchline.operators import xg_model
+
+    shots = _shots(spark, data_dir)
+    return xg_model.score_shots(xg_model.fit_xg_model(shots), shots)
