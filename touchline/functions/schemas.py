@@ -63,8 +63,7 @@ OUTCOME_PAYLOAD = StructType([StructField("outcome", NAMED)])
 
 PAYLOAD_KEYS = sorted({payload_key(t) for t in EVENT_TYPE_NAMES} - {"shot", "pass"})
 
-EVENT_DOC = StructType(
-    [
+EVENT_CORE = [
         StructField("id", StringType()),
         StructField("index", IntegerType()),
         StructField("period", IntegerType()),
@@ -75,12 +74,27 @@ EVENT_DOC = StructType(
         StructField("team", NAMED),
         StructField("player", StructType([StructField("id", LongType()), StructField("name", StringType())])),
         StructField("location", ArrayType(NUM)),
-        StructField("shot", SHOT_PAYLOAD),
-        StructField("pass", PASS_PAYLOAD),
-    ]
-    + [StructField(k, OUTCOME_PAYLOAD) for k in PAYLOAD_KEYS]
-    + [StructField(CORRUPT, StringType())]
-)
+]
+
+
+def event_doc_schema(payloads: frozenset[str] | set[str] = frozenset({"shot", "pass", "outcomes"})) -> StructType:
+    """The parse schema of an event element, with only the payloads a query reads.
+
+    `payloads` may hold "shot", "pass" and "outcomes" (the payload objects of every
+    other event type, for the events table's outcome column). Fields left out are
+    skipped by the parser, which makes the parse cheaper.
+    """
+    fields = list(EVENT_CORE)
+    if "shot" in payloads or "outcomes" in payloads:
+        fields.append(StructField("shot", SHOT_PAYLOAD))
+    if "pass" in payloads or "outcomes" in payloads:
+        fields.append(StructField("pass", PASS_PAYLOAD))
+    if "outcomes" in payloads:
+        fields += [StructField(k, OUTCOME_PAYLOAD) for k in PAYLOAD_KEYS]
+    return StructType(fields + [StructField(CORRUPT, StringType())])
+
+
+EVENT_DOC = event_doc_schema()
 
 MATCH_DOC = StructType([
     StructField("match_id", LongType()),

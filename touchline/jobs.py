@@ -151,7 +151,8 @@ def player_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_vs_shot_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     keep = fl.is_shot() & (fl._j().shot.outcome.getField("name") == "Goal") & ~F.coalesce(
         fl._j().period == 5, F.lit(False))
-    goals = fl.current_events(_event_docs(spark, data_dir), {"team": fl.shot_columns()["team"]}, keep=keep)
+    goals = fl.current_events(_event_docs(spark, data_dir), {"team": fl.shot_columns()["team"]}, keep=keep,
+                              needs=("shot",))
     return quality.score_vs_shot_goals(_matches(spark, data_dir), goals)
 
 

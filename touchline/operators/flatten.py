@@ -126,13 +126,33 @@ def is_pass() -> Column:
     return (_j().type.getField("name") == "Pass") & _j()["pass"].isNotNull()
 
 
-def current_events(event_docs: DataFrame, columns: dict[str, Column], keep: Column | None = None) -> DataFrame:
+SHOT_NAMES = {"xg", "shot_outcome", "shot_technique", "shot_body_part", "_is_shot"}
+PASS_NAMES = {"pass_length", "pass_angle", "pass_recipient", "pass_outcome", "pass_through_ball", "pass_switch",
+              "_is_pass"}
+
+
+def payloads_for(names, needs=()) -> set[str]:
+    """The payload objects to parse for these output columns (plus any the filter needs)."""
+    out = set(needs)
+    names = set(names)
+    if names & SHOT_NAMES:
+        out.add("shot")
+    if names & PASS_NAMES:
+        out.add("pass")
+    if "outcome" in names:
+        out.add("outcomes")
+    return out
+
+
+def current_events(event_docs: DataFrame, columns: dict[str, Column], keep: Column | None = None,
+                   needs=()) -> DataFrame:
     """Selected columns of the current event elements that carry an id, partitioned by match.
 
     With `keep`, only matching elements come back and the others never cross the
-    network (see `resolve_current`).
+    network (see `resolve_current`). Only the payloads the columns read are parsed;
+    `needs` names payloads the `keep` filter reads beyond them ("shot" or "pass").
     """
-    parsed = parse_event_docs(event_docs)
+    parsed = parse_event_docs(event_docs, payloads_for(columns, needs))
     cols = [c.alias(n) for n, c in columns.items()]
     if keep is None:
         rows = resolve_current(parsed, ["match_id"], [*cols, _has_id().alias("_has_id")])
@@ -148,12 +168,14 @@ def flatten_events(event_docs: DataFrame) -> DataFrame:
 
 def extract_shots(event_docs: DataFrame) -> DataFrame:
     """The shots table: Shot events carrying a shot payload (an empty one counts)."""
-    return current_events(event_docs, shot_columns(), keep=is_shot()).select(*S.SHOTS.fieldNames())
+    return current_events(event_docs, shot_columns(), keep=is_shot(), needs=("shot",)).select(
+        *S.SHOTS.fieldNames())
 
 
 def extract_passes(event_docs: DataFrame) -> DataFrame:
     """The passes table: Pass events carrying a pass payload (an empty one counts)."""
-    return current_events(event_docs, pass_columns(), keep=is_pass()).select(*S.PASSES.fieldNames())
+    return current_events(event_docs, pass_columns(), keep=is_pass(), needs=("pass",)).select(
+        *S.PASSES.fieldNames())
 
 
 def events_of_type(event_docs: DataFrame, event_type: str = "Pressure") -> DataFrame:
@@ -182,7 +204,7 @@ def event_details(event_docs: DataFrame) -> DataFrame:
         "pass_recipient": F.when(is_pass(), pas["pass_recipient"]),
         "pass_outcome": F.when(is_pass(), pas["pass_outcome"]),
     }
-    rows = current_events(event_docs, cols)
+    rows = current_events(event_docs, cols, needs=("shot", "pass"))
     return rows.select("event_id", "match_id", "index", "event_type", "team", "player_id", "location_x",
                        "location_y", "xg", "shot_outcome", "pass_length", "pass_recipient", "pass_outcome")
 
@@ -316,7 +338,7 @@ def required_field_violations(match_docs: DataFrame, event_docs: DataFrame, line
     )
     matches = m_rows.select("file_name", "element", F.explode("_missing").alias("field"))
 
-    e_rows = resolve_current(parse_event_docs(event_docs), ["match_id"], [], keep=~_has_id())
+    e_rows = resolve_current(parse_event_docs(event_docs, set()), ["match_id"], [], keep=~_has_id())
     events = e_rows.select("file_name", "element", F.lit("id").alias("field"))
 
     l_rows = resolve_current(

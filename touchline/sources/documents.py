@@ -27,9 +27,12 @@ from touchline.functions.expressions import corrupt_of, file_number, is_json_obj
 _LANDING = ["file_name", "landed_at"]
 
 
-def parse_event_docs(docs: DataFrame) -> DataFrame:
-    """Event documents with the match id from the file name and the parsed struct `j`."""
-    j = F.from_json("doc", S.EVENT_DOC, {"columnNameOfCorruptRecord": S.CORRUPT})
+def parse_event_docs(docs: DataFrame, payloads=frozenset({"shot", "pass", "outcomes"})) -> DataFrame:
+    """Event documents with the match id from the file name and the parsed struct `j`.
+
+    `payloads` selects the payload objects to parse (see `schemas.event_doc_schema`).
+    """
+    j = F.from_json("doc", S.event_doc_schema(payloads), {"columnNameOfCorruptRecord": S.CORRUPT})
     keyed = docs.select(file_number(F.col("file_name"), "events").alias("match_id"),
                         "file_name", "landed_at", "element", "doc")
     return (

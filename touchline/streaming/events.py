@@ -40,7 +40,7 @@ def wide_rows(event_docs: DataFrame) -> DataFrame:
 def shot_rows(event_docs: DataFrame) -> DataFrame:
     """Shots of a batch plus one validity marker per landing."""
     cols = [c.alias(n) for n, c in fl.shot_columns().items()]
-    return landing_rows(parse_event_docs(event_docs), PART, cols, keep=fl.is_shot() & fl._has_id())
+    return landing_rows(parse_event_docs(event_docs, {"shot"}), PART, cols, keep=fl.is_shot() & fl._has_id())
 
 
 def pressing_rows(event_docs: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def pressing_rows(event_docs: DataFrame) -> DataFrame:
     ev = fl.event_columns()
     cols = [ev[k].alias(k) for k in ("event_id", "index", "event_type", "team")]
     keep = fl._j().type.getField("name").isin("Pressure", "Ball Recovery") & fl._has_id()
-    return landing_rows(parse_event_docs(event_docs), PART, cols, keep=keep)
+    return landing_rows(parse_event_docs(event_docs, set()), PART, cols, keep=keep)
 
 
 def resolved(log: LandingLog) -> DataFrame | None:
