@@ -36,12 +36,29 @@ def _matches(spark, d):
     return fl.flatten_matches(_match_docs(spark, d))
 
 
-def _shots(spark, d):
-    return fl.extract_shots(_event_docs(spark, d))
+def _shots(spark, d, cols=None):
+    """The shots table, or only `cols` of it (match_id always comes along).
 
+    KPI jobs ask for the few columns they read: the map-side step that drops repeated
+    rows groups by every carried column, so narrower rows mean a narrower shuffle.
+    """
+    if cols is None:
+        return fl.extract_shots(_event_docs(spark, d))
+    wanted = {k: v for k, v in fl.shot_columns().items() if k in cols}
+    return fl.current_events(_event_docs(spark, d), wanted, keep=fl.is_shot(), needs=("shot",))
+
+
+def _passes(spark, d, cols=None):
+    """The passes table, or only `cols` of it (match_id always comes along)."""
+    if cols is None:
+        return fl.extract_passes(_event_docs(spark, d))
+    wanted = {k: v for k, v in fl.pass_columns().items() if k in cols}
+    return fl.current_events(_event_docs(spark, d), wanted, keep=fl.is_pass(), needs=("pass",))
 
-def _passes(spark, d):
-    return fl.extract_passes(_event_docs(spark, d))
+
+SHOOTING_COLS = ("player_id", "player_name", "team", "shot_outcome", "xg")
+PASSING_COLS = ("player_id", "player_name", "team", "pass_outcome", "pass_length", "pass_through_ball",
+                "pass_switch")
 
 
 def _events(spark, d):
@@ -68,6 +85,26 @@ def flat_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def key_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six flat tables reduced to their key and reference columns.
+
+    Each has exactly the rows of its full table, so key checks and row counts give the
+    same answers, while the event documents are parsed without any payload and the
+    shots and passes carry only their ids through the shuffle.
+    """
+    docs = _event_docs(spark, data_dir)
+    ids = {"event_id": fl.event_columns()["event_id"]}
+    events = fl.current_events(docs, {**ids, "player_id": fl.event_columns()["player_id"]})
+    return {
+        "matches": fl.current_matches(_match_docs(spark, data_dir), {"match_id": fl.match_columns()["match_id"]}),
+        "players": events.where(F.col("player_id").isNotNull()).select("player_id").distinct(),
+        "events": events.select("event_id", "match_id"),
+        "shots": fl.current_events(docs, ids, keep=fl.is_shot(), needs=("shot",)),
+        "passes": fl.current_events(docs, ids, keep=fl.is_pass(), needs=("pass",)),
+        "lineups": fl.flatten_lineups(_lineup_docs(spark, data_dir)).select("match_id", "player_id"),
+    }
+
+
 # --------------------------------------------------------------------------- landing
 
 
@@ -131,15 +168,15 @@ def event_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_primary_keys(flat_tables(spark, data_dir))
+    return quality.check_primary_keys(key_tables(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_foreign_keys(flat_tables(spark, data_dir))
+    return quality.check_foreign_keys(key_tables(spark, data_dir))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.table_row_counts(flat_tables(spark, data_dir))
+    return quality.table_row_counts(key_tables(spark, data_dir))
 
 
 def player_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,11 +197,11 @@ def score_vs_shot_goals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_shooting_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.player_shooting_stats(_shots(spark, data_dir))
+    return kpis.player_shooting_stats(_shots(spark, data_dir, SHOOTING_COLS))
 
 
 def player_passing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.player_passing_stats(_passes(spark, data_dir))
+    return kpis.player_passing_stats(_passes(spark, data_dir, PASSING_COLS))
 
 
 def pressure_success(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +217,7 @@ def team_pressing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_match_xg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.team_match_xg(_shots(spark, data_dir))
+    return kpis.team_match_xg(_shots(spark, data_dir, ("team", "xg")))
 
 
 def match_xg_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,12 +225,12 @@ def match_xg_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_chance_creators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.top_chance_creators(_passes(spark, data_dir)).orderBy(
+    return kpis.top_chance_creators(_passes(spark, data_dir, PASSING_COLS)).orderBy(
         F.col("key_passes").desc(), *[F.col(c).asc_nulls_first() for c in kpis.PLAYER_KEY])
 
 
 def player_match_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.player_match_shooting(_shots(spark, data_dir))
+    return kpis.player_match_shooting(_shots(spark, data_dir, SHOOTING_COLS))
 
 
 # --------------------------------------------------------------------------- reports
@@ -302,18 +339,18 @@ def matches_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chance_creator_ranking(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
-    return reports.chance_creator_ranking(kpis.top_chance_creators(_passes(spark, data_dir)), team)
+    return reports.chance_creator_ranking(kpis.top_chance_creators(_passes(spark, data_dir, PASSING_COLS)), team)
 
 
 # --------------------------------------------------------------------------- seasons
 
 
 def player_season_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasons.player_season_shooting(_shots(spark, data_dir), _matches(spark, data_dir))
+    return seasons.player_season_shooting(_shots(spark, data_dir, SHOOTING_COLS), _matches(spark, data_dir))
 
 
 def player_season_passing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasons.player_season_passing(_passes(spark, data_dir), _matches(spark, data_dir))
+    return seasons.player_season_passing(_passes(spark, data_dir, PASSING_COLS), _matches(spark, data_dir))
 
 
 def team_season_pressing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +370,7 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_xg_quantiles_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasons.approx_xg_quantiles_by_team(_shots(spark, data_dir))
+    return seasons.approx_xg_quantiles_by_team(_shots(spark, data_dir, ("team", "xg")))
 
 
 # --------------------------------------------------------------------------- incremental landing
@@ -527,7 +564,7 @@ def stream_match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def pass_network_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline.operators import network
 
-    return network.pass_network_pagerank(_passes(spark, data_dir))
+    return network.pass_network_pagerank(_passes(spark, data_dir, ("team", "player_name", "pass_recipient", "pass_outcome")))
 
 
 def fit_xg_model(spark: SparkSession, data_dir: str) -> DataFrame:
