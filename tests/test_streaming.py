@@ -49,16 +49,16 @@ def test_stream_in_batches_with_restart_equals_batch(spark):
     job = events.team_match_xg_job(spark, root)
     job.run(src, "event_docs-*.parquet", max_files_per_trigger=1)
     first = spark.read.parquet(*paths[:2])
-    assert rows(job.result("team_match_xg", None).collect()) == rows(
+    assert rows(job.result().collect()) == rows(
         kpis.team_match_xg(jobs.fl.extract_shots(first)).collect())
     for p in paths[2:]:
         os.rename(os.path.join(hidden, os.path.basename(p)), p)
     again = events.team_match_xg_job(spark, root)  # a restart: progress comes from the checkpoint
     again.run(src, "event_docs-*.parquet", max_files_per_trigger=1)
     want = rows(jobs.team_match_xg(spark, d).collect())
-    assert rows(again.result("team_match_xg", None).collect()) == want
+    assert rows(again.result().collect()) == want
     events.team_match_xg_job(spark, root).run(src, "event_docs-*.parquet")
-    assert rows(again.result("team_match_xg", None).collect()) == want
+    assert rows(again.result().collect()) == want
 
 
 def _shot(i, xg, team="A"):
@@ -75,7 +75,7 @@ def test_older_landing_arriving_late_never_wins_and_replay_is_harmless(spark):
     job.apply_batch(newer, 0)
     job.apply_batch(older, 1)
     job.apply_batch(older, 1)
-    got = [(r.match_id, r.team, float(r.xg)) for r in job.result("team_match_xg", None).collect()]
+    got = [(r.match_id, r.team, float(r.xg)) for r in job.result().collect()]
     assert got == [(5, "A", 0.5)]
 
 
@@ -88,7 +88,7 @@ def test_relanded_file_replaces_and_broken_landing_is_ignored(spark):
     job = events.team_match_xg_job(spark, tempfile.mkdtemp(prefix="stream-"))
     for i, b in enumerate([first, second, broken]):
         job.apply_batch(b, i)
-    got = [float(r.xg) for r in job.result("team_match_xg", None).collect()]
+    got = [float(r.xg) for r in job.result().collect()]
     assert got == [0.6]
 
 

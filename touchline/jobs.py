@@ -393,6 +393,11 @@ def stale_match_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- storage, views, interchange
 
 
+# Version of the layout of stored job state (logs, checkpoints, versioned tables). A
+# change of layout gets a new folder, so stored state is never read in another layout.
+STATE_LAYOUT = "state-2"
+
+
 def _store(spark: SparkSession, data_dir: str):
     """A table store of its own for each data folder, inside the shared folder."""
     import hashlib
@@ -401,7 +406,7 @@ def _store(spark: SparkSession, data_dir: str):
     from touchline.session import shared_dir
 
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore(spark, f"{shared_dir(spark)}/touchline/{key}/flat")
+    return TableStore(spark, f"{shared_dir(spark)}/touchline/{STATE_LAYOUT}/{key}/flat")
 
 
 def reload_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,7 +514,7 @@ def stream_flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     job = events.flatten_events_job(spark, _job_root(spark, data_dir, "stream_events"))
     job.run(data_dir, _doc_glob("event_docs"))
-    return job.result("events", S.EVENTS).select(
+    return job.result(S.EVENTS).select(
         "event_id", "match_id", "index", "period", "event_type", "team", "player_id", "player_name", "outcome")
 
 
@@ -522,7 +527,7 @@ def stream_team_match_xg(spark: SparkSession, data_dir: str) -> DataFrame:
     job.run(data_dir, _doc_glob("event_docs"))
     schema = StructType([StructField("match_id", LongType()), StructField("team", StringType()),
                          StructField("xg", DecimalType(38, 2))])
-    return job.result("team_match_xg", schema)
+    return job.result(schema)
 
 
 def stream_pressure_success(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -534,7 +539,7 @@ def stream_pressure_success(spark: SparkSession, data_dir: str) -> DataFrame:
     job.run(data_dir, _doc_glob("event_docs"))
     schema = StructType([StructField("match_id", LongType()), StructField("team", StringType()),
                          StructField("pressures", LongType()), StructField("successful_pressures", LongType())])
-    return job.result("team_match_pressing", schema)
+    return job.result(schema)
 
 
 def stream_player_shooting_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,7 +553,7 @@ def stream_player_shooting_stats(spark: SparkSession, data_dir: str) -> DataFram
                          StructField("team", StringType()), StructField("matches_played", LongType()),
                          StructField("total_shots", LongType()), StructField("shots_on_target", LongType()),
                          StructField("goals", LongType()), StructField("total_xg", DecimalType(38, 2))])
-    return job.result("player_shooting_stats", schema)
+    return job.result(schema)
 
 
 def stream_match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

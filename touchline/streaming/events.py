@@ -1,21 +1,30 @@
 """Streaming and incremental jobs over event documents.
 
-stream_flatten_events     events, shots and passes tables kept current as files land
-stream_team_match_xg      per-match team xG, updated after every batch
-stream_pressure_success   per-match team pressing, updated after every batch
-stream_player_shooting_stats  the shooting KPI view, updated after every batch
-incremental_match_merge   the same merge run as scheduled batches over new landings
+stream_flatten_events         events, shots and passes kept current as files land
+stream_team_match_xg          per-match team xG, current after every batch
+stream_pressure_success       per-match team pressing, current after every batch
+stream_player_shooting_stats  the shooting KPI view, current after every batch
+incremental_match_merge       the same merge run as scheduled batches over new landings
+
+Per-match results depend only on that match's events, so a batch recomputes only the
+matches it touched, from their rows in the landing log, and writes them to a result
+log under the same batch id, with one marker per touched match. The result of a
+match is read from the latest batch that touched it. Work per batch therefore grows
+with the batch, not with the history; the shooting view keeps per-match partial sums
+and adds them up at read, which keeps distinct match counts exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import schemas as S
+from touchline.functions.expressions import round_dec
 from touchline.operators import flatten as fl
 from touchline.operators import kpis
-from touchline.plans.store import TableStore
 from touchline.sources.documents import current_of, landing_rows, parse_event_docs
 from touchline.streaming.log import LandingLog, run_document_stream
 
@@ -39,7 +48,8 @@ def wide_rows(event_docs: DataFrame) -> DataFrame:
 
 def shot_rows(event_docs: DataFrame) -> DataFrame:
     """Shots of a batch plus one validity marker per landing."""
-    cols = [c.alias(n) for n, c in fl.shot_columns().items()]
+    cols = [c.alias(n) for n, c in fl.shot_columns().items() if n in ("team", "player_id", "player_name",
+                                                                       "shot_outcome", "xg")]
     return landing_rows(parse_event_docs(event_docs, {"shot"}), PART, cols, keep=fl.is_shot() & fl._has_id())
 
 
@@ -51,86 +61,112 @@ def pressing_rows(event_docs: DataFrame) -> DataFrame:
     return landing_rows(parse_event_docs(event_docs, set()), PART, cols, keep=keep)
 
 
-def resolved(log: LandingLog) -> DataFrame | None:
+def resolved(log: LandingLog, matches: DataFrame | None = None) -> DataFrame | None:
+    """Current rows from the log, for all matches or only those in `matches`."""
     rows = log.read()
-    return None if rows is None else current_of(rows, PART)
+    if rows is None:
+        return None
+    if matches is not None:
+        rows = rows.join(matches, "match_id", "left_semi")
+    return current_of(rows, PART)
 
 
 class EventStreamJob:
-    """A stream of event documents into a landing log, with results refreshed per batch."""
+    """Event documents into a landing log, with per-match results kept per batch.
+
+    `per_match` turns the current rows of some matches into result rows keyed by
+    match_id; `finish` turns the latest result rows of every match into the result.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, batch_rows, results=None):
+    def __init__(self, spark: SparkSession, root: str, batch_rows: Callable[[DataFrame], DataFrame],
+                 per_match: Callable[[DataFrame], DataFrame] | None = None,
+                 finish: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = LandingLog(spark, f"{self.root}/log")
+        self.results = LandingLog(spark, f"{self.root}/results")
         self.batch_rows = batch_rows
-        self.results = results or {}
-        self.store = TableStore(spark, f"{self.root}/results")
-        self._made: list[str] = []
+        self.per_match = per_match
+        self.finish = finish or (lambda df: df)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int | str) -> None:
         self.log.write_batch(batch_id, self.batch_rows(batch))
-        self.refresh(f"{batch_id:012d}")
-
-    def refresh(self, version: str) -> None:
-        if not self.results:
-            return
-        cur = resolved(self.log)
-        if cur is None:
+        if self.per_match is None:
             return
-        self.store.stage(version, {name: fn(cur) for name, fn in self.results.items()})
-        self.store.publish(version)
-        # Earlier versions written by this same run are superseded now.
-        from touchline.plans.store import remove_own_folder
-
-        for old in self._made:
-            if old != version:
-                remove_own_folder(self.spark, self.store.version_dir(old))
-        self._made = [version]
+        written = self.spark.read.parquet(f"{self.log.root}/batch={batch_id}")
+        touched = written.select("match_id").distinct()
+        out = self.per_match(resolved(self.log, touched))
+        markers = touched.select("match_id", F.lit(True).alias("_marker"))
+        rows = out.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+        self.results.write_batch(batch_id, rows.withColumn("_batch", F.lit(str(batch_id))))
 
     def run(self, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> None:
         run_document_stream(self.spark, source_dir, file_glob, f"{self.root}/checkpoint", self.apply_batch,
                             max_files_per_trigger)
 
-    def result(self, name: str, schema) -> DataFrame:
-        return self.store.read(name, schema)
-
-
-def _events_table(cur: DataFrame) -> DataFrame:
-    return cur.select(*S.EVENTS.fieldNames())
-
+    def result(self, schema=None) -> DataFrame:
+        """The current result: per match, the rows of the latest batch that touched it."""
+        if self.per_match is None:
+            cur = resolved(self.log)
+            if cur is None:
+                return self.spark.createDataFrame([], schema)
+            return self.finish(cur)
+        rows = self.results.read()
+        if rows is None:
+            return self.spark.createDataFrame([], schema)
+        # Batch ids of one job are all numbers or all timestamps of one width.
+        latest = F.max(F.struct(F.length("_batch"), F.col("_batch"))).over(Window.partitionBy("match_id"))
+        cur = rows.withColumn("_latest", latest.getField("_batch")).where(
+            (F.col("_batch") == F.col("_latest")) & ~F.col("_marker")).drop("_batch", "_latest", "_marker")
+        return self.finish(cur)
+
+
+def flatten_events_job(spark: SparkSession, root: str, table: str = "events") -> EventStreamJob:
+    """Events (or shots, or passes) resolved from the wide landing log when read."""
+    pick = {
+        "events": lambda cur: cur.select(*S.EVENTS.fieldNames()),
+        "shots": lambda cur: cur.where("_is_shot").select(*S.SHOTS.fieldNames()),
+        "passes": lambda cur: cur.where("_is_pass").select(*S.PASSES.fieldNames()),
+    }[table]
+    return EventStreamJob(spark, root, wide_rows, finish=pick)
 
-def _shots_table(cur: DataFrame) -> DataFrame:
-    return cur.where("_is_shot").select(*S.SHOTS.fieldNames())
 
+def team_match_xg_job(spark: SparkSession, root: str) -> EventStreamJob:
+    return EventStreamJob(spark, root, shot_rows, per_match=kpis.team_match_xg)
 
-def _passes_table(cur: DataFrame) -> DataFrame:
-    return cur.where("_is_pass").select(*S.PASSES.fieldNames())
 
+def pressing_job(spark: SparkSession, root: str) -> EventStreamJob:
+    def per_match(cur):
+        return kpis.team_match_pressing(kpis.pressure_success(cur))
 
-def flatten_events_job(spark: SparkSession, root: str) -> EventStreamJob:
-    """Events, shots and passes tables, written after every batch from the wide log."""
-    return EventStreamJob(spark, root, wide_rows,
-                          {"events": _events_table, "shots": _shots_table, "passes": _passes_table})
+    return EventStreamJob(spark, root, pressing_rows, per_match=per_match)
 
 
-def team_match_xg_job(spark: SparkSession, root: str) -> EventStreamJob:
-    return EventStreamJob(spark, root, shot_rows, {"team_match_xg": kpis.team_match_xg})
+def _match_shooting_partials(shots: DataFrame) -> DataFrame:
+    return shots.groupBy("match_id", *kpis.PLAYER_KEY).agg(
+        F.count("*").alias("shots"),
+        F.count_if(F.col("shot_outcome").isin("Saved", "Goal")).alias("on_target"),
+        F.count_if(F.col("shot_outcome") == "Goal").alias("goals"),
+        F.sum("xg").alias("sum_xg"),
+    )
 
 
-def pressing_job(spark: SparkSession, root: str) -> EventStreamJob:
-    def totals(cur):
-        return kpis.team_match_pressing(kpis.pressure_success(cur))
-
-    return EventStreamJob(spark, root, pressing_rows, {"team_match_pressing": totals})
+def _shooting_from_partials(partials: DataFrame) -> DataFrame:
+    g = partials.groupBy(*kpis.PLAYER_KEY).agg(
+        F.count_distinct("match_id").alias("matches_played"),
+        F.sum("shots").alias("total_shots"),
+        F.sum("on_target").alias("shots_on_target"),
+        F.sum("goals").alias("goals"),
+        F.sum("sum_xg").alias("_sum_xg"),
+    )
+    return g.select(*kpis.PLAYER_KEY, *[F.col(c).cast("bigint") for c in
+                                        ("matches_played", "total_shots", "shots_on_target", "goals")],
+                    round_dec(F.col("_sum_xg"), 2).alias("total_xg"))
 
 
 def shooting_stats_job(spark: SparkSession, root: str) -> EventStreamJob:
-    def view(cur):
-        return kpis.player_shooting_stats(cur).select(
-            *kpis.PLAYER_KEY, "matches_played", "total_shots", "shots_on_target", "goals", "total_xg")
-
-    return EventStreamJob(spark, root, shot_rows, {"player_shooting_stats": view})
+    return EventStreamJob(spark, root, shot_rows, per_match=_match_shooting_partials,
+                          finish=_shooting_from_partials)
 
 
 def incremental_match_merge(spark: SparkSession, event_docs: DataFrame, root: str) -> DataFrame:
@@ -149,7 +185,6 @@ def incremental_match_merge(spark: SparkSession, event_docs: DataFrame, root: st
             new = event_docs.where(F.col("landed_at") > F.lit(last))
     newest = new.agg(F.max("landed_at")).first()[0]
     if newest is not None:
-        batch_id = newest.strftime("%Y%m%d%H%M%S%f")
-        job.log.write_batch(batch_id, wide_rows(new))
-        job.refresh(batch_id)
-    return job.result("events", S.EVENTS)
+        job.apply_batch(new, newest.strftime("%Y%m%d%H%M%S%f"))
+    return job.result(S.EVENTS)
+
