@@ -193,3 +193,27 @@ def test_rankings_share_ties(spark):
         "total_pressures", F.lit(1))
     got = {r.team: r.rank for r in reports.pressing_success_ranking(df).collect()}
     assert got == {"a": 1, "b": 1, "c": 3, "d": 4}
+
+
+def test_score_corrections_between_landings(spark):
+    def m(mid, h, a):
+        return json.dumps({"match_id": mid, "match_date": "2024-01-01", "home_score": h, "away_score": a,
+                           "home_team": {"home_team_name": "H"}, "away_team": {"away_team_name": "W"},
+                           "competition": {"competition_name": "C"}, "season": {"season_name": "S"}})
+
+    docs = docs_frame(spark, [
+        ("matches/1/1.json", "2024-01-01 00:00:00", 0, m(1, 3, 1)),
+        ("matches/1/1.json", "2024-01-01 00:00:00", 1, m(2, None, None)),
+        ("matches/1/1.json", "2024-01-01 00:00:00", 2, m(3, 0, 0)),
+        ("matches/1/1.json", "2024-01-02 00:00:00", 0, m(1, 2, 1)),
+        ("matches/1/1.json", "2024-01-02 00:00:00", 1, m(2, 1, 0)),
+        ("matches/1/1.json", "2024-01-03 00:00:00", 0, m(1, 2, 1)),
+        ("matches/1/1.json", "2024-01-03 00:00:00", 1, m(2, 1, 0)),
+        ("matches/1/1.json", "2024-01-03 00:00:00", 2, '{"match_id": 3, "home_sc'),
+    ])
+    from touchline.operators import quality
+
+    got = {(r.match_id, r.landed_at.day): (r.old_home_score, r.old_away_score, r.home_score, r.away_score)
+           for r in quality.match_score_corrections(docs).collect()}
+    # The third landing is broken, so the second is current; match 3 is missing from it.
+    assert got == {(1, 1): (3, 1, 2, 1), (3, 1): (0, 0, None, None)}

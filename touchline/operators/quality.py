@@ -63,10 +63,14 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def event_type_mix(events: DataFrame) -> DataFrame:
-    """Per event type (NULL is a group): events, matches and share of all events."""
+    """Per event type (NULL is a group): events, matches and share of all events.
+
+    The total is summed over the per-type rows, one per event type of the event
+    vocabulary, so that window holds a few dozen rows however many events there are.
+    """
     per_type = events.groupBy("event_type").agg(
         F.count("*").alias("n_events"), F.count_distinct("match_id").alias("n_matches"))
-    total = per_type.select(F.sum("n_events")).scalar()
+    total = F.sum("n_events").over(Window.partitionBy())
     return per_type.select(
         "event_type", F.col("n_events").cast("bigint"), F.col("n_matches").cast("bigint"),
         round_div(F.col("n_events") * 100, total, 2).alias("share_pct"))

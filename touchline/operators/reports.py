@@ -7,6 +7,7 @@ every run.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -37,9 +38,11 @@ def shooting_scatter(shooting: DataFrame, team: str | None = None) -> DataFrame:
     """Scatter points (shots, xG, goals) with the shared axis bound on every row.
 
     axis_max = max(largest total_xg, largest goals) + 0.5 over the remaining rows. It
-    is a scalar subquery: computed once and used as a constant, with no join.
+    is a scalar subquery: computed once and used as a constant, with no join. The
+    points are persisted, so the view behind them is computed once for both uses.
     """
-    pts = filter_team(shooting, team).select(*PLAYER_KEY, "total_shots", "total_xg", "goals")
+    pts = filter_team(shooting, team).select(*PLAYER_KEY, "total_shots", "total_xg", "goals").persist(
+        StorageLevel.MEMORY_AND_DISK)
     bound = pts.select(
         (F.greatest(F.max("total_xg"), F.max("goals").cast(DecimalType(38, 2))) + F.lit(0.5))
         .cast(DecimalType(38, 2))
