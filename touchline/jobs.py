@@ -44,7 +44,7 @@ def _shots(spark, d, cols=None):
     """
     if cols is None:
         return fl.extract_shots(_event_docs(spark, d))
-    wanted = {k: v for k, v in fl.shot_columns().items() if k in cols}
+    wanted = fl.shot_columns(cols)
     return fl.current_events(_event_docs(spark, d), wanted, keep=fl.is_shot(), needs=("shot",))
 
 
@@ -52,7 +52,7 @@ def _passes(spark, d, cols=None):
     """The passes table, or only `cols` of it (match_id always comes along)."""
     if cols is None:
         return fl.extract_passes(_event_docs(spark, d))
-    wanted = {k: v for k, v in fl.pass_columns().items() if k in cols}
+    wanted = fl.pass_columns(cols)
     return fl.current_events(_event_docs(spark, d), wanted, keep=fl.is_pass(), needs=("pass",))
 
 

@@ -60,16 +60,19 @@ def _has_id() -> Column:
         F.coalesce(F.map_contains_key(keys, F.lit("id")), F.lit(False)))
 
 
-def _common_event_columns() -> dict[str, Column]:
-    return {
-        "event_id": text(_j().id),
-        "team": text(_j().team.getField("name")),
-        "player_id": _j().player.id,
-        "player_name": text(_j().player.getField("name")),
-        "minute": _j().minute,
-        "location_x": F.get(_j().location, 0),
-        "location_y": F.get(_j().location, 1),
-    }
+_COMMON = {
+    "event_id": lambda: text(_j().id),
+    "team": lambda: text(_j().team.getField("name")),
+    "player_id": lambda: _j().player.id,
+    "player_name": lambda: text(_j().player.getField("name")),
+    "minute": lambda: _j().minute,
+    "location_x": lambda: F.get(_j().location, 0),
+    "location_y": lambda: F.get(_j().location, 1),
+}
+
+
+def _common_event_columns(only=None) -> dict[str, Column]:
+    return {k: f() for k, f in _COMMON.items() if only is None or k in only}
 
 
 def event_columns() -> dict[str, Column]:
@@ -92,29 +95,36 @@ def event_columns() -> dict[str, Column]:
     }
 
 
-def shot_columns() -> dict[str, Column]:
-    c = _common_event_columns()
-    return {
-        **{k: c[k] for k in ("event_id", "team", "player_id", "player_name", "minute", "location_x", "location_y")},
-        "xg": _j().shot.statsbomb_xg,
-        "shot_outcome": text(_j().shot.outcome.getField("name")),
-        "shot_technique": text(_j().shot.technique.getField("name")),
-        "shot_body_part": text(_j().shot.body_part.getField("name")),
-    }
-
-
-def pass_columns() -> dict[str, Column]:
-    c = _common_event_columns()
-    p = _j()["pass"]
-    return {
-        **{k: c[k] for k in ("event_id", "team", "player_id", "player_name", "minute")},
-        "pass_length": p.length,
-        "pass_angle": p.angle,
-        "pass_recipient": text(p.recipient.getField("name")),
-        "pass_outcome": text(p.outcome.getField("name")),
-        "pass_through_ball": F.coalesce(p.technique.getField("name") == "Through Ball", F.lit(False)),
-        "pass_switch": F.coalesce(p.switch, F.lit(False)),
-    }
+_SHOT = {
+    "xg": lambda: _j().shot.statsbomb_xg,
+    "shot_outcome": lambda: text(_j().shot.outcome.getField("name")),
+    "shot_technique": lambda: text(_j().shot.technique.getField("name")),
+    "shot_body_part": lambda: text(_j().shot.body_part.getField("name")),
+}
+
+_PASS = {
+    "pass_length": lambda: _j()["pass"].length,
+    "pass_angle": lambda: _j()["pass"].angle,
+    "pass_recipient": lambda: text(_j()["pass"].recipient.getField("name")),
+    "pass_outcome": lambda: text(_j()["pass"].outcome.getField("name")),
+    "pass_through_ball": lambda: F.coalesce(_j()["pass"].technique.getField("name") == "Through Ball", F.lit(False)),
+    "pass_switch": lambda: F.coalesce(_j()["pass"].switch, F.lit(False)),
+}
+
+
+def shot_columns(only=None) -> dict[str, Column]:
+    """Columns of the shots table (or only those named in `only`), in table order."""
+    common = _common_event_columns(
+        [k for k in ("event_id", "team", "player_id", "player_name", "minute", "location_x", "location_y")
+         if only is None or k in only])
+    return {**common, **{k: f() for k, f in _SHOT.items() if only is None or k in only}}
+
+
+def pass_columns(only=None) -> dict[str, Column]:
+    """Columns of the passes table (or only those named in `only`), in table order."""
+    common = _common_event_columns(
+        [k for k in ("event_id", "team", "player_id", "player_name", "minute") if only is None or k in only])
+    return {**common, **{k: f() for k, f in _PASS.items() if only is None or k in only}}
 
 
 def is_shot() -> Column:

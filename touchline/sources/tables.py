@@ -1,4 +1,8 @@
-"""Reading the landing tables from a folder of Parquet files."""
+"""Reading the landing tables from a folder of Parquet files, with declared schemas.
+
+Declaring the schema skips the footer-reading job Spark would otherwise run to infer
+it, and pins the column types the parsers rely on.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENT_TABLES = ("match_docs", "event_docs", "lineup_docs")
 
+DOC_SCHEMA = "file_name string, landed_at timestamp, element int, doc string"
+TABLE_SCHEMAS = {
+    **{t: DOC_SCHEMA for t in DOCUMENT_TABLES},
+    "competitions": (
+        "competition_id bigint, season_id bigint, country_name string, competition_name string, "
+        "competition_gender string, competition_youth boolean, competition_international boolean, "
+        "season_name string, match_updated timestamp, match_available timestamp"
+    ),
+    "landed_files": "path string, n_bytes bigint, modified_at timestamp",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landing table, `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_docs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
