@@ -89,18 +89,25 @@ def key_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The six flat tables reduced to their key and reference columns.
 
     Each has exactly the rows of its full table, so key checks and row counts give the
-    same answers, while the event documents are parsed without any payload and the
-    shots and passes carry only their ids through the shuffle.
+    same answers. Events, shots, passes and players all come from one parse of the
+    event documents: each resolved event carries flags for being a shot or a pass, and
+    the narrow result is checkpointed while the checks read it several times.
     """
-    docs = _event_docs(spark, data_dir)
-    ids = {"event_id": fl.event_columns()["event_id"]}
-    events = fl.current_events(docs, {**ids, "player_id": fl.event_columns()["player_id"]})
+    from touchline.session import checkpointed
+
+    cols = {
+        "event_id": fl.event_columns()["event_id"],
+        "player_id": fl.event_columns()["player_id"],
+        "_is_shot": fl.is_shot(),
+        "_is_pass": fl.is_pass(),
+    }
+    events = checkpointed(fl.current_events(_event_docs(spark, data_dir), cols))
     return {
         "matches": fl.current_matches(_match_docs(spark, data_dir), {"match_id": fl.match_columns()["match_id"]}),
         "players": events.where(F.col("player_id").isNotNull()).select("player_id").distinct(),
         "events": events.select("event_id", "match_id"),
-        "shots": fl.current_events(docs, ids, keep=fl.is_shot(), needs=("shot",)),
-        "passes": fl.current_events(docs, ids, keep=fl.is_pass(), needs=("pass",)),
+        "shots": events.where("_is_shot").select("event_id", "match_id"),
+        "passes": events.where("_is_pass").select("event_id", "match_id"),
         "lineups": fl.flatten_lineups(_lineup_docs(spark, data_dir)).select("match_id", "player_id"),
     }
 

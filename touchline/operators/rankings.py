@@ -9,19 +9,19 @@ rows by value. Only the histogram, never the rows, passes through a single parti
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.session import checkpointed
+
 
 def rank_by(df: DataFrame, value: str, descending: bool, nulls_first: bool, name: str = "rank") -> DataFrame:
     """Adds `name` = 1 + rows sorting strictly before, in the given order.
 
     The rows are read twice (for the histogram and for the join back), so they are
-    persisted: the report they come from is computed once. Lost blocks are recomputed
-    from lineage.
+    checkpointed first: the report they come from is computed once.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = checkpointed(df)
     v = F.col(value)
     order: Column
     if descending:

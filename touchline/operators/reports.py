@@ -7,7 +7,6 @@ every run.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -15,6 +14,7 @@ from pyspark.sql.types import DecimalType
 from touchline.functions.expressions import round_div, vs_label
 from touchline.operators.kpis import PLAYER_KEY
 from touchline.operators.rankings import rank_by, top_k
+from touchline.session import checkpointed
 
 
 def filter_team(kpi: DataFrame, team: str | None = None) -> DataFrame:
@@ -39,10 +39,9 @@ def shooting_scatter(shooting: DataFrame, team: str | None = None) -> DataFrame:
 
     axis_max = max(largest total_xg, largest goals) + 0.5 over the remaining rows. It
     is a scalar subquery: computed once and used as a constant, with no join. The
-    points are persisted, so the view behind them is computed once for both uses.
+    points are checkpointed, so the view behind them is computed once for both uses.
     """
-    pts = filter_team(shooting, team).select(*PLAYER_KEY, "total_shots", "total_xg", "goals").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    pts = checkpointed(filter_team(shooting, team).select(*PLAYER_KEY, "total_shots", "total_xg", "goals"))
     bound = pts.select(
         (F.greatest(F.max("total_xg"), F.max("goals").cast(DecimalType(38, 2))) + F.lit(0.5))
         .cast(DecimalType(38, 2))

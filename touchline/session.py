@@ -42,3 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
+
+
+def checkpointed(df):
+    """`df` written to the shared checkpoint folder and read back, cutting its lineage.
+
+    Used where one small intermediate feeds several branches of a plan: it is computed
+    once, survives lost executors, and unlike a cache can never be matched by a later
+    query over changed inputs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import schemas as S
 from touchline.functions.expressions import corrupt_of, file_number, is_json_object, kind_of
+from touchline.session import checkpointed
 
 _LANDING = ["file_name", "landed_at"]
 
@@ -159,7 +159,7 @@ def landing_summary(parsed: DataFrame) -> DataFrame:
 
     A partial aggregate: the map side reduces each landing to a few rows before the
     exchange, whatever the size of the file. The reports below read it twice and
-    persist it, one row per landing, so the documents are read once.
+    checkpoint it, one row per landing, so the documents are read once.
     """
     per_element = parsed.groupBy(*_LANDING, "element").agg(F.min("is_object").alias("ok"))
     return per_element.groupBy(*_LANDING).agg(
@@ -189,7 +189,7 @@ def current_file_landings(match_docs: DataFrame, event_docs: DataFrame, lineup_d
     invalid.
     """
     flags = validity_flags(match_docs.unionByName(event_docs).unionByName(lineup_docs))
-    lands = landing_summary(flags).persist(StorageLevel.MEMORY_AND_DISK)
+    lands = checkpointed(landing_summary(flags))
     per_file = lands.groupBy("file_name").agg(
         F.max(F.when(F.col("bad_elements") == 0, F.col("landed_at"))).alias("current_at"),
         F.count("*").alias("n_landings"),
@@ -214,7 +214,7 @@ def rejected_landings(match_docs: DataFrame, event_docs: DataFrame, lineup_docs:
     file replaces the broken one.
     """
     flags = validity_flags(match_docs.unionByName(event_docs).unionByName(lineup_docs))
-    lands = landing_summary(flags).persist(StorageLevel.MEMORY_AND_DISK)
+    lands = checkpointed(landing_summary(flags))
     latest_ok = lands.groupBy("file_name").agg(
         F.max(F.when(F.col("bad_elements") == 0, F.col("landed_at"))).alias("latest_ok"))
     return (
