@@ -1,4 +1,4 @@
-"""The landing log and the streaming driver loop shared by the streaming jobs."""
+"""The landing log and the stream runner shared by the streaming jobs."""
 
 from __future__ import annotations
 
