@@ -25,6 +25,7 @@ from touchline.functions import schemas as S
 from touchline.functions.expressions import round_dec
 from touchline.operators import flatten as fl
 from touchline.operators import kpis
+from touchline.session import checkpointed
 from touchline.sources.documents import current_of, landing_rows, parse_event_docs
 from touchline.streaming.log import LandingLog, run_document_stream
 
@@ -62,8 +63,11 @@ def pressing_rows(event_docs: DataFrame) -> DataFrame:
 
 
 def resolved(log: LandingLog, matches: DataFrame | None = None) -> DataFrame | None:
-    """Current rows from the log, for all matches or only those in `matches`."""
-    rows = log.read()
+    """Current rows from the log, for all matches or only those in `matches`.
+
+    With `matches`, only their buckets of the log are read, then narrowed to them.
+    """
+    rows = log.read(keys=matches)
     if rows is None:
         return None
     if matches is not None:
@@ -94,7 +98,7 @@ class EventStreamJob:
         if self.per_match is None:
             return
         written = self.spark.read.parquet(f"{self.log.root}/batch={batch_id}")
-        touched = written.select("match_id").distinct()
+        touched = checkpointed(written.select("match_id").distinct())
         out = self.per_match(resolved(self.log, touched))
         markers = touched.select("match_id", F.lit(True).alias("_marker"))
         rows = out.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)

@@ -6,27 +6,47 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DOC_SCHEMA = "file_name string, landed_at timestamp, element int, doc string"
 
 
 class LandingLog:
-    """Parsed landing rows, one Parquet folder per batch: `<root>/batch=<id>`."""
+    """Parsed landing rows, one Parquet folder per batch: `<root>/batch=<id>/bucket=<b>`.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Rows are bucketed by a hash of `key` (the match id or file name), so a reader that
+    needs the rows of a few matches lists and reads only their buckets.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "match_id", buckets: int = 256):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self, key: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
     def write_batch(self, batch_id: str | int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        (rows.withColumn("bucket", self.bucket_of(F.col(self.key)))
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/batch={batch_id}"))
+
+    def read(self, empty_schema=None, keys: DataFrame | None = None) -> DataFrame | None:
+        """All logged rows, or only the buckets holding `keys` (a one-column frame of key values).
 
-    def read(self, empty_schema=None) -> DataFrame | None:
+        The bucket list of `keys` is collected: it has at most `buckets` entries, and it
+        turns into a partition filter, so unneeded buckets are never listed or read.
+        """
         try:
-            return self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*").drop("batch")
+            rows = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
         except AnalysisException:
             if empty_schema is None:
                 return None
             return self.spark.createDataFrame([], empty_schema)
+        if keys is not None:
+            wanted = [r[0] for r in keys.select(self.bucket_of(keys[keys.columns[0]])).distinct().collect()]
+            rows = rows.where(F.col("bucket").isin(wanted))
+        return rows.drop("batch", "bucket")
 
 
 def run_document_stream(spark: SparkSession, source_dir: str, file_glob: str, checkpoint: str,

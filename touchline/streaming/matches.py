@@ -51,7 +51,7 @@ def upsert_matches_latest(spark: SparkSession, match_docs: DataFrame, root: str)
     stored table is republished after the merge. A rerun with the same input rewrites
     the same batch and gives the same table; a stopped run is completed by the next.
     """
-    log = LandingLog(spark, f"{root.rstrip('/')}/log")
+    log = LandingLog(spark, f"{root.rstrip('/')}/log", key="file_name")
     store = TableStore(spark, f"{root.rstrip('/')}/results")
     applied = log.read()
     new = match_docs
@@ -72,7 +72,7 @@ def stream_match_upsert(spark: SparkSession, source_dir: str, file_glob: str, ro
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply match-list landings as a stream of upserts; the table is republished per batch."""
     root = root.rstrip("/")
-    log = LandingLog(spark, f"{root}/log")
+    log = LandingLog(spark, f"{root}/log", key="file_name")
     store = TableStore(spark, f"{root}/results")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
