@@ -402,7 +402,7 @@ def stale_match_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Version of the layout of stored job state (logs, checkpoints, versioned tables). A
 # change of layout gets a new folder, so stored state is never read in another layout.
-STATE_LAYOUT = "state-3"
+STATE_LAYOUT = "state-4"
 
 
 def _store(spark: SparkSession, data_dir: str):

@@ -299,7 +299,21 @@ def flatten_matches(match_docs: DataFrame) -> DataFrame:
 
 
 def _entries() -> Column:
-    return F.from_json(_m()["lineup"], "array<map<string,string>>")
+    """Entries of a lineup element as structs, with flags for the presence of the required keys."""
+    raw = F.from_json(_m()["lineup"], "array<map<string,string>>")
+
+    def entry(e):
+        positions = F.from_json(e["positions"], "array<map<string,string>>")
+        return F.struct(
+            F.coalesce(F.map_contains_key(e, F.lit("player_id")), F.lit(False)).alias("has_id"),
+            F.coalesce(F.map_contains_key(e, F.lit("player_name")), F.lit(False)).alias("has_name"),
+            e["player_id"].try_cast("decimal(38,0)").cast("bigint").alias("player_id"),
+            text(e["player_name"]).alias("player_name"),
+            e["jersey_number"].try_cast("decimal(38,0)").cast("int").alias("jersey_number"),
+            text(F.get(positions, 0)["position"]).alias("position"),
+        )
+
+    return F.transform(raw, entry)
 
 
 def flatten_lineups(lineup_docs: DataFrame) -> DataFrame:
@@ -315,20 +329,11 @@ def flatten_lineups(lineup_docs: DataFrame) -> DataFrame:
          text(_m()["team_name"]).alias("team"),
          _entries().alias("_entries")],
     )
-    entry = F.col("_entry")
-    positions = F.from_json(entry["positions"], "array<map<string,string>>")
     return (
         rows.where("_has_team")
-        .select("match_id", "team", F.explode("_entries").alias("_entry"))
-        .where(F.map_contains_key(entry, F.lit("player_id")) & F.map_contains_key(entry, F.lit("player_name")))
-        .select(
-            "match_id",
-            "team",
-            entry["player_id"].try_cast("decimal(38,0)").cast("bigint").alias("player_id"),
-            text(entry["player_name"]).alias("player_name"),
-            entry["jersey_number"].try_cast("decimal(38,0)").cast("int").alias("jersey_number"),
-            text(F.get(positions, 0)["position"]).alias("position"),
-        )
+        .select("match_id", "team", F.inline("_entries"))
+        .where(F.col("has_id") & F.col("has_name"))
+        .select("match_id", "team", "player_id", "player_name", "jersey_number", "position")
     )
 
 
@@ -355,13 +360,12 @@ def required_field_violations(match_docs: DataFrame, event_docs: DataFrame, line
         parse_lineup_docs(lineup_docs), ["match_id"],
         [F.map_contains_key(_m(), F.lit("team_name")).alias("_has_team"), _entries().alias("_entries")],
     )
-    entry = F.col("_entry")
     team = l_rows.where(~F.col("_has_team")).select("file_name", "element", F.lit("team_name").alias("field"))
-    per_entry = l_rows.select("file_name", "element", F.explode("_entries").alias("_entry")).select(
+    per_entry = l_rows.select("file_name", "element", F.inline("_entries")).select(
         "file_name", "element",
         F.explode(F.array(
-            F.when(~F.map_contains_key(entry, F.lit("player_id")), F.lit("lineup.player_id")),
-            F.when(~F.map_contains_key(entry, F.lit("player_name")), F.lit("lineup.player_name")),
+            F.when(~F.col("has_id"), F.lit("lineup.player_id")),
+            F.when(~F.col("has_name"), F.lit("lineup.player_name")),
         )).alias("field"),
     )
     out = matches.unionByName(events).unionByName(team).unionByName(per_entry.distinct())
