@@ -108,3 +108,15 @@ def test_match_upsert_keeps_last_values_of_dropped_matches(spark):
     assert out == {1: (2, 0), 2: (1, 1)}
     again = {r.match_id: (r.home_score, r.away_score) for r in matches.upsert_matches_latest(spark, docs, root).collect()}
     assert again == out
+
+
+def test_batch_reads_only_the_buckets_it_touched(spark):
+    job = events.team_match_xg_job(spark, tempfile.mkdtemp(prefix="stream-"))
+    for i, match in enumerate([5, 6, 7]):
+        job.apply_batch(docs_frame(spark, [(f"events/{match}.json", "2024-01-01 00:00:00", 0, _shot(i, 0.1))]), i)
+    touched = spark.createDataFrame([(6,)], "match_id bigint")
+    read = job.log.read(keys=touched)
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "bucket" in plan
+    assert {r.match_id for r in read.collect()} == {6}
+    assert sorted(r.match_id for r in job.result().collect()) == [5, 6, 7]
