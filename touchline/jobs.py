@@ -291,11 +291,15 @@ def qualified_passers(spark: SparkSession, data_dir: str, min_passes: int = 50)
 def shot_map(spark: SparkSession, data_dir: str, player_name: str | None = None) -> DataFrame:
     """Shots of one named player; without a name, of the player with the most shots.
 
-    The default player is chosen inside the plan (a scalar subquery), not collected.
+    The default player is chosen inside the plan (a scalar subquery), not collected;
+    the shots it is chosen from are checkpointed, so they are resolved once for both uses.
     """
+    from touchline.session import checkpointed
+
     shots = _shots(spark, data_dir)
     if player_name is not None:
         return reports.shot_map(shots, _matches(spark, data_dir), player_name)
+    shots = checkpointed(shots)
     busiest = (
         shots.where(F.col("player_name").isNotNull())
         .groupBy("player_name").count()
