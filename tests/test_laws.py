@@ -47,3 +47,23 @@ def test_nothing_pending_once_everything_listed_has_landed(spark):
     landed = listed.unionByName(pending.select("path", F.lit(0).cast("bigint").alias("n_bytes"),
                                                F.current_timestamp().alias("modified_at")))
     assert landing.pending_downloads(comps, docs, landed).count() == 0
+
+
+def test_approximate_quantiles_sit_within_the_rank_tolerance(spark):
+    import math
+
+    d = os.path.join(data_root(), "sf0.1")
+    got = {r.team: r for r in jobs.approx_xg_quantiles_by_team(spark, d).collect()}
+    values = {}
+    for r in jobs.extract_shots(spark, d).where("team IS NOT NULL AND xg IS NOT NULL").select("team", "xg").collect():
+        values.setdefault(r.team, []).append(float(r.xg))
+    assert set(got) == set(values)
+    for team, xs in values.items():
+        xs.sort()
+        n = len(xs)
+        assert got[team].n_shots == n
+        for q, v in ((0.5, got[team].xg_p50), (0.9, got[team].xg_p90)):
+            target = math.ceil(q * n)
+            slack = max(1, 0.01 * n)
+            positions = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert positions and min(abs(p - target) for p in positions) <= slack, (team, q)
