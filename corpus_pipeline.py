@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document left, and the text they decode to."""
-    return bpe.encode_documents(docs, jobs.default_tokenizer())
+    return bpe.encode_documents(docs, jobs.default_ranks(), jobs.SPECIAL_TOKENS)
 
 
 STAGES = [

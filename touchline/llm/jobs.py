@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, exact_dedup, language_id, simhash
+from touchline.llm import bpe, decontamination, exact_dedup, html_text, language_id, ngram_lm, quality, simhash, substring_dedup, url_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,8 +24,42 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+URL_RULES = [
+    url_rules.Rule("com", "/", "allow"),
+    url_rules.Rule("example.com", "/en/", "block"),
+    url_rules.Rule("www.example.com", "/en/", "allow"),
+    url_rules.Rule("net", "/es/", "block"),
+    url_rules.Rule("net", "/fr/", "block"),
+]
+
+# A document counts as good from this score on.
+GOOD_QUALITY = 0.3
+
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
+
+def default_ranks() -> str:
+    """The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels of four of five folds."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = fold(5) == 0
+    model = quality.learn_quality(docs.where(~held_out), _table(spark, data_dir, "labels"))
+    found = docs.select("doc_id", held_out.alias("held_out"), quality.quality_of(F.col("text"), model).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    return html_text.main_text(_table(spark, data_dir, "pages"))
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which rule."""
+    return url_rules.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +67,9 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
 
 
-def tokenize(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def tokenize(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Token counts and digests of the token ids and of the text they decode to."""
-    found = bpe.encode_documents(_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer())
+    found = bpe.encode_documents(_table(spark, data_dir, "documents"), ranks_file or default_ranks(), SPECIAL_TOKENS)
     return found.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -61,3 +95,17 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=3, radius=2)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words, those in passages that an earlier document has, and a digest of the others."""
+    found = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"), span=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under an n-gram model of nine of ten folds."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = fold(10) == 0
+    found = ngram_lm.score_texts(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
