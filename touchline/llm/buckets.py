@@ -1,13 +1,19 @@
 """Documents dealt into buckets of bounded size, so a task can compare a bucket's texts in memory.
 
-What all buckets have in common is found by exchanging rows that are unique within a
-bucket; a key that every document has costs one row for each bucket.
+What buckets have in common is found by an exchange: each bucket sends its distinct hashes
+to shards by their leading bits, and each shard answers every bucket that asked. Hashes
+travel sorted and compressed, a few bytes each. A hash that every document has is sent
+once for each bucket, so shards stay even however often a text repeats.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +22,83 @@ from touchline.llm.wordhash import words
 BUCKET_BYTES = 8_000_000
 
 
-def in_buckets(docs: DataFrame, *columns: str | Column, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """`doc_id`, `text` and the given columns with a `bucket` number; buckets hold about `bucket_bytes` of text each."""
+@dataclass
+class Bucketed:
+    """Documents with a `bucket` number, and how many buckets there are."""
+
+    docs: DataFrame
+    count: int
+
+
+def in_buckets(docs: DataFrame, *columns: str | Column, bucket_bytes: int = BUCKET_BYTES) -> Bucketed:
+    """`doc_id`, `text` and the given columns, in buckets of about `bucket_bytes` of text each."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bucket = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(-(-size // bucket_bytes) or 1)).cast("int")
-    return docs.select("doc_id", "text", *columns, bucket.alias("bucket"))
+    count = -(-size // bucket_bytes) or 1
+    bucket = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(count)).cast("int")
+    return Bucketed(docs.select("doc_id", "text", *columns, bucket.alias("bucket")), count)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """An array as its type's letter and its bytes, compressed with all first bytes first, then all second ones and so on."""
+    values = np.ascontiguousarray(values)
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return values.dtype.char.encode() + zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    kind = np.dtype(chr(packed[0]))
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(kind.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _questions(bucket: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
+    """Sorted 64-bit keys with their values, one row for each shard that has any."""
+    shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    full, starts = np.unique(shard, return_index=True)
+    ends = np.append(starts, len(keys))[1:]
+    parts = [[pack(np.diff(keys[a:b], prepend=np.uint64(0))), *(pack(v[a:b]) for v in values)] for a, b in zip(starts, ends, strict=True)]
+    return pa.table({"shard": full.astype(np.int32), "bucket": np.full(len(full), bucket, np.int32), "parts": pa.array(parts, pa.list_(pa.binary()))})
+
+
+def _answers(table: pa.Table, answer: Callable[..., tuple[np.ndarray | None, list[np.ndarray]]]) -> pa.Table:
+    asked = [[unpack(p) for p in row] for row in table["parts"].to_pylist()]
+    counts = [len(row[0]) for row in asked]
+    keys = np.concatenate([np.cumsum(row[0], dtype=np.uint64) for row in asked])
+    keep, found = answer(keys, *(np.concatenate(v) for v in list(zip(*asked, strict=True))[1:]))
+    edges = np.cumsum([0, *counts])
+    parts = [[pack(f[a:b] if keep is None else f[a:b][keep[a:b]]) for f in found] for a, b in zip(edges, edges[1:], strict=False)]
+    return pa.table({"bucket": table["bucket"], "shard": table["shard"], "parts": pa.array(parts, pa.list_(pa.binary()))})
+
+
+_ROWS = "bucket int, shard int, parts array<binary>"
+
+
+def exchange(asked: DataFrame, answer: Callable[..., tuple[np.ndarray | None, list[np.ndarray]]]) -> DataFrame:
+    """The shards' answers to `asked`, rows of `questions`.
+
+    answer: gets all keys of a shard, where each bucket's are distinct, and their values; returns arrays
+    of the same length and, if only some entries are to be sent back, which.
+    """
+    return asked.groupBy("shard").applyInArrow(lambda t: _answers(t, answer), _ROWS)
+
+
+def questions(own: Bucketed, ask: Callable[[pa.Table], tuple[np.ndarray, ...]]) -> DataFrame:
+    """What each bucket asks: `ask` returns its sorted keys and values that go with them."""
+    shards = own.count
+    return own.docs.groupBy("bucket").applyInArrow(lambda t: _questions(t["bucket"][0].as_py(), shards, *ask(t)).select(["bucket", "shard", "parts"]), _ROWS)
+
+
+def questions_after(own: Bucketed, answers: DataFrame, ask: Callable[[pa.Table, pa.Table], tuple[np.ndarray, ...]]) -> DataFrame:
+    """The same for a question that depends on earlier answers."""
+    shards = own.count
+    groups = own.docs.groupBy("bucket").cogroup(answers.groupBy("bucket"))
+    return groups.applyInArrow(lambda t, a: _questions(t["bucket"][0].as_py(), shards, *ask(t, a)).select(["bucket", "shard", "parts"]), _ROWS)
+
+
+def answered(table: pa.Table, *kinds: type) -> list[np.ndarray]:
+    """A bucket's answers from all shards, in the order of its keys; empty arrays of the given types if there are none."""
+    rows = [r["parts"] for r in sorted(table.select(["shard", "parts"]).to_pylist(), key=lambda r: r["shard"])]
+    return [np.concatenate([np.zeros(0, kind), *(unpack(r[i]) for r in rows)]).astype(kind, copy=False) for i, kind in enumerate(kinds)]
 
 
 def word_hashes(column: pa.ChunkedArray, fold: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +113,3 @@ def word_hashes(column: pa.ChunkedArray, fold: np.ndarray | None = None) -> tupl
 def signed(hashes: np.ndarray) -> pa.Array:
     """Hashes as the signed numbers that Spark stores."""
     return pa.array(hashes.view(np.int64))
-
-
-def unsigned(column: pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy().astype(np.int64).view(np.uint64)

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.buckets import BUCKET_BYTES, in_buckets, signed, unsigned, word_hashes
+from touchline.llm.buckets import BUCKET_BYTES, answered, exchange, in_buckets, questions, signed, word_hashes
 from touchline.llm.wordhash import LOWER, runs
 
 # Stands for the end of a text among the word hashes.
@@ -135,27 +135,32 @@ def _grams(table: pa.Table, hashes: np.ndarray, first: np.ndarray, order: int) -
         yield Grams(keys, np.bincount(which, learn[last], len(keys)).astype(np.int64), last[example], last, which)
 
 
-def _local_counts(table: pa.Table, order: int) -> pa.Table:
+def _counts(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket's distinct n-grams of all lengths, in the order of their hashes, and their counts in its training texts."""
     found = list(_grams(table, *tokens(table), order))
-    keys = np.concatenate([g.keys for g in found])
-    return pa.table({"gram": signed(keys), "bucket": np.full(len(keys), table["bucket"][0].as_py(), np.int32), "n": np.concatenate([g.counts for g in found])})
+    keys, counts = np.concatenate([g.keys for g in found]), np.concatenate([g.counts for g in found])
+    by_key = np.argsort(keys)
+    return keys[by_key], counts[by_key]
 
 
-def _scores(table: pa.Table, others: pa.Table, order: int, total: int, distinct: int) -> pa.Table:
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[None, list[np.ndarray]]:
+    """Each n-gram's count in all buckets."""
+    _, which = np.unique(keys, return_inverse=True)
+    return None, [np.bincount(which, counts).astype(np.int64)[which]]
+
+
+def _scores(table: pa.Table, answers: pa.Table, order: int, total: int, distinct: int) -> pa.Table:
     """Scores of a bucket's texts by the part of the model that they need.
 
     The trie has the n-grams of these texts that any training text has, with their counts over
-    the whole corpus: the bucket's own, unless `others` has another total.
+    the whole corpus.
     """
-    known, totals = unsigned(others["gram"]), others["total"].to_numpy()
-    by_key = np.argsort(known)
-    known, totals = np.append(known[by_key], END), np.append(totals[by_key], 0)
+    known, totals = _counts(table, order)[0], answered(answers, np.int64)[0]
     hashes, first = tokens(table)
     texts, unseen = first[:-1], np.log10(ADDED / (total + ADDED * (distinct + 1)))
     with tempfile.TemporaryDirectory() as folder:
         for g in _grams(table, hashes, first, order):
-            at = np.minimum(np.searchsorted(known[:-1], g.keys), len(known) - 1)
-            counts = np.where((known[at] == g.keys) & (at < len(known) - 1), totals[at], g.counts)
+            counts = totals[np.searchsorted(known, g.keys)]
             seen = counts > 0
             if g.last[0] == 0:
                 log_p = np.log10((counts + ADDED) / (total + ADDED * (distinct + 1)))
@@ -199,18 +204,16 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, bucket_bytes: in
     that repeat count and are scored each; other columns are ignored. Without training texts every token
     has the same probability.
 
-    Counts are exchanged once, one row for each distinct n-gram of a bucket; back come only
-    those counts that other buckets change. Each bucket's trie holds what its texts ask for,
-    in memory-mapped files that go when the bucket is done.
+    Counts are exchanged once: each bucket of documents sends its distinct n-grams and gets
+    their totals back. Its trie holds what its texts ask for, in memory-mapped files that go when the
+    bucket is done.
     """
     train = docs.where(learn).select("text")
     distinct, total = train.mapInArrow(_vocabulary, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     own = in_buckets(docs, F.coalesce(learn, F.lit(False)).alias("learn"), bucket_bytes=bucket_bytes)
-    groups = own.groupBy("bucket")
-    counts = groups.applyInArrow(lambda t: _local_counts(t, order), "gram bigint, bucket int, n bigint")
-    others = counts.withColumn("total", F.sum("n").over(Window.partitionBy("gram"))).where("total != n").select("bucket", "gram", "total")
+    totals = exchange(questions(own, lambda t: _counts(t, order)), _totals)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = groups.cogroup(others.groupBy("bucket")).applyInArrow(
-        lambda t, o: _scores(t, o, order, total, distinct), f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double"
+    scored = own.docs.groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(
+        lambda t, a: _scores(t, a, order, total, distinct), f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double"
     )
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
