@@ -406,7 +406,7 @@ def stale_match_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Version of the layout of stored job state (logs, checkpoints, versioned tables). A
 # change of layout gets a new folder, so stored state is never read in another layout.
-STATE_LAYOUT = "state-4"
+STATE_LAYOUT = "state-5"
 
 
 def _store(spark: SparkSession, data_dir: str):
@@ -501,8 +501,12 @@ def _job_root(spark: SparkSession, data_dir: str, name: str) -> str:
     return _store(spark, data_dir).root.rsplit("/", 1)[0] + f"/{name}"
 
 
-def _doc_glob(table: str) -> str:
-    return f"{table}.parquet"
+def _stream_source(spark: SparkSession, data_dir: str, table: str, job: str) -> tuple[str, str]:
+    """A document table as a stream's source, and the folder for the stream's state."""
+    from touchline.streaming.log import stream_state
+
+    source = f"{data_dir.rstrip('/')}/{table}.parquet"
+    return source, stream_state(spark, _job_root(spark, data_dir, job), source)
 
 
 def upsert_matches_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,8 +527,9 @@ def incremental_match_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline.streaming import events
 
-    job = events.flatten_events_job(spark, _job_root(spark, data_dir, "stream_events"))
-    job.run(data_dir, _doc_glob("event_docs"))
+    source, state = _stream_source(spark, data_dir, "event_docs", "stream_events")
+    job = events.flatten_events_job(spark, state)
+    job.run(source)
     return job.result(S.EVENTS).select(
         "event_id", "match_id", "index", "period", "event_type", "team", "player_id", "player_name", "outcome")
 
@@ -534,8 +539,9 @@ def stream_team_match_xg(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from touchline.streaming import events
 
-    job = events.team_match_xg_job(spark, _job_root(spark, data_dir, "stream_team_match_xg"))
-    job.run(data_dir, _doc_glob("event_docs"))
+    source, state = _stream_source(spark, data_dir, "event_docs", "stream_team_match_xg")
+    job = events.team_match_xg_job(spark, state)
+    job.run(source)
     schema = StructType([StructField("match_id", LongType()), StructField("team", StringType()),
                          StructField("xg", DecimalType(38, 2))])
     return job.result(schema)
@@ -546,8 +552,9 @@ def stream_pressure_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from touchline.streaming import events
 
-    job = events.pressing_job(spark, _job_root(spark, data_dir, "stream_pressing"))
-    job.run(data_dir, _doc_glob("event_docs"))
+    source, state = _stream_source(spark, data_dir, "event_docs", "stream_pressing")
+    job = events.pressing_job(spark, state)
+    job.run(source)
     schema = StructType([StructField("match_id", LongType()), StructField("team", StringType()),
                          StructField("pressures", LongType()), StructField("successful_pressures", LongType())])
     return job.result(schema)
@@ -558,8 +565,9 @@ def stream_player_shooting_stats(spark: SparkSession, data_dir: str) -> DataFram
 
     from touchline.streaming import events
 
-    job = events.shooting_stats_job(spark, _job_root(spark, data_dir, "stream_shooting"))
-    job.run(data_dir, _doc_glob("event_docs"))
+    source, state = _stream_source(spark, data_dir, "event_docs", "stream_shooting")
+    job = events.shooting_stats_job(spark, state)
+    job.run(source)
     schema = StructType([StructField("player_id", LongType()), StructField("player_name", StringType()),
                          StructField("team", StringType()), StructField("matches_played", LongType()),
                          StructField("total_shots", LongType()), StructField("shots_on_target", LongType()),
@@ -570,8 +578,7 @@ def stream_player_shooting_stats(spark: SparkSession, data_dir: str) -> DataFram
 def stream_match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline.streaming import matches
 
-    return matches.stream_match_upsert(spark, data_dir, _doc_glob("match_docs"),
-                                       _job_root(spark, data_dir, "stream_match_upsert"))
+    return matches.stream_match_upsert(spark, *_stream_source(spark, data_dir, "match_docs", "stream_match_upsert"))
 
 
 # --------------------------------------------------------------------------- networks and models

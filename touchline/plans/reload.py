@@ -107,14 +107,14 @@ def kpi_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def materialize_kpis(spark: SparkSession, store: TableStore | None = None) -> DataFrame:
     """Store one snapshot per KPI view of the published tables; many reports then read it.
 
-    Snapshots of a table version live under `<root>/snapshots/v=<version>` and count
-    only once their `_complete` marker is written, so a snapshot is replaced whole.
+    Each run writes a snapshot of its own under `<root>/snapshots`, in the order of their
+    times. It counts only once its marker is written, so readers never see a part of one.
     """
     store = store or TableStore(spark)
     version = store.published_version()
     tables = {n: store.read(n, S.FLAT_TABLES[n], version) for n in TABLE_ORDER}
     snap = TableStore(spark, f"{store.root}/snapshots")
-    snap_version = version or "empty"
+    snap_version = new_version_id()
     snap.stage(snap_version, kpi_views(tables))
     snap.publish(snap_version)
     return reduce(DataFrame.unionByName, [

@@ -108,13 +108,12 @@ def resolve_current(parsed: DataFrame, part: Sequence[str], columns: Sequence[Co
     `parsed` has file_name, landed_at, element and is_object plus whatever `columns`
     read. `part` names the partition key columns, a function of the file name.
 
-    Repeated rows always collapse map-side first (a partial aggregate), so even a large
-    group of copies costs one row per task. With `keep`, only the rows it selects are
-    returned and all other rows are reduced to one marker per landing, so a query on
-    shots shuffles shots and landing markers rather than every event; landing validity
-    still sees every row.
+    Without `keep` the rows are shuffled once, by `part`. With it, only the rows it selects
+    are returned and all other rows are first reduced map-side to one marker per landing, so
+    a query on shots shuffles shots and landing markers rather than every event; landing
+    validity still sees every row.
     """
-    return current_of(landing_rows(parsed, part, columns, F.lit(True) if keep is None else keep), part)
+    return current_of(landing_rows(parsed, part, columns, keep), part)
 
 
 def _current_rows(rows: DataFrame, part: list[str]) -> DataFrame:

@@ -27,7 +27,7 @@ from touchline.operators import flatten as fl
 from touchline.operators import kpis
 from touchline.session import checkpointed
 from touchline.sources.documents import current_of, landing_rows, parse_event_docs
-from touchline.streaming.log import LandingLog, run_document_stream
+from touchline.streaming.log import AppliedLandings, LandingLog, run_document_stream
 
 PART = ["match_id"]
 
@@ -104,8 +104,8 @@ class EventStreamJob:
         rows = out.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
         self.results.write_batch(batch_id, rows.withColumn("_batch", F.lit(str(batch_id))))
 
-    def run(self, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> None:
-        run_document_stream(self.spark, source_dir, file_glob, f"{self.root}/checkpoint", self.apply_batch,
+    def run(self, source: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+        run_document_stream(self.spark, source, file_glob, f"{self.root}/checkpoint", self.apply_batch,
                             max_files_per_trigger)
 
     def result(self, schema=None) -> DataFrame:
@@ -174,21 +174,16 @@ def shooting_stats_job(spark: SparkSession, root: str) -> EventStreamJob:
 
 
 def incremental_match_merge(spark: SparkSession, event_docs: DataFrame, root: str) -> DataFrame:
-    """Merge landings newer than the last applied one into the stored events, shots and passes.
+    """Merge the landings not applied yet into the stored events, shots and passes.
 
-    A scheduled batch version of the stream: the new landings form one batch whose id
-    is the newest landing time it holds, so rerunning with the same input rewrites the
-    same batch folder and a stopped run is completed by the next one.
+    A scheduled batch version of the stream. A ledger of applied landings, written after
+    the batch, decides what is new, so landings of one time, late ones and those of a
+    stopped run all arrive, and none twice.
     """
     job = flatten_events_job(spark, root)
-    applied = job.log.read()
-    new = event_docs
-    if applied is not None:
-        last = applied.agg(F.max("landed_at")).first()[0]
-        if last is not None:
-            new = event_docs.where(F.col("landed_at") > F.lit(last))
-    newest = new.agg(F.max("landed_at")).first()[0]
-    if newest is not None:
-        job.apply_batch(new, newest.strftime("%Y%m%d%H%M%S%f"))
+    ledger = AppliedLandings(spark, f"{job.root}/applied")
+    batch_id, landings = ledger.pending(event_docs)
+    if not landings.isEmpty():
+        job.apply_batch(event_docs.join(landings, ["file_name", "landed_at"], "left_semi"), batch_id)
+        ledger.complete(batch_id, landings)
     return job.result(S.EVENTS)
-

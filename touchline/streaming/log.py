@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.session import checkpointed
+
 DOC_SCHEMA = "file_name string, landed_at timestamp, element int, doc string"
 
 
@@ -37,9 +39,8 @@ class LandingLog:
         The bucket list of `keys` is collected: it has at most `buckets` entries, and it
         turns into a partition filter, so unneeded buckets are never listed or read.
         """
-        try:
-            rows = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
-        except AnalysisException:
+        rows = stored(self.spark, f"{self.root}/batch=*", self.root)
+        if rows is None:
             if empty_schema is None:
                 return None
             return self.spark.createDataFrame([], empty_schema)
@@ -49,17 +50,70 @@ class LandingLog:
         return rows.drop("batch", "bucket")
 
 
-def run_document_stream(spark: SparkSession, source_dir: str, file_glob: str, checkpoint: str,
+def stored(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
+    """A stored Parquet table, or None where nothing has been written yet; a damaged one fails."""
+    try:
+        return spark.read.option("basePath", base or path).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+class AppliedLandings:
+    """Which landings (file_name, landed_at) a merge has applied, one folder per completed batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def pending(self, docs: DataFrame) -> tuple[int, DataFrame]:
+        """The next batch's number and its landings: all that no completed batch holds, whenever they landed."""
+        landings = docs.select("file_name", "landed_at").distinct()
+        applied = stored(self.spark, f"{self.root}/batch=*", self.root)
+        if applied is None:
+            return 0, checkpointed(landings)
+        last = applied.agg(F.max("batch")).first()[0]
+        return last + 1, checkpointed(landings.join(applied, ["file_name", "landed_at"], "left_anti"))
+
+    def complete(self, batch_id: int, landings: DataFrame) -> None:
+        """Record a batch, after its results are stored; a batch stopped earlier is applied again."""
+        landings.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+
+def stream_state(spark: SparkSession, root: str, table: str) -> str:
+    """The folder with the state of a stream over a table's files.
+
+    A stream takes every file once, so its state holds only while the files it has read
+    stay as they were. If one was rewritten or removed, the stream starts anew in the next folder.
+    """
+    file = ["file_path", "file_modification_time", "file_size"]
+    now = checkpointed(spark.read.schema(DOC_SCHEMA).parquet(table).select(*[f"_metadata.{c}" for c in file]).distinct())
+    number = 0
+    while (seen := stored(spark, f"{root}/{number}/files")) is not None and not seen.join(now, file, "left_anti").isEmpty():
+        number += 1
+    (now if seen is None else now.join(seen, file, "left_anti")).write.mode("append").parquet(f"{root}/{number}/files")
+    return f"{root}/{number}"
+
+
+def run_document_stream(spark: SparkSession, source: str, file_glob: str | None, checkpoint: str,
                         on_batch: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None) -> None:
-    """Read raw document files of a landing folder as a stream and hand each batch over.
+    """Read raw document files as a stream and hand each batch over.
+
+    `source` is a Parquet file or a folder of them, such as a table; `file_glob` picks files of a mixed folder.
 
     Runs until everything now in the folder is processed (available-now trigger);
     progress lives in `checkpoint`, so the next run starts where this one stopped.
     """
-    reader = spark.readStream.schema(DOC_SCHEMA).option("pathGlobFilter", file_glob)
+    # Files are taken however old they are: a late one may carry an early time.
+    reader = spark.readStream.schema(DOC_SCHEMA).option("maxFileAge", "36500d")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    # Written as a pattern, the path may be one file as well as a folder.
+    parent, name = source.rstrip("/").rsplit("/", 1)
+    stream = reader.parquet(f"{parent}/{{{name}}}")
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)

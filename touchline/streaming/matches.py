@@ -17,7 +17,7 @@ from touchline.functions import schemas as S
 from touchline.operators import flatten as fl
 from touchline.plans.store import TableStore
 from touchline.sources.documents import landing_rows, parse_match_docs
-from touchline.streaming.log import LandingLog, run_document_stream
+from touchline.streaming.log import AppliedLandings, LandingLog, run_document_stream
 
 PART = ["file_name"]
 
@@ -45,30 +45,26 @@ def latest_per_match(rows: DataFrame) -> DataFrame:
 
 
 def upsert_matches_latest(spark: SparkSession, match_docs: DataFrame, root: str) -> DataFrame:
-    """Merge the match-list landings newer than the last applied one into the stored table.
+    """Merge the match-list landings not applied yet into the stored table.
 
-    The new landings form one batch whose id is the newest landing time it holds; the
-    stored table is republished after the merge. A rerun with the same input rewrites
-    the same batch and gives the same table; a stopped run is completed by the next.
+    A ledger of applied landings, written after the table is republished, decides what is new. A
+    rerun with the same input changes nothing; a stopped run is completed by the next.
     """
-    log = LandingLog(spark, f"{root.rstrip('/')}/log", key="file_name")
-    store = TableStore(spark, f"{root.rstrip('/')}/results")
-    applied = log.read()
-    new = match_docs
-    if applied is not None:
-        last = applied.agg(F.max("landed_at")).first()[0]
-        if last is not None:
-            new = match_docs.where(F.col("landed_at") > F.lit(last))
-    newest = new.agg(F.max("landed_at")).first()[0]
-    if newest is not None:
-        batch_id = newest.strftime("%Y%m%d%H%M%S%f")
-        log.write_batch(batch_id, match_rows(new))
-        store.stage(batch_id, {"matches": latest_per_match(log.read())})
-        store.publish(batch_id)
+    root = root.rstrip("/")
+    log = LandingLog(spark, f"{root}/log", key="file_name")
+    store = TableStore(spark, f"{root}/results")
+    ledger = AppliedLandings(spark, f"{root}/applied")
+    batch_id, landings = ledger.pending(match_docs)
+    if not landings.isEmpty():
+        log.write_batch(batch_id, match_rows(match_docs.join(landings, ["file_name", "landed_at"], "left_semi")))
+        version = f"{batch_id:012d}"
+        store.stage(version, {"matches": latest_per_match(log.read())})
+        store.publish(version)
+        ledger.complete(batch_id, landings)
     return store.read("matches", S.MATCHES)
 
 
-def stream_match_upsert(spark: SparkSession, source_dir: str, file_glob: str, root: str,
+def stream_match_upsert(spark: SparkSession, source: str, root: str, file_glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply match-list landings as a stream of upserts; the table is republished per batch."""
     root = root.rstrip("/")
@@ -81,5 +77,5 @@ def stream_match_upsert(spark: SparkSession, source_dir: str, file_glob: str, ro
         store.stage(version, {"matches": latest_per_match(log.read())})
         store.publish(version)
 
-    run_document_stream(spark, source_dir, file_glob, f"{root}/checkpoint", apply, max_files_per_trigger)
+    run_document_stream(spark, source, file_glob, f"{root}/checkpoint", apply, max_files_per_trigger)
     return store.read("matches", S.MATCHES)
