@@ -7,7 +7,7 @@ import decimal
 
 import duckdb
 
-LANDING_TABLES = ("match_docs", "event_docs", "lineup_docs", "competitions", "landed_files")
+LANDING_TABLES = ("match_docs", "event_docs", "lineup_docs", "competitions", "landed_files", "final_lineup_docs")
 
 
 def norm(v):

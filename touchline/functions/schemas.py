@@ -61,6 +61,8 @@ PASS_PAYLOAD = StructType([
 
 OUTCOME_PAYLOAD = StructType([StructField("outcome", NAMED)])
 
+END_LOCATION = StructField("end_location", ArrayType(NUM))
+
 PAYLOAD_KEYS = sorted({payload_key(t) for t in EVENT_TYPE_NAMES} - {"shot", "pass"})
 
 EVENT_CORE = [
@@ -81,16 +83,23 @@ def event_doc_schema(payloads: frozenset[str] | set[str] = frozenset({"shot", "p
     """The parse schema of an event element, with only the payloads a query reads.
 
     `payloads` may hold "shot", "pass" and "outcomes" (the payload objects of every
-    other event type, for the events table's outcome column). Fields left out are
-    skipped by the parser, which makes the parse cheaper.
+    other event type, for the events table's outcome column); also "ends" (where passes
+    and carries end), "links" (ids of related events) and "possession" (its number and
+    team). Fields left out are skipped by the parser, which makes the parse cheaper.
     """
     fields = list(EVENT_CORE)
+    ends = [END_LOCATION] if "ends" in payloads else []
+    if "links" in payloads:
+        fields.append(StructField("related_events", ArrayType(StringType())))
+    if "possession" in payloads:
+        fields += [StructField("possession", LongType()), StructField("possession_team", NAMED)]
     if "shot" in payloads or "outcomes" in payloads:
         fields.append(StructField("shot", SHOT_PAYLOAD))
-    if "pass" in payloads or "outcomes" in payloads:
-        fields.append(StructField("pass", PASS_PAYLOAD))
-    if "outcomes" in payloads:
-        fields += [StructField(k, OUTCOME_PAYLOAD) for k in PAYLOAD_KEYS]
+    if payloads & {"pass", "outcomes", "ends"}:
+        fields.append(StructField("pass", StructType([*PASS_PAYLOAD, *ends])))
+    if "outcomes" in payloads or ends:
+        keys = PAYLOAD_KEYS if "outcomes" in payloads else ["carry"]
+        fields += [StructField(k, StructType([*OUTCOME_PAYLOAD, *(ends if k == "carry" else [])])) for k in keys]
     return StructType(fields + [StructField(CORRUPT, StringType())])
 
 
@@ -158,6 +167,15 @@ FLAT_TABLES = {
     "lineups": LINEUPS,
 }
 
+TABLE_COMMENTS = {
+    "matches": "Matches of the current season match lists, with teams, score, competition and season",
+    "players": "Players seen in events, with the name and team of their first event",
+    "events": "Events of all matches, each with the outcome of its own type",
+    "shots": "Shot events with expected goals, outcome, technique and body part",
+    "passes": "Pass events with length, angle, recipient and outcome",
+    "lineups": "Players listed for each match, with jersey number and first position",
+}
+
 # Primary keys of the flat tables, and the references between them.
 PRIMARY_KEYS = {
     "matches": ["match_id"],

@@ -85,6 +85,16 @@ def flat_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def stored_flat_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six flat tables for jobs that read all of them: event documents are parsed once and kept as a checkpoint."""
+    from touchline.plans.reload import event_tables, wide_events
+    from touchline.session import checkpointed
+
+    found = event_tables(checkpointed(wide_events(_event_docs(spark, data_dir))))
+    return {"matches": _matches(spark, data_dir), "players": fl.extract_players(found["events"]), **found,
+            "lineups": fl.flatten_lineups(_lineup_docs(spark, data_dir))}
+
+
 def key_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The six flat tables reduced to their key and reference columns.
 
@@ -384,6 +394,67 @@ def approx_xg_quantiles_by_team(spark: SparkSession, data_dir: str) -> DataFrame
     return seasons.approx_xg_quantiles_by_team(_shots(spark, data_dir, ("team", "xg")))
 
 
+# --------------------------------------------------------------------------- playing time and play
+
+
+def player_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes on the pitch per match and player, the denominator of rates per 90 minutes."""
+    from touchline.operators import playing_time
+
+    columns = {k: v for k, v in fl.event_columns().items() if k in ("period", "timestamp")}
+    return playing_time.player_minutes(read_docs(spark, data_dir, "final_lineup_docs"),
+                                       fl.current_events(_event_docs(spark, data_dir), columns))
+
+
+def player_per90_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shots, xG, passes and pressures per 90 minutes on the pitch, by season and player."""
+    from touchline.operators import playing_time
+    from touchline.session import checkpointed
+
+    columns = {k: v for k, v in fl.event_columns().items() if k in ("period", "timestamp")}
+    events = checkpointed(fl.current_events(_event_docs(spark, data_dir), columns | playing_time.counted_events(),
+                                            needs=("shot", "pass")))
+    minutes = playing_time.player_minutes(read_docs(spark, data_dir, "final_lineup_docs"), events)
+    return playing_time.player_per90_rates(minutes, events, _matches(spark, data_dir))
+
+
+def shot_assists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shot with the pass that set it up: true key passes."""
+    from touchline.operators import possession
+
+    return possession.shot_assists(_event_docs(spark, data_dir))
+
+
+def possession_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possessions with the zone they start in, their length and whether they end in a shot."""
+    from touchline.operators import possession
+
+    return possession.possession_chains(_event_docs(spark, data_dir))
+
+
+def match_expected_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each match's chances of a home win, a draw and an away win, given its shots."""
+    shot = fl.shot_columns(["team", "xg"])
+    columns = {"team": shot["team"], "xg": F.when(fl.is_shot(), shot["xg"]), "is_shot": fl.is_shot(),
+               "period": fl.event_columns()["period"]}
+    return kpis.match_expected_points(_matches(spark, data_dir),
+                                      fl.current_events(_event_docs(spark, data_dir), columns, needs=("shot",)))
+
+
+def expected_threat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What having the ball is worth in each zone of the pitch."""
+    from touchline.operators import threat
+
+    return threat.expected_threat_grid(_event_docs(spark, data_dir))
+
+
+def player_threat_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each player's passes and carries add to the chance of a goal."""
+    from touchline.operators import threat
+
+    return threat.player_threat_added(_event_docs(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- incremental landing
 
 
@@ -437,10 +508,39 @@ def materialize_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reload.materialize_kpis(spark, store)
 
 
+def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the catalog tables that are absent, and describe the columns of all six flat tables."""
+    from touchline.plans.store import create_tables
+
+    create_tables(spark, _store(spark, data_dir))
+    return quality.describe_tables(stored_flat_tables(spark, data_dir), S.TABLE_COMMENTS)
+
+
+def compact_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the event and lineup documents anew, without superseded landings and repeated rows."""
+    from touchline.plans import compact
+    from touchline.plans.store import TableStore
+
+    return compact.compact_documents({"event_docs": _event_docs(spark, data_dir), "lineup_docs": _lineup_docs(spark, data_dir)},
+                                     TableStore(spark, _job_root(spark, data_dir, "compacted")))
+
+
+def refresh_changed_seasons(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """Season KPIs as of `days` before the latest landing, then brought up to date where files changed since."""
+    from touchline.plans import refresh
+    from touchline.plans.store import TableStore
+
+    match_docs, event_docs = _match_docs(spark, data_dir), _event_docs(spark, data_dir)
+    store = TableStore(spark, _job_root(spark, data_dir, "season_kpis"))
+    since = refresh.latest_landing(match_docs, event_docs) - F.expr(f"interval {int(days)} days")
+    refresh.store_season_kpis(match_docs.where(F.col("landed_at") <= since), event_docs.where(F.col("landed_at") <= since), store)
+    return refresh.refresh_changed_seasons(match_docs, event_docs, store, since)
+
+
 def register_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline.plans import views
 
-    names = views.register_views(spark, flat_tables(spark, data_dir))
+    names = views.register_views(spark, stored_flat_tables(spark, data_dir))
     return views.view_row_counts(spark, names)
 
 
@@ -457,7 +557,7 @@ def _csv_dir(spark: SparkSession, data_dir: str) -> str:
 def stage_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline.sources import exchange
 
-    return exchange.stage_csv_tables(spark, flat_tables(spark, data_dir), _csv_dir(spark, data_dir))
+    return exchange.stage_csv_tables(spark, stored_flat_tables(spark, data_dir), _csv_dir(spark, data_dir))
 
 
 def read_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,7 +567,7 @@ def read_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline.sources import exchange
 
     out = _csv_dir(spark, data_dir)
-    exchange.stage_csv_tables(spark, flat_tables(spark, data_dir), out).collect()
+    exchange.stage_csv_tables(spark, stored_flat_tables(spark, data_dir), out).collect()
     tables = exchange.read_staged_csv(spark, out)
     return reduce(DataFrame.unionByName, [
         df.agg(F.count("*").cast("bigint").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
@@ -486,7 +586,7 @@ def load_into_database(spark: SparkSession, data_dir: str, url: str | None = Non
     from touchline.sources import exchange
 
     url = url or f"jdbc:derby:{_store(spark, data_dir).root.rsplit('/', 1)[0]}/derby;create=true"
-    exchange.load_into_database(flat_tables(spark, data_dir), url)
+    exchange.load_into_database(stored_flat_tables(spark, data_dir), url)
     return reduce(DataFrame.unionByName, [
         exchange.scan_sql(spark, url, f"SELECT COUNT(*) AS n FROM {n}").select(
             F.lit(n).alias("table_name"), F.col("N").cast("bigint").alias("rows_loaded"))
@@ -530,8 +630,7 @@ def stream_flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     source, state = _stream_source(spark, data_dir, "event_docs", "stream_events")
     job = events.flatten_events_job(spark, state)
     job.run(source)
-    return job.result(S.EVENTS).select(
-        "event_id", "match_id", "index", "period", "event_type", "team", "player_id", "player_name", "outcome")
+    return job.result(S.EVENTS)
 
 
 def stream_team_match_xg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,3 +181,27 @@ def match_xg_summary(matches: DataFrame, match_xg: DataFrame, carry: Sequence[st
     goals = (F.col("home_goals") + F.col("away_goals")).cast(DecimalType(20, 0))
     return out.withColumn(
         "total_xg_diff", (goals - (F.col("home_xg") + F.col("away_xg"))).cast(DecimalType(38, 2)))
+
+
+def match_expected_points(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """Chances of home win, draw and away win per match with events, and the points to expect.
+
+    events: (match_id, team, period, is_shot, xg). Each shot scores on its own with probability
+    xg, from 0 to 1 and 0 if unknown; shoot-outs don't count. Home goals plus away misses
+    exceed the number of away shots exactly when the home side wins, so one distribution
+    over all shots of a match gives all three chances.
+    """
+    counts = F.col("is_shot") & ~F.coalesce(F.col("period") == 5, F.lit(False))
+    p = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(F.col("xg").cast("double"), F.lit(0.0))))
+    shots = events.groupBy("match_id").agg(F.collect_list(F.when(counts, F.struct("team", p.alias("p")))).alias("shots"))
+    sides = matches.select("match_id", "home_team", "away_team").join(shots, "match_id")
+    of = lambda side: F.transform(F.array_sort(F.filter("shots", lambda s: s.team == F.col(side))), lambda s: s.p)
+    sides = sides.select("match_id", of("home_team").alias("home"), F.transform(of("away_team"), lambda q: 1 - q).alias("away"))
+    none = F.array(F.lit(0.0))
+    step = lambda d, q: F.zip_with(F.concat(d, none), F.concat(none, d), lambda miss, hit: miss * (1 - q) + hit * q)
+    chances = sides.select("match_id", F.size("away").alias("n"), F.aggregate(F.concat("home", "away"), F.array(F.lit(1.0)), step).alias("d"))
+    total = lambda part: F.aggregate(part, F.lit(0.0), lambda a, b: a + b)
+    found = chances.select(
+        "match_id", total(F.slice("d", F.col("n") + 2, F.size("d"))).alias("home_win"), F.get("d", F.col("n")).alias("draw"),
+        total(F.slice("d", F.lit(1), F.col("n"))).alias("away_win"))
+    return found.select("*", (3 * F.col("home_win") + F.col("draw")).alias("home_points"), (3 * F.col("away_win") + F.col("draw")).alias("away_points"))

@@ -143,3 +143,19 @@ def match_score_corrections(match_docs: DataFrame) -> DataFrame:
     same = (F.col("old_home_score") == F.col("home_score")) & (F.col("old_away_score") == F.col("away_score"))
     return j.where(~F.coalesce(same, F.lit(False))).select(
         "match_id", "landed_at", "old_home_score", "old_away_score", "home_score", "away_score")
+
+
+def describe_tables(tables: dict[str, DataFrame], comments: dict[str, str]) -> DataFrame:
+    """The tables' data dictionary: one row per column with its type, NULL count and table comment.
+
+    One aggregate per table counts the NULLs of all its columns.
+    """
+    def described(name: str, df: DataFrame) -> DataFrame:
+        counts = df.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(df.columns)])
+        rows = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.lit(kind).alias("data_type"),
+                     F.col("row_count"), (F.col("row_count") - F.col(f"n{i}")).alias("null_count"))
+            for i, (c, kind) in enumerate(df.dtypes)])
+        return counts.select(F.inline(rows)).select(F.lit(name).alias("table_name"), "*", F.lit(comments[name]).alias("table_comment"))
+
+    return reduce(DataFrame.unionByName, [described(n, df) for n, df in tables.items()])

@@ -180,4 +180,48 @@ top_chance_creators AS (
          (2 * 100 * count(*) FILTER (WHERE pass_through_ball) * 100 + count(*)) // (2 * count(*)) / 100.0 AS key_pass_rate_pct
   FROM passes
   GROUP BY player_id, player_name, team
-  HAVING count(*) FILTER (WHERE pass_through_ball) > 0)
+  HAVING count(*) FILTER (WHERE pass_through_ball) > 0),
+final_all AS (
+  SELECT file_name, landed_at, element, doc,
+         coalesce(CASE WHEN json_valid(doc) THEN json_type(CASE WHEN json_valid(doc) THEN doc END) = 'OBJECT' END, false) AS ok
+  FROM final_lineup_docs),
+final_cur AS (
+  SELECT file_name, max(landed_at) AS cur
+  FROM (SELECT file_name, landed_at FROM final_all GROUP BY 1, 2 HAVING bool_and(ok))
+  GROUP BY 1),
+spells AS (
+  SELECT match_id, team, json_extract_string(e, '$.player_id')::BIGINT AS player_id,
+         NULLIF(json_extract_string(e, '$.player_name'), '') AS player_name, unnest(json_extract(e, '$.positions[*]')) AS s
+  FROM (SELECT TRY_CAST(regexp_extract(file_name, '^final_lineups/([0-9]+)\.json$', 1) AS BIGINT) AS match_id,
+               NULLIF(json_extract_string(doc, '$.team_name'), '') AS team, unnest(json_extract(doc, '$.lineup[*]')) AS e
+        FROM (SELECT DISTINCT a.file_name, a.element, CASE WHEN a.ok THEN a.doc END AS doc
+              FROM final_all a JOIN final_cur c ON a.file_name = c.file_name AND a.landed_at = c.cur))),
+lengths AS (
+  SELECT match_id, coalesce(max(t) FILTER (period = 1), 0) AS p1, coalesce(max(t) FILTER (period = 2), 0) AS p2,
+         coalesce(max(t) FILTER (period = 3), 0) AS p3, coalesce(max(t) FILTER (period = 4), 0) AS p4
+  FROM (SELECT match_id, period, split_part("timestamp", ':', 1)::INT * 3600 + split_part("timestamp", ':', 2)::INT * 60
+                                 + split_part("timestamp", ':', 3)::DECIMAL(18, 3) AS t
+        FROM events)
+  GROUP BY 1),
+clocks AS (
+  SELECT match_id, player_id, player_name, team, p1, p2, p3, p4,
+         json_extract_string(s, '$.from') = '00:00' AND json_extract(s, '$.from_period')::INT = 1 AS at_kick_off,
+         json_extract_string(s, '$.from') AS f, json_extract(s, '$.from_period')::INT AS fp,
+         json_extract_string(s, '$.to') AS t, TRY_CAST(json_extract_string(s, '$.to_period') AS INT) AS tp
+  FROM spells JOIN lengths USING (match_id)),
+offsets AS (
+  SELECT *, split_part(f, ':', 1)::INT * 60 + split_part(f, ':', 2)::INT AS fs, split_part(t, ':', 1)::INT * 60 + split_part(t, ':', 2)::INT AS ts
+  FROM clocks),
+timed AS (
+  SELECT match_id, player_id, player_name, team, at_kick_off,
+         CASE fp WHEN 1 THEN least(fs, p1) WHEN 2 THEN p1 + least(fs - 2700, p2) WHEN 3 THEN p1 + p2 + least(fs - 5400, p3)
+                 WHEN 4 THEN p1 + p2 + p3 + least(fs - 6300, p4) ELSE p1 + p2 + p3 + p4 END AS a,
+         CASE tp WHEN 1 THEN least(ts, p1) WHEN 2 THEN p1 + least(ts - 2700, p2) WHEN 3 THEN p1 + p2 + least(ts - 5400, p3)
+                 WHEN 4 THEN p1 + p2 + p3 + least(ts - 6300, p4) ELSE p1 + p2 + p3 + p4 END AS b
+  FROM offsets),
+player_minutes AS (
+  SELECT match_id, player_id, min(player_name) AS player_name, min(team) AS team, bool_or(coalesce(at_kick_off, false)) AS started,
+         round(sum(greatest(0, b - greatest(a, coalesce(earlier, 0))))::DECIMAL(18, 3) / 60, 2) AS minutes
+  FROM (SELECT *, max(b) OVER (PARTITION BY match_id, player_id ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier FROM timed)
+  WHERE player_id IS NOT NULL
+  GROUP BY 1, 2)

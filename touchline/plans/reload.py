@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from touchline.functions import schemas as S
 from touchline.operators import flatten as fl
 from touchline.operators import kpis, quality
-from touchline.plans.store import TABLE_ORDER, TableStore, remove_own_folder, new_version_id, sync_catalog
+from touchline.plans.store import TABLE_ORDER, TableStore, create_tables, remove_own_folder, new_version_id, sync_catalog
 
 
-def _wide_events(event_docs: DataFrame) -> DataFrame:
+def wide_events(event_docs: DataFrame) -> DataFrame:
+    """Every current event with the columns of the events, shots and passes tables."""
     cols = dict(fl.event_columns())
     for k, c in fl.shot_columns().items():
         cols.setdefault(k, c)
@@ -32,19 +33,25 @@ def _wide_events(event_docs: DataFrame) -> DataFrame:
     return fl.current_events(event_docs, cols)
 
 
+def event_tables(wide: DataFrame) -> dict[str, DataFrame]:
+    """The events, shots and passes tables out of `wide_events`."""
+    return {
+        "events": wide.select(*S.EVENTS.fieldNames()),
+        "shots": wide.where("_is_shot").select(*S.SHOTS.fieldNames()),
+        "passes": wide.where("_is_pass").select(*S.PASSES.fieldNames()),
+    }
+
+
 def build_tables(spark: SparkSession, store: TableStore, version: str, match_docs: DataFrame,
                  event_docs: DataFrame, lineup_docs: DataFrame) -> dict[str, DataFrame]:
     """Write the six flat tables of `version` and return them as stored."""
     vdir = store.version_dir(version)
     wide_path = f"{vdir}/_events_wide"
-    _wide_events(event_docs).write.mode("overwrite").parquet(wide_path)
+    wide_events(event_docs).write.mode("overwrite").parquet(wide_path)
     wide = spark.read.parquet(wide_path)
-    events = wide.select(*S.EVENTS.fieldNames())
     staged = {
         "matches": fl.flatten_matches(match_docs),
-        "events": events,
-        "shots": wide.where("_is_shot").select(*S.SHOTS.fieldNames()),
-        "passes": wide.where("_is_pass").select(*S.PASSES.fieldNames()),
+        **event_tables(wide),
         "lineups": fl.flatten_lineups(lineup_docs),
     }
     store.stage(version, staged)
@@ -64,6 +71,7 @@ def reload_tables(spark: SparkSession, match_docs: DataFrame, event_docs: DataFr
     publishes the same rows.
     """
     store = store or TableStore(spark)
+    create_tables(spark, store, database)
     version = new_version_id()
     stored = build_tables(spark, store, version, match_docs, event_docs, lineup_docs)
     violations = quality.check_primary_keys(stored).select(
@@ -74,7 +82,7 @@ def reload_tables(spark: SparkSession, match_docs: DataFrame, event_docs: DataFr
     clean = spark.read.parquet(f"{store.version_dir(version)}/_violations").isEmpty()
     if clean:
         store.publish(version)
-        sync_catalog(spark, store, database, S.FLAT_TABLES, version)
+        sync_catalog(spark, store, database, version)
     current = store.published_version()
     counts = [
         store.read(n, S.FLAT_TABLES[n], current).agg(F.count("*").cast("bigint").alias("row_count"))

@@ -69,18 +69,27 @@ class TableStore:
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.version_dir(version)}/_published")
 
 
-def sync_catalog(spark: SparkSession, store: TableStore, database: str, tables: dict[str, object],
-                 version: str) -> None:
-    """Point catalog tables at a published version and refresh their statistics.
+def create_tables(spark: SparkSession, store: TableStore, database: str = "touchline") -> None:
+    """Create those of the six catalog tables that are absent: typed, commented and without rows.
 
-    Each table is created on first use; later publishes move its location. Column
-    statistics let the cost-based optimizer and adaptive execution size joins.
+    Existing tables and their rows stay as they are.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{store.root}/catalog'")
-    for name, schema in tables.items():
-        path = f"{store.version_dir(version)}/{name}"
+    for name, schema in S.FLAT_TABLES.items():
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet "
+                  f"LOCATION '{store.root}/unloaded/{name}' COMMENT '{S.TABLE_COMMENTS[name]}'")
+
+
+def sync_catalog(spark: SparkSession, store: TableStore, database: str, version: str) -> None:
+    """Point catalog tables at a published version and refresh their statistics.
+
+    Each publish moves the tables' locations. Column statistics let the cost-based
+    optimizer and adaptive execution size joins.
+    """
+    create_tables(spark, store, database)
+    for name in S.FLAT_TABLES:
+        path = f"{store.version_dir(version)}/{name}"
         spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {database}.{name}")
         spark.sql(f"ANALYZE TABLE {database}.{name} COMPUTE STATISTICS FOR ALL COLUMNS")

@@ -58,10 +58,10 @@ def parse_match_docs(docs: DataFrame) -> DataFrame:
     )
 
 
-def parse_lineup_docs(docs: DataFrame) -> DataFrame:
-    """Lineup documents (one per team) as a top-level key map `m`, with the match id."""
+def parse_lineup_docs(docs: DataFrame, folder: str = "lineups") -> DataFrame:
+    """Lineup documents (one per team) of `<folder>/<match_id>.json` as a top-level key map `m`, with the match id."""
     m = F.from_json("doc", "map<string,string>")
-    keyed = docs.select(file_number(F.col("file_name"), "lineups").alias("match_id"),
+    keyed = docs.select(file_number(F.col("file_name"), folder).alias("match_id"),
                         "file_name", "landed_at", "element", "doc")
     return spread_small_input(keyed, ["match_id"]).select(
         "match_id", "file_name", "landed_at", "element", "doc", m.alias("m"),

@@ -13,6 +13,7 @@ DOCUMENT_TABLES = ("match_docs", "event_docs", "lineup_docs")
 DOC_SCHEMA = "file_name string, landed_at timestamp, element int, doc string"
 TABLE_SCHEMAS = {
     **{t: DOC_SCHEMA for t in DOCUMENT_TABLES},
+    "final_lineup_docs": DOC_SCHEMA,
     "competitions": (
         "competition_id bigint, season_id bigint, country_name string, competition_name string, "
         "competition_gender string, competition_youth boolean, competition_international boolean, "
