@@ -107,12 +107,6 @@ def tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, first[1:], END), first + np.arange(len(first))
 
 
-def _grams(hashes: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the n-grams of k tokens within a text, and where each one's last token stands."""
-    last = np.flatnonzero(np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first)) >= k - 1)
-    return (hashes if k == 1 else runs(hashes, k))[last - k + 1], last
-
-
 @dataclass
 class Grams:
     """A bucket's distinct n-grams of one length: hashes, counts in its training texts, where
