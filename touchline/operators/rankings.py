@@ -31,7 +31,7 @@ def rank_by(df: DataFrame, value: str, descending: bool, nulls_first: bool, name
     hist = df.groupBy(value).agg(F.count("*").alias("_n"))
     before = F.sum("_n").over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
     ranks = hist.select(F.col(value).alias("_value"), (F.coalesce(before, F.lit(0)) + 1).cast("int").alias(name))
-    return df.join(F.broadcast(ranks), df[value].eqNullSafe(ranks["_value"])).drop("_value")
+    return df.join(ranks, df[value].eqNullSafe(ranks["_value"])).drop("_value")
 
 
 def top_k(df: DataFrame, k: int | None, *order: Column) -> DataFrame:

@@ -61,5 +61,5 @@ def score_shots(model: PipelineModel, shots: DataFrame) -> DataFrame:
         "event_id", "match_id", "team", "player_id", "player_name", "distance", "goal_angle",
         F.col("xg").alias("provider_xg"),
         vector_to_array("probability")[1].alias("model_xg"),
-        F.col("label").cast("int").alias("is_goal"),
+        F.when(F.col("shot_outcome").isNotNull(), F.col("label").cast("int")).alias("is_goal"),
     )
