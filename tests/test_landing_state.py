@@ -93,3 +93,43 @@ def test_snapshots_after_a_good_load_replace_empty_ones(spark):
     store.publish("1")
     found = {r.view_name: r.row_count for r in materialize_kpis(spark, store).collect()}
     assert TableStore(spark, f"{store.root}/snapshots").read("player_shooting_stats").count() == found["player_shooting_stats"] > 0
+
+
+def test_a_stopped_landing_is_completed_without_repeats(spark):
+    from touchline.sources import raw_files
+
+    at = datetime.datetime(2024, 1, 1)
+    season = '[{"competition_id": 1, "season_id": 2, "season_name": "2023/24", "match_updated": "2024-01-01T10:00:00"}]'
+    texts = {"competitions.json": season, "events/1.json": '[{"id": "a"}, {"id": "b"}]', "lineups/1.json": "[]"}
+    files = spark.createDataFrame([(p, len(t), at, t) for p, t in texts.items()], "path string, n_bytes bigint, modified_at timestamp, text string")
+    whole, stopped = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="landing-")
+    landed = raw_files.land_files(files, files, whole).collect()
+    assert sorted(map(tuple, landed)) == [("competitions.json", "competitions", 1), ("events/1.json", "events", 2), ("lineups/1.json", "lineups", 0)]
+    assert raw_files.land_files(files, files, whole).collect() == []
+    # A run that stopped before it wrote the listing leaves the tables only.
+    for table in ("event_docs", "competitions"):
+        spark.read.parquet(f"{whole}/{table}.parquet").write.parquet(f"{stopped}/{table}.parquet")
+    assert raw_files.land_files(files, files, stopped).count() == 3
+    for table in ("event_docs", "competitions", "landed_files"):
+        assert rows(spark.read.parquet(f"{stopped}/{table}.parquet").collect()) == rows(spark.read.parquet(f"{whole}/{table}.parquet").collect())
+
+
+def test_published_views_switch_together_for_other_sessions(spark):
+    from touchline.plans.views import publish_views
+
+    def tables(n):
+        data_dir = tempfile.mkdtemp(prefix="landing-")
+        docs_frame(spark, [shot(1, i, goal=True) for i in range(n)]).write.parquet(f"{data_dir}/event_docs.parquet")
+        for name in ("match_docs", "lineup_docs"):
+            docs_frame(spark, []).write.parquet(f"{data_dir}/{name}.parquet")
+        return jobs.stored_flat_tables(spark, data_dir)
+
+    root, other = tempfile.mkdtemp(prefix="views-"), spark.newSession()
+    publish_views(spark, tables(2), root, "t_views")
+    view = other.table("t_views.player_shooting_stats")
+    assert [r.goals for r in view.collect()] == [2]
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(version" in plan
+    publish_views(spark, tables(3), root, "t_views")
+    assert [r.goals for r in other.table("t_views.player_shooting_stats").collect()] == [3]
+    assert other.table("t_views.shots").count() == 3

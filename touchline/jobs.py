@@ -480,6 +480,10 @@ def stale_match_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 STATE_LAYOUT = "state-5"
 
 
+# Catalog database with the published tables and KPI views.
+VIEW_DATABASE = "touchline_views"
+
+
 def _store(spark: SparkSession, data_dir: str):
     """A table store of its own for each data folder, inside the shared folder."""
     import hashlib
@@ -538,10 +542,11 @@ def refresh_changed_seasons(spark: SparkSession, data_dir: str, days: int = 365)
 
 
 def register_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the flat tables and KPI views in the catalog, for every session; returns their row counts."""
     from touchline.plans import views
 
-    names = views.register_views(spark, stored_flat_tables(spark, data_dir))
-    return views.view_row_counts(spark, names)
+    names = views.publish_views(spark, stored_flat_tables(spark, data_dir), _job_root(spark, data_dir, "views"), VIEW_DATABASE)
+    return views.view_row_counts(spark, names, VIEW_DATABASE)
 
 
 def run_sql_query(spark: SparkSession, data_dir: str, sql: str | None = None) -> DataFrame:

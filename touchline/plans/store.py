@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import schemas as S
 from touchline.session import shared_dir
+from touchline.sources.tables import stored
 
 TABLE_ORDER = ["matches", "players", "events", "shots", "passes", "lineups"]
 
@@ -44,12 +44,8 @@ class TableStore:
         return f"{self.root}/versions/v={version}"
 
     def published_version(self) -> str | None:
-        try:
-            markers = self.spark.read.parquet(f"{self.root}/versions/*/_published")
-        except AnalysisException:
-            return None
-        row = markers.agg(F.max("version")).first()
-        return row[0] if row else None
+        markers = stored(self.spark, f"{self.root}/versions/*/_published", self.root)
+        return None if markers is None else markers.agg(F.max("version")).first()[0]
 
     def read(self, table: str, schema=None, version: str | None = None) -> DataFrame:
         """A stored table of the published version; empty with `schema` when none is published."""

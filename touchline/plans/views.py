@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.plans.reload import kpi_views
+from touchline.plans.store import new_version_id
 
 # The first exploratory report: the ten players with the highest total xG.
 TOP_XG_SQL = """
@@ -27,10 +28,35 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[st
     return names
 
 
-def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
-    """Rows per registered view, as a check that every view resolves and reads its data."""
+def publish_views(spark: SparkSession, tables: dict[str, DataFrame], root: str, database: str) -> list[str]:
+    """Store the six tables and the five KPI views, and publish them as catalog views; returns their names.
+
+    Every session that shares the catalog can query them as `<database>.<name>`. Each run writes a
+    version of its own under `root`. The views read the version that the newest marker names, so
+    that one marker, written last, switches all of them together.
+    """
+    version = f"r{new_version_id()}"
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        path = f"{root}/{name}/version={version}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    found = {name: store(name, df) for name, df in tables.items()}
+    found |= {name: store(name, df) for name, df in kpi_views(found).items()}
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(f"{root}/published")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/catalog'")
+    for name, df in found.items():
+        columns = ", ".join(f"`{c}`" for c in df.columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {columns} FROM parquet.`{root}/{name}` "
+                  f"WHERE version = (SELECT max(version) FROM parquet.`{root}/published`)")
+    return list(found)
+
+
+def view_row_counts(spark: SparkSession, names: list[str], database: str) -> DataFrame:
+    """Rows per published view, as a check that every view resolves and reads its data."""
     return reduce(DataFrame.unionByName, [
-        spark.table(n).agg(F.count("*").cast("bigint").alias("row_count")).select(
+        spark.table(f"{database}.{n}").agg(F.count("*").cast("bigint").alias("row_count")).select(
             F.lit(n).alias("view_name"), "row_count")
         for n in names
     ])

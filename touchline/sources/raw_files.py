@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.expressions import file_number, kind_of
+from touchline.session import checkpointed
 from touchline.sources.landing import read_source_files
+from touchline.sources.tables import TABLE_SCHEMAS, stored
 
 DOC_TABLE_OF_KIND = {"matches": "match_docs", "events": "event_docs", "lineups": "lineup_docs"}
 
+# The source file that lists the competition seasons.
+CATALOG = "competitions.json"
+
 
 def scan_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A JSON array file (or folder of them) as one row per element; malformed input fails."""
@@ -37,68 +42,58 @@ def scan_match_files(spark: SparkSession, folder: str, schema: StructType) -> Da
 
 def landed_listing(spark: SparkSession, landing_root: str) -> DataFrame:
     """The landing folder's listing (path, n_bytes, modified_at); empty before the first landing."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(f"{landing_root.rstrip('/')}/landed_files.parquet")
-    except AnalysisException:
-        return spark.createDataFrame([], "path string, n_bytes bigint, modified_at timestamp")
+    listing = stored(spark, f"{landing_root.rstrip('/')}/landed_files.parquet")
+    return spark.createDataFrame([], TABLE_SCHEMAS["landed_files"]) if listing is None else listing
 
 
 def land_documents(spark: SparkSession, source_dir: str, pending: DataFrame, landing_root: str) -> DataFrame:
-    """Copy the pending paths from `source_dir` into the document tables under `landing_root`.
+    """Copy the pending paths from `source_dir` into the tables under `landing_root` (see `land_files`)."""
+    return land_files(read_source_files(spark, source_dir), pending, landing_root)
+
 
-    Fails, before writing anything, when a pending path has no source file or a file
-    is not a JSON array. Paths already in the listing are skipped, so a rerun lands
-    nothing. Returns one row per landed path with its kind and element count.
+def land_files(files: DataFrame, pending: DataFrame, landing_root: str) -> DataFrame:
+    """Copy the pending paths among `files` (path, n_bytes, modified_at, text) into the tables under `landing_root`.
+
+    Match lists, events and lineups go to the document tables, `competitions.json` to the
+    typed catalog. Fails, before writing anything, when a pending path has no source file
+    or a file is not a JSON array. Paths already in the listing are skipped, so a rerun lands
+    nothing. The listing is written last; when a run stopped before that, the next one
+    skips what the tables hold already. Returns one row per landed path with its kind and
+    element count.
     """
-    root = landing_root.rstrip("/")
-    wanted = pending.select("path").distinct().join(landed_listing(spark, root).select("path"), "path", "left_anti")
-    files = read_source_files(spark, source_dir)
-    missing = wanted.join(files.select("path"), "path", "left_anti")
-    if wanted.isEmpty():
-        return spark.createDataFrame([], "path string, kind string, n_elements bigint")
-    if not missing.isEmpty():
-        raise FileNotFoundError(f"pending files missing from {source_dir}: "
-                                f"{[r.path for r in missing.limit(5).collect()]}")
-    todo = files.join(wanted, "path").withColumn("_elements", F.from_json("text", "array<string>"))
-    broken = todo.where(F.col("_elements").isNull())
-    if not broken.isEmpty():
-        raise ValueError(f"invalid JSON in {[r.path for r in broken.select('path').limit(5).collect()]}")
+    spark, root = files.sparkSession, landing_root.rstrip("/")
+    wanted = checkpointed(pending.select("path").distinct().join(landed_listing(spark, root).select("path"), "path", "left_anti"))
+    missing = wanted.join(files.select("path"), "path", "left_anti").limit(5).collect()
+    if missing:
+        raise FileNotFoundError(f"pending files missing from the source: {[r.path for r in missing]}")
+    todo = checkpointed(files.join(wanted, "path").select(
+        "path", F.col("n_bytes").cast("bigint"), F.col("modified_at").cast("timestamp"),
+        F.from_json("text", "array<string>").alias("elements")))
+    broken = todo.where(F.col("elements").isNull()).select("path").limit(5).collect()
+    if broken:
+        raise ValueError(f"invalid JSON in {[r.path for r in broken]}")
     landed_at = datetime.datetime.now(datetime.timezone.utc)
-    docs = todo.select(
-        F.col("path").alias("file_name"),
-        F.lit(landed_at).cast("timestamp").alias("landed_at"),
-        F.posexplode("_elements").alias("element", "doc"),
-    )
     for kind, table in DOC_TABLE_OF_KIND.items():
-        docs.where(kind_of(F.col("file_name")) == kind).write.mode("append").parquet(f"{root}/{table}.parquet")
-    listing = todo.select("path", F.col("n_bytes").cast("bigint"), F.col("modified_at").cast("timestamp"))
-    listing.write.mode("append").parquet(f"{root}/landed_files.parquet")
-    return landed_in_run(spark, root, landed_at)
-
-
-def landed_in_run(spark: SparkSession, landing_root: str, landed_at: datetime.datetime) -> DataFrame:
-    """Paths landed at `landed_at`, read back from the document tables, with their element counts."""
-    from pyspark.errors import AnalysisException
-
-    parts = []
-    for table in DOC_TABLE_OF_KIND.values():
-        try:
-            parts.append(spark.read.parquet(f"{landing_root.rstrip('/')}/{table}.parquet"))
-        except AnalysisException:
-            continue
-    if not parts:
-        return spark.createDataFrame([], "path string, kind string, n_elements bigint")
-    docs = parts[0]
-    for p in parts[1:]:
-        docs = docs.unionByName(p)
-    return (
-        docs.where(F.col("landed_at") == F.lit(landed_at).cast("timestamp"))
-        .groupBy(F.col("file_name").alias("path"))
-        .agg(F.count("*").cast("bigint").alias("n_elements"))
-        .select("path", kind_of(F.col("path")).alias("kind"), "n_elements")
-    )
+        target = f"{root}/{table}.parquet"
+        own = todo.where(kind_of(F.col("path")) == kind)
+        before = stored(spark, target)
+        if before is not None:
+            held = before.select(F.col("file_name").alias("path"), "landed_at").distinct()
+            own = own.join(held, (own["path"] == held["path"]) & (held["landed_at"] >= own["modified_at"]), "left_anti")
+        own.select(F.col("path").alias("file_name"), F.lit(landed_at).cast("timestamp").alias("landed_at"),
+                   F.posexplode("elements").alias("element", "doc")).write.mode("append").parquet(target)
+    _land_catalog(todo.where(F.col("path") == CATALOG), f"{root}/competitions.parquet")
+    todo.select("path", "n_bytes", "modified_at").write.mode("append").parquet(f"{root}/landed_files.parquet")
+    return todo.select("path", F.regexp_replace(kind_of(F.col("path")), r"\.json$", "").alias("kind"),
+                       F.size("elements").cast("bigint").alias("n_elements"))
+
+
+def _land_catalog(files: DataFrame, target: str) -> None:
+    """Add the catalog's rows that the competitions table does not hold yet."""
+    schema = TABLE_SCHEMAS["competitions"]
+    rows = files.select(F.explode("elements").alias("doc")).select(F.from_json("doc", schema).alias("c")).select("c.*")
+    before = stored(files.sparkSession, target)
+    (rows if before is None else rows.subtract(before)).write.mode("append").parquet(target)
 
 
 def match_id_of(file_name: F.Column) -> F.Column:

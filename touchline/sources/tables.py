@@ -6,6 +6,7 @@ it, and pins the column types the parsers rely on.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENT_TABLES = ("match_docs", "event_docs", "lineup_docs")
@@ -34,3 +35,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_docs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw document table with the columns every parser relies on."""
     return read_table(spark, data_dir, name).select("file_name", "landed_at", "element", "doc")
+
+
+def stored(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
+    """A stored Parquet table, or None where nothing has been written yet; a damaged one fails."""
+    try:
+        return spark.read.option("basePath", base or path).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.session import checkpointed
+from touchline.sources.tables import stored
 
 DOC_SCHEMA = "file_name string, landed_at timestamp, element int, doc string"
 
@@ -50,16 +50,6 @@ class LandingLog:
         return rows.drop("batch", "bucket")
 
 
-def stored(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
-    """A stored Parquet table, or None where nothing has been written yet; a damaged one fails."""
-    try:
-        return spark.read.option("basePath", base or path).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 class AppliedLandings:
     """Which landings (file_name, landed_at) a merge has applied, one folder per completed batch."""
 
