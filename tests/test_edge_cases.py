@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.helpers import docs_frame
+from tests.helpers import docs_frame, rows
 from touchline.functions.expressions import round_div
 from touchline.operators import flatten as fl
 from touchline.operators import kpis, reports
@@ -217,3 +217,16 @@ def test_score_corrections_between_landings(spark):
            for r in quality.match_score_corrections(docs).collect()}
     # The third landing is broken, so the second is current; match 3 is missing from it.
     assert got == {(1, 1): (3, 1, 2, 1), (3, 1): (0, 0, None, None)}
+
+
+def test_event_keys_are_counted_per_table(spark):
+    """Repeated and missing event ids show in each table that has them; the rows are made up for the test."""
+    from touchline.operators import quality
+
+    events = spark.createDataFrame(
+        [("a", True, False), ("a", False, True), ("b", False, True), ("b", False, True), (None, True, False), ("c", True, False)],
+        "event_id string, _is_shot boolean, _is_pass boolean")
+    tables = {"events": events, "shots": events.where("_is_shot"), "passes": events.where("_is_pass")}
+    found = rows(quality.check_event_keys(events).collect())
+    assert found == rows(quality.check_primary_keys(tables).collect())
+    assert found == rows([("events", "a", 2), ("events", "b", 2), ("passes", "b", 2), ("events", None, 1), ("shots", None, 1)])

@@ -115,7 +115,7 @@ def key_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         "matches": fl.current_matches(_match_docs(spark, data_dir), {"match_id": fl.match_columns()["match_id"]}),
         "players": events.where(F.col("player_id").isNotNull()).select("player_id").distinct(),
-        "events": events.select("event_id", "match_id"),
+        "events": events,
         "shots": events.where("_is_shot").select("event_id", "match_id"),
         "passes": events.where("_is_pass").select("event_id", "match_id"),
         "lineups": fl.flatten_lineups(_lineup_docs(spark, data_dir)).select("match_id", "player_id"),
@@ -185,7 +185,9 @@ def event_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_primary_keys(key_tables(spark, data_dir))
+    tables = key_tables(spark, data_dir)
+    others = {n: tables[n] for n in ("matches", "players", "lineups")}
+    return quality.check_event_keys(tables["events"]).unionByName(quality.check_primary_keys(others))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

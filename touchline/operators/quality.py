@@ -26,10 +26,24 @@ def key_text(cols: list[str]) -> F.Column:
     return F.when(present, F.concat_ws("|", *[F.col(c).cast("string") for c in cols]))
 
 
+def check_event_keys(events: DataFrame) -> DataFrame:
+    """`check_primary_keys` of events, shots and passes in one aggregate over flagged events.
+
+    `events` has event_id and the flags _is_shot and _is_pass.
+    """
+    counts = events.groupBy(F.col("event_id").alias("key_value")).agg(
+        F.count("*").alias("events"), F.count_if("_is_shot").alias("shots"), F.count_if("_is_pass").alias("passes"))
+    wrong = counts.where(F.col("key_value").isNull() | (F.col("events") > 1))
+    return wrong.unpivot("key_value", ["events", "shots", "passes"], "table_name", "n_rows").where(
+        (F.col("n_rows") > 1) | (F.col("key_value").isNull() & (F.col("n_rows") > 0))).select("table_name", "key_value", "n_rows")
+
+
 def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """NULL or duplicate primary keys: table, key as text, rows holding it."""
+    """NULL or duplicate primary keys of the given tables: table, key as text, rows holding it."""
     out = []
     for name, key in S.PRIMARY_KEYS.items():
+        if name not in tables:
+            continue
         counted = tables[name].select(key_text(key).alias("key_value")).groupBy("key_value").agg(
             F.count("*").alias("n_rows"))
         out.append(counted.where(F.col("key_value").isNull() | (F.col("n_rows") > 1)).select(
@@ -77,14 +91,19 @@ def event_type_mix(events: DataFrame) -> DataFrame:
 
 
 def player_identity_conflicts(events: DataFrame) -> DataFrame:
-    """Player ids seen under more than one (name, team) pair, with the names seen."""
+    """Player ids seen under more than one (name, team) pair, with the names seen.
+
+    Events are first counted per player, name, team and match, so only those few rows
+    reach the distinct counts.
+    """
+    per_match = events.where(F.col("player_id").isNotNull()).groupBy("player_id", "player_name", "team", "match_id").agg(
+        F.count("*").alias("n"))
     return (
-        events.where(F.col("player_id").isNotNull())
-        .groupBy("player_id")
+        per_match.groupBy("player_id")
         .agg(
             F.count_distinct(F.struct("player_name", "team")).alias("n_variants"),
             F.array_sort(F.collect_set("player_name")).alias("names"),
-            F.count("*").alias("n_events"),
+            F.sum("n").alias("n_events"),
             F.count_distinct("match_id").alias("n_matches"),
         )
         .where(F.col("n_variants") > 1)
