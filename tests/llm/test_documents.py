@@ -156,6 +156,26 @@ def test_language_model_counts_and_probabilities(docs, texts):
         assert r.score == pytest.approx(sum(both), abs=2e-4 * len(own))
 
 
+@pytest.mark.parametrize("order", [3, 5])
+def test_language_model_uses_long_contexts(spark, docs, texts, order):
+    tokens = {i: [w.lower() if w.isascii() else w.replace("Z", "z") for w in WORD.findall(t or "")] + [None] for i, t in texts.items()}
+    grams = Counter(tuple(own[j : j + k]) for i, own in tokens.items() if i % 4 for k in range(1, order + 1) for j in range(len(own) - k + 1))
+    n = sum(c for g, c in grams.items() if len(g) == 1)
+    bottom = n + 0.1 * (sum(len(g) == 1 for g in grams) + 1)
+    found = by_id(ngram_lm.score_texts(docs, F.col("doc_id") % 4 != 0, order=order, bucket_bytes=4000))
+    for i, own in tokens.items():
+        score = 0
+        for j, w in enumerate(own):
+            p = (grams[w,] + 0.1) / bottom
+            for k in range(1, min(order - 1, j) + 1):
+                if before := grams[tuple(own[j - k : j])]:
+                    p = 0.75 * p + 0.25 * grams[tuple(own[j - k : j + 1])] / before
+            score += math.log10(p)
+        assert found[i].score == pytest.approx(score, abs=1e-6)
+    short = spark.createDataFrame([(1, ""), (2, None)], "doc_id bigint, text string")
+    assert ngram_lm.score_texts(short, F.lit(True), order=order).count() == 2
+
+
 def test_contamination_matches_brute_force(spark, docs, texts):
     long = texts[70].split()
     items = {1: " ".join(long[3000:3030]), 2: " ".join([*long[50:90], "other", "words"]), 3: "Not in, any document at all, this one", 4: None, 5: "", 6: texts[1], 7: "ka lo", 8: " ".join(texts[5].upper().split()[6:30])}

@@ -104,8 +104,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log probability under an n-gram model of nine of ten folds."""
+    """Each document's log probability under a 5-gram model of nine of ten folds."""
     docs = _table(spark, data_dir, "documents")
     held_out = fold(10) == 0
-    found = ngram_lm.score_texts(docs, ~held_out)
+    found = ngram_lm.score_texts(docs, ~held_out, order=5)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

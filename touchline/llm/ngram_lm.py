@@ -83,22 +83,23 @@ def mapped(values: np.ndarray, folder: str) -> np.ndarray:
 
 @dataclass
 class Level:
-    """The n-grams of one length: each is its context's index in the level above times the
-    number of words, plus its last word. Probabilities are logarithms in 65,536 steps."""
+    """The n-grams of one length with their counts in all training texts: each is its context's
+    index in the level above times the number of words, plus its last word."""
 
     grams: EliasFano
-    steps: np.ndarray
-    low: float
-    width: float
+    counts: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, universe: int, log_p: np.ndarray, folder: str) -> Level:
-        low, high = (float(log_p.min()), float(log_p.max())) if len(log_p) else (0.0, 0.0)
-        width = (high - low) / 65535 or 1.0
-        return cls(EliasFano(keys, universe, folder), mapped(np.round((log_p - low) / width).astype(np.uint16), folder), low, width)
+    def of(cls, keys: np.ndarray, universe: int, counts: np.ndarray, folder: str) -> Level:
+        return cls(EliasFano(keys, universe, folder), mapped(counts, folder))
 
-    def log_p(self, at: np.ndarray) -> np.ndarray:
-        return self.low + self.width * self.steps[at]
+    def find(self, keys: np.ndarray, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's index, or -1, and its count."""
+        at, found = self.grams.successor(keys)
+        found &= possible
+        counts = np.zeros(len(keys), np.int64)
+        counts[found] = self.counts[at[found]]
+        return np.where(found, at, -1), counts
 
 
 def tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -147,38 +148,34 @@ def _scores(table: pa.Table, answers: pa.Table, order: int, total: int, distinct
     """Scores of a bucket's texts by the part of the model that they need.
 
     The trie has the n-grams of these texts that any training text has, with their counts over
-    the whole corpus.
+    the whole corpus. All probabilities are computed from the counts it answers.
     """
     known, totals = _counts(table, order)[0], answered(answers, np.int64)[0]
     hashes, first = tokens(table)
-    texts, unseen = first[:-1], np.log10(ADDED / (total + ADDED * (distinct + 1)))
+    texts = first[:-1]
     with tempfile.TemporaryDirectory() as folder:
-        for g in _grams(table, hashes, first, order):
+        for k, g in enumerate(_grams(table, hashes, first, order), 1):
+            if not len(g.last):
+                break
             counts = totals[np.searchsorted(known, g.keys)]
             seen = counts > 0
-            if g.last[0] == 0:
-                log_p = np.log10((counts + ADDED) / (total + ADDED * (distinct + 1)))
-                base, n_known = np.add.reduceat(log_p[g.which], texts), np.add.reduceat(seen[g.which].astype(np.int64), texts)
-                level, size, places = Level.of(g.keys[seen], 1 << 64, log_p[seen], folder), max(int(seen.sum()), 1), g.keys
-                shorter, times = np.full(len(g.keys), unseen), np.zeros(len(g.keys), np.int64)
+            if k == 1:
+                level, size = Level.of(g.keys[seen], 1 << 64, counts[seen], folder), max(int(seen.sum()), 1)
+                at, n = level.find(g.keys, np.ones(len(g.keys), bool))
+                log_p = np.log10((n + ADDED) / (total + ADDED * (distinct + 1)))
+                base, n_known = np.add.reduceat(log_p[g.which], texts), np.add.reduceat((n > 0)[g.which].astype(np.int64), texts)
+                of_token, word = log_p[g.which], at[g.which]
             else:
-                before, shorter = context[g.example - 1], of_token[g.example]
-                times = count_to[g.example - 1]
-                places = np.where(seen, before * size + word[g.example], 0).astype(np.uint64)
+                before, last, times = context[g.example - 1], word[g.example], context_count[g.example - 1]
+                possible = (before >= 0) & (last >= 0)
+                places = np.where(possible, before * size + last, 0).astype(np.uint64)
                 entries, one = np.unique(places[seen], return_index=True)
-                p = (1 - WEIGHT) * 10 ** shorter[seen] + WEIGHT * counts[seen] / times[seen]
-                level = Level.of(entries, max(int(before.max()) + 1, 1) * size, np.log10(p)[one], folder)
-            at, found = level.grams.successor(places)
-            found &= seen
-            log_p = shorter + np.where(times > 0, np.log10(1 - WEIGHT), 0)
-            log_p[found] = level.log_p(at[found])
-            if g.last[0] == 0:
-                of_token, context, count_to = log_p[g.which], np.where(found, at, -1)[g.which], counts[g.which]
-                word = context
-            else:
-                of_token[g.last] = log_p[g.which]
-                context, count_to = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
-                context[g.last], count_to[g.last] = np.where(found, at, -1)[g.which], counts[g.which]
+                level = Level.of(entries, max(int(before.max()) + 1, 1) * size, counts[seen][one], folder)
+                at, n = level.find(places, possible)
+                shorter = of_token[g.example]
+                of_token[g.last] = np.where(times > 0, np.log10((1 - WEIGHT) * 10**shorter + WEIGHT * n / np.maximum(times, 1)), shorter)[g.which]
+            context, context_count = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
+            context[g.last], context_count[g.last] = at[g.which], n[g.which]
     return pa.table({"doc_id": table["doc_id"], "n_tokens": np.diff(first), "n_known": n_known, "base_score": base, "score": np.add.reduceat(of_token, texts)})
 
 
