@@ -15,7 +15,7 @@ from touchline.llm.storage import saved
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in no language the corpus has, and texts in which none prevails."""
+    """Drop texts without a language, such as empty ones and those without a letter."""
     return language_id.drop_unidentified(docs, language_id.learn_languages(docs.where(jobs.fold(4) != 2)))
 
 

@@ -206,6 +206,16 @@ def test_languages_are_told_apart_and_mixed(spark):
     assert {r.l.lang for r in tried.select(language_id.language_of(F.col("text"), untaught).alias("l")).collect()} == {"und"}
 
 
+def test_texts_in_many_languages_are_kept(spark):
+    rng = random.Random(4)
+    parts = {"aa": ["ka", "lo", "mi"], "bb": ["qui", "wob", "ex"], "cc": ["zy", "jun", "dept"], "dd": ["fah", "grr", "vel"]}
+    make = {name: " ".join("".join(rng.choices(own, k=3)) for _ in range(80)) for name, own in parts.items()}
+    model = language_id.learn_languages(spark.createDataFrame(list(make.items()), "lang string, text string"))
+    tried = spark.createDataFrame([(1, " ".join(make.values())), (2, "12")], "doc_id bigint, text string")
+    assert tried.select(language_id.language_of(F.col("text"), model).alias("l")).first().l.score < 0.5
+    assert [r.doc_id for r in language_id.drop_unidentified(tried, model).collect()] == [1]
+
+
 def test_quality_finds_the_bad_passage(spark, empty):
     rng = random.Random(4)
     rows = []

@@ -153,8 +153,7 @@ def language_of(text: Column, model: LanguageModel, penalty: float = 3.0) -> Col
     return identify(text)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """`docs`, all columns, without texts that are `und` or in which no language has the share `least`."""
+def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """`docs`, all columns, without texts that are `und`. Texts in several languages stay, however even their shares."""
     columns = [docs[c] for c in docs.columns]
-    found = language_of(docs["text"], model)
-    return docs.select(*columns, found.alias("_language")).where(f"_language.lang != '{UNDETERMINED}' and _language.score >= {least}").drop("_language")
+    return docs.select(*columns, language_of(docs["text"], model).alias("_language")).where(f"_language.lang != '{UNDETERMINED}'").drop("_language")
