@@ -73,6 +73,13 @@ def test_exact_duplicates_with_missing_and_repeated_ids(spark):
     assert found == Counter({(3, 3, 3, True): 2, (None, 3, 3, False): 1, (None, None, 1, True): 1})
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_each_text_is_kept_once_though_ids_repeat(spark, drop):
+    one, two, three = "ka lo mi ten ra", "su vel no ka ka", "mi mi lo ten su"
+    rows = [(1, one), (1, one), (2, one), (2, two), (3, three), (None, two)]
+    assert sorted(tuple(r) for r in drop(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()) == [(1, one), (2, two), (3, three)]
+
+
 def test_fingerprints_and_groups_match_brute_force(docs, texts):
     def plain(text):
         words = [w.encode().lower() for w in WORD.findall(text or "")]

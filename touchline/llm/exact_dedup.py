@@ -50,7 +50,25 @@ def exact_duplicates(docs: DataFrame, hash_of: Callable[[Column], Column] = cont
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def rows_kept(docs: DataFrame, found: DataFrame, mark: Column) -> DataFrame:
+    """`docs`, all columns, where `found` (doc_id, mark, kept) keeps the row; of rows with the same doc_id and mark, one.
+
+    mark: what tells texts with the same doc_id apart, as computed from `docs`. Only rows whose
+    doc_id repeats need it.
+    """
+    found = saved(found.select("doc_id", "mark", "kept"), "kept-rows")
+    kept = found.where("kept").select(F.col("doc_id").alias("kept_doc_id"), F.col("mark").alias("kept_mark"))
+    repeated = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias("repeated_doc_id"))
+    by_id = docs["doc_id"].eqNullSafe(kept["kept_doc_id"])
+    if repeated.isEmpty():
+        return docs.join(kept, by_id, "left_semi")
+    again = docs["doc_id"].eqNullSafe(repeated["repeated_doc_id"])
+    marked = docs.join(repeated, again, "left_semi").withColumn("_mark", mark)
+    one = marked.join(kept, marked["doc_id"].eqNullSafe(kept["kept_doc_id"]) & (marked["_mark"] == kept["kept_mark"]), "left_semi").dropDuplicates(["doc_id", "_mark"])
+    return docs.join(repeated, again, "left_anti").join(kept, by_id, "left_semi").unionByName(one.drop("_mark"))
+
+
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """`docs`, all columns, without the documents whose text another one with a smaller doc_id has."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_doc_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_doc_id"]), "left_semi")
+    """`docs`, all columns, with one row of each text: one with its smallest doc_id."""
+    found = exact_duplicates(docs).withColumn("mark", F.unhex("text_sha256"))
+    return rows_kept(docs, found, F.unhex(F.sha2(normalised(F.col("text")), 256)))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
+from touchline.llm.exact_dedup import rows_kept
 from touchline.llm.storage import saved
 
 
@@ -132,6 +133,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """`docs`, all columns, with the smallest doc_id of each group of near duplicates only."""
-    kept = near_duplicates(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_doc_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_doc_id"]), "left_semi")
+    """`docs`, all columns, with the smallest doc_id of each group of near duplicates only; rows of equal id and fingerprint stay once."""
+
+    @F.arrow_udf("string")
+    def print_of(column: pa.Array) -> pa.Array:
+        return pa.array([f"{fingerprint(t.as_py(), shingle):016x}" for t in column], pa.string())
+
+    found = near_duplicates(docs, shingle, radius)
+    return rows_kept(docs, found.select("doc_id", F.col("fingerprint").alias("mark"), F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")), print_of(F.col("text")))
