@@ -2,7 +2,8 @@
 
 Every job takes a session and a folder that holds `documents.parquet` (doc_id, text, lang,
 source), `labels.parquet` (doc_id, quality), `benchmark.parquet` (item_id, text) and
-`pages.parquet` (page_id, url, html), and returns a DataFrame over whole tables and texts.
+`pages.parquet` (page_id, url, html), and returns a DataFrame over whole tables and texts. Jobs on
+conversations take their turns (conv_id, turn, role, text) as a DataFrame.
 """
 
 from __future__ import annotations
@@ -12,7 +13,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, exact_dedup, html_text, language_id, ngram_lm, quality, simhash, substring_dedup, url_rules
+from touchline.llm import (
+    bpe,
+    conversation_repair,
+    decontamination,
+    exact_dedup,
+    html_text,
+    language_id,
+    ngram_lm,
+    prefix_trie,
+    quality,
+    simhash,
+    substring_dedup,
+    token_counts,
+    url_rules,
+)
+from touchline.llm.storage import saved
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +53,14 @@ GOOD_QUALITY = 0.3
 
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
+# Tokens that fit into the context of the model to train.
+TOKEN_LIMIT = 512
+
+
+def default_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
 
 def default_ranks() -> str:
     """The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
@@ -109,3 +133,30 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(10) == 0
     found = ngram_lm.score_texts(docs, ~held_out, order=5)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def count_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds the context."""
+    found = token_counts.token_counts(_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer())
+    return found.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def repair_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, its cheapest repair and a digest of the repaired turns.
+
+    conversations (conv_id): those that get a row even if no turn of theirs is left.
+    """
+    repairs = saved(conversation_repair.repair_conversations(turns), "repairs")
+    digests = conversation_repair.conversation_digests(conversation_repair.repaired_turns(turns, repairs)).withColumnRenamed("conv_id", "of")
+    found = repairs.withColumnRenamed("conv_id", "repaired")
+    ids = conversations.select("conv_id").distinct()
+    joined = ids.join(found, F.col("conv_id").eqNullSafe(F.col("repaired")), "left").join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return joined.select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def share_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of first turns that conversations share, and what storing them once would save."""
+    return prefix_trie.prefix_trie(turns, conversations)
