@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,9 @@ PRE_TOKEN = rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
 COMMON = 200_000
 COMMON_BYTES = 32
 
+# Distinct pre-tokens that a task counts before it passes them on.
+HELD = 500_000
+
 
 @lru_cache(1)
 def load_tokenizer(path: str) -> Tokenizer:
@@ -55,6 +62,19 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(size >= least)
 
 
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct pre-tokens with their frequencies, HELD of them at a time."""
+    words, found = re.compile(PRE_TOKEN), Counter()
+    row = lambda: pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["piece", "n"])
+    for batch in batches:
+        for text in batch["text"]:
+            found.update(words.findall(text.as_py() or ""))
+            if len(found) > HELD:
+                yield row()
+                found.clear()
+    yield row()
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str, common: int = COMMON) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for each document, as the tokenizer of a byte-level BPE file counts them.
 
@@ -66,17 +86,27 @@ def token_counts(docs: DataFrame, tokenizer_file: str, common: int = COMMON) ->
     most `common` short strings, so most of a text is summed where it is read. Only the rare ones of
     each document are shuffled to their counts, and no pre-token among them is hot.
     """
-    docs.sparkSession.sparkContext.addFile(tokenizer_file)
-    text = F.coalesce("text", F.lit(""))
-    marked = docs.select("doc_id", F.xxhash64(text).alias("mark"), F.octet_length(text).cast("bigint").alias("n_bytes"), text.alias("text"))
-    pieces = marked.select("doc_id", "mark", F.explode(F.regexp_extract_all("text", F.lit(PRE_TOKEN), F.lit(0))).alias("piece"))
-    counted = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    context = docs.sparkSession.sparkContext
+    context.addFile(tokenizer_file)
+    counted = docs.select("text").mapInArrow(_words, "piece string, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
     known = saved(counted.select("piece", "n", tokens_in(F.col("piece"), os.path.basename(tokenizer_file)).alias("tokens")), "pre-tokens")
-    frequent = F.broadcast(most_frequent(known.where(F.octet_length("piece") <= COMMON_BYTES), common).select("piece", "tokens"))
-    rare = pieces.join(frequent, "piece", "left_anti").join(known.select("piece", "tokens"), "piece")
-    none = marked.select("doc_id", "mark", "n_bytes", F.lit(1).alias("copies"), F.lit(0).alias("tokens"))
-    parts = [p.select("doc_id", "mark", F.lit(None).cast("bigint").alias("n_bytes"), F.lit(0).alias("copies"), "tokens") for p in (pieces.join(frequent, "piece"), rare)]
-    summed = none.unionByName(parts[0]).unionByName(parts[1]).groupBy("doc_id", "mark").agg(
-        F.max("n_bytes").alias("n_bytes"), F.sum("copies").cast("int").alias("copies"), F.sum("tokens").alias("tokens"))
-    each = summed.select("doc_id", "n_bytes", F.expr("tokens div copies").alias("n_tokens"), F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
-    return each.drop("copy")
+    short = most_frequent(known.where(F.octet_length("piece") <= COMMON_BYTES), common)
+    frequent = context.broadcast({r.piece: r.tokens for r in short.select("piece", "tokens").collect()})
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, tokens = re.compile(PRE_TOKEN), frequent.value.get
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                pieces = words.findall(text.as_py() or "")
+                found = list(map(tokens, pieces))
+                rows.append((sum(filter(None, found)), [p for p, n in zip(pieces, found, strict=True) if n is None]))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.string()))], ["doc_id", "n_bytes", "tokens", "rare"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    sized = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
+    found = sized.mapInArrow(summed, f"doc_id {kind}, n_bytes bigint, tokens bigint, rare array<string>")
+    each = saved(found.withColumn("row", F.monotonically_increasing_id()), "token-counts")
+    rare = each.select("row", F.explode("rare").alias("piece")).join(known.select("piece", "tokens"), "piece").select("row", "tokens")
+    return each.drop("rare").unionByName(rare, allowMissingColumns=True).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("tokens").alias("n_tokens")).drop("row")
