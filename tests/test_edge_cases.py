@@ -39,6 +39,12 @@ def test_locations_and_missing_player(spark):
     assert fl.extract_players(fl.flatten_events(event_docs(spark, docs))).count() == 1
 
 
+def test_files_landed_together_keep_all_their_events(spark):
+    docs = [(f, 0, ev(i, "Carry")) for i, f in enumerate(["events/7.json", "events/07.json", "events/a.json", "events/b.json"])]
+    found = fl.flatten_events(docs_frame(spark, docs + docs[:1])).collect()
+    assert sorted((r.event_id, r.match_id) for r in found) == [("e0", 7), ("e1", 7), ("e2", None), ("e3", None)]
+
+
 def test_outcome_of_own_payload_only(spark):
     docs = [
         ev(1, "Foul Won", foul_won={"outcome": {"name": "Won"}}),

@@ -83,18 +83,6 @@ def test_csv_keeps_spaces_line_breaks_quotes_and_zeros(spark):
     assert not spark.read.text(path).where("value like '%E-%'").count()
 
 
-def test_snapshots_after_a_good_load_replace_empty_ones(spark):
-    from touchline.plans.reload import materialize_kpis
-
-    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
-    assert {r.row_count for r in materialize_kpis(spark, store).collect()} == {0}
-    tables = jobs.flat_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
-    store.stage("1", tables)
-    store.publish("1")
-    found = {r.view_name: r.row_count for r in materialize_kpis(spark, store).collect()}
-    assert TableStore(spark, f"{store.root}/snapshots").read("player_shooting_stats").count() == found["player_shooting_stats"] > 0
-
-
 def test_a_stopped_landing_is_completed_without_repeats(spark):
     from touchline.sources import raw_files
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline.functions import schemas as S
 from touchline.operators import flatten as fl
 from touchline.operators import kpis, measures, quality, reports, seasons
+from touchline.plans.store import new_version_id
 from touchline.sources import documents
 from touchline.sources.tables import read_docs, read_table
 
@@ -479,7 +480,7 @@ def stale_match_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Version of the layout of stored job state (logs, checkpoints, versioned tables). A
 # change of layout gets a new folder, so stored state is never read in another layout.
-STATE_LAYOUT = "state-5"
+STATE_LAYOUT = "state-6"
 
 
 # Catalog database with the published tables and KPI views.
@@ -497,28 +498,33 @@ def _store(spark: SparkSession, data_dir: str):
     return TableStore(spark, f"{shared_dir(spark)}/touchline/{STATE_LAYOUT}/{key}/flat")
 
 
+def _database(store) -> str:
+    """The catalog database of a data folder's stored tables."""
+    return "touchline_" + store.root.split("/")[-2]
+
+
 def reload_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline.plans import reload
 
+    store = _store(spark, data_dir)
     return reload.reload_tables(spark, _match_docs(spark, data_dir), _event_docs(spark, data_dir),
-                                _lineup_docs(spark, data_dir), store=_store(spark, data_dir))
+                                _lineup_docs(spark, data_dir), store=store, database=_database(store))
 
 
 def materialize_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the tables, then snapshot the five KPI views of the published version."""
+    """Reload the tables with the snapshots of the five KPI views, and count the snapshots' rows."""
     from touchline.plans import reload
 
-    store = _store(spark, data_dir)
-    reload.reload_tables(spark, _match_docs(spark, data_dir), _event_docs(spark, data_dir),
-                         _lineup_docs(spark, data_dir), store=store).collect()
-    return reload.materialize_kpis(spark, store)
+    reload_tables(spark, data_dir)
+    return reload.materialize_kpis(spark, _store(spark, data_dir))
 
 
 def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the catalog tables that are absent, and describe the columns of all six flat tables."""
     from touchline.plans.store import create_tables
 
-    create_tables(spark, _store(spark, data_dir))
+    store = _store(spark, data_dir)
+    create_tables(spark, store, _database(store))
     return quality.describe_tables(stored_flat_tables(spark, data_dir), S.TABLE_COMMENTS)
 
 
@@ -543,6 +549,18 @@ def refresh_changed_seasons(spark: SparkSession, data_dir: str, days: int = 365)
     return refresh.refresh_changed_seasons(match_docs, event_docs, store, since)
 
 
+def refresh_team_reports(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """Each team's figures from KPI views stored `days` before the latest landing and then brought up to date."""
+    from touchline.plans import match_totals, refresh
+    from touchline.plans.store import TableStore
+
+    match_docs, event_docs = _match_docs(spark, data_dir), _event_docs(spark, data_dir)
+    store = TableStore(spark, _job_root(spark, data_dir, "team_reports") + "/" + new_version_id())
+    since = refresh.latest_landing(match_docs, event_docs) - F.expr(f"interval {int(days)} days")
+    match_totals.refresh_views(match_docs.where(F.col("landed_at") <= since), event_docs.where(F.col("landed_at") <= since), store)
+    return match_totals.team_reports(store, match_totals.refresh_views(match_docs, event_docs, store))
+
+
 def register_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the flat tables and KPI views in the catalog, for every session; returns their row counts."""
     from touchline.plans import views

@@ -36,6 +36,11 @@ def player_shooting_stats(shots: DataFrame, by: Sequence[str] = ()) -> DataFrame
         F.count_if(F.col("shot_outcome") == "Goal").alias("goals"),
         F.sum("xg").alias("_sum_xg"),
     )
+    return shooting_figures(g, by)
+
+
+def shooting_figures(g: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The shooting view from the counts of each player key and its exact sum of xG, `_sum_xg`."""
     total_xg = round_dec(F.col("_sum_xg"), 2)
     return g.select(
         *by, *PLAYER_KEY,
@@ -76,6 +81,11 @@ def player_passing_stats(passes: DataFrame, by: Sequence[str] = (), long_pass: i
         F.count_if(F.col("pass_switch")).alias("switches"),
         F.count_if(F.col("pass_length") > long_pass).alias("progressive_passes"),
     )
+    return passing_figures(g, by)
+
+
+def passing_figures(g: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The passing view from the counts of each player key and the sum and number of its pass lengths, `_sum_len` and `_n_len`."""
     return g.select(
         *by, *PLAYER_KEY,
         F.col("total_passes").cast("bigint"),
@@ -94,6 +104,11 @@ def top_chance_creators(passes: DataFrame) -> DataFrame:
         F.count_if(F.col("pass_through_ball")).alias("key_passes"),
         F.count("*").alias("total_passes"),
     )
+    return chance_creation_figures(g)
+
+
+def chance_creation_figures(g: DataFrame) -> DataFrame:
+    """The chance-creation view from each player key's key passes and passes."""
     return (
         g.where(F.col("key_passes") > 0)
         .select(*PLAYER_KEY, F.col("key_passes").cast("bigint"), F.col("total_passes").cast("bigint"),

@@ -10,15 +10,13 @@ beside the unpublished version and the previous tables stay as they were.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import schemas as S
 from touchline.operators import flatten as fl
 from touchline.operators import kpis, quality
-from touchline.plans.store import TABLE_ORDER, TableStore, create_tables, remove_own_folder, new_version_id, sync_catalog
+from touchline.plans.store import TABLE_ORDER, TableStore, create_tables, new_version_id, publish_in_catalog, remove_own_folder
 
 
 def wide_events(event_docs: DataFrame) -> DataFrame:
@@ -43,57 +41,19 @@ def event_tables(wide: DataFrame) -> dict[str, DataFrame]:
 
 
 def build_tables(spark: SparkSession, store: TableStore, version: str, match_docs: DataFrame,
-                 event_docs: DataFrame, lineup_docs: DataFrame) -> dict[str, DataFrame]:
-    """Write the six flat tables of `version` and return them as stored."""
-    vdir = store.version_dir(version)
-    wide_path = f"{vdir}/_events_wide"
+                 event_docs: DataFrame, lineup_docs: DataFrame) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Write the six flat tables of `version`; returns them as stored, and their row counts."""
+    wide_path = store.path("events_wide", version)
     wide_events(event_docs).write.mode("overwrite").parquet(wide_path)
-    wide = spark.read.parquet(wide_path)
     staged = {
         "matches": fl.flatten_matches(match_docs),
-        **event_tables(wide),
+        **event_tables(spark.read.parquet(wide_path)),
         "lineups": fl.flatten_lineups(lineup_docs),
     }
-    store.stage(version, staged)
-    stored = {n: spark.read.parquet(f"{vdir}/{n}") for n in staged}
-    store.stage(version, {"players": fl.extract_players(stored["events"])})
-    stored["players"] = spark.read.parquet(f"{vdir}/players")
+    counts = store.stage(version, staged)
+    counts |= store.stage(version, {"players": fl.extract_players(store.read("events", version=version))})
     remove_own_folder(spark, wide_path)
-    return stored
-
-
-def reload_tables(spark: SparkSession, match_docs: DataFrame, event_docs: DataFrame, lineup_docs: DataFrame,
-                  store: TableStore | None = None, database: str = "touchline") -> DataFrame:
-    """Replace all six stored tables together, or none of them.
-
-    Returns one row per table with its stored row count after the job and whether this
-    run published. An empty input publishes empty tables; a rerun with the same input
-    publishes the same rows.
-    """
-    store = store or TableStore(spark)
-    create_tables(spark, store, database)
-    version = new_version_id()
-    stored = build_tables(spark, store, version, match_docs, event_docs, lineup_docs)
-    violations = quality.check_primary_keys(stored).select(
-        "table_name", F.lit("primary key").alias("check"), "key_value", "n_rows").unionByName(
-        quality.check_foreign_keys(stored).select(
-            "table_name", F.concat(F.lit("reference "), F.col("column_name")).alias("check"), "key_value", "n_rows"))
-    violations.write.mode("overwrite").parquet(f"{store.version_dir(version)}/_violations")
-    clean = spark.read.parquet(f"{store.version_dir(version)}/_violations").isEmpty()
-    if clean:
-        store.publish(version)
-        sync_catalog(spark, store, database, version)
-    current = store.published_version()
-    counts = [
-        store.read(n, S.FLAT_TABLES[n], current).agg(F.count("*").cast("bigint").alias("row_count"))
-        .select(F.lit(n).alias("table_name"), "row_count", F.lit(clean).alias("published"))
-        for n in TABLE_ORDER
-    ]
-    return reduce(DataFrame.unionByName, counts)
-
-
-def violations_of_last_run(spark: SparkSession, store: TableStore, version: str) -> DataFrame:
-    return spark.read.parquet(f"{store.version_dir(version)}/_violations")
+    return {n: store.read(n, version=version) for n in TABLE_ORDER}, counts
 
 
 KPI_VIEWS = ["player_shooting_stats", "player_passing_stats", "team_pressing_stats", "match_xg_summary",
@@ -112,21 +72,35 @@ def kpi_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def materialize_kpis(spark: SparkSession, store: TableStore | None = None) -> DataFrame:
-    """Store one snapshot per KPI view of the published tables; many reports then read it.
+def reload_tables(spark: SparkSession, match_docs: DataFrame, event_docs: DataFrame, lineup_docs: DataFrame,
+                  store: TableStore | None = None, database: str = "touchline") -> DataFrame:
+    """Replace all six stored tables and the five KPI snapshots over them together, or none of them.
 
-    Each run writes a snapshot of its own under `<root>/snapshots`, in the order of their
-    times. It counts only once its marker is written, so readers never see a part of one.
+    Returns one row per table with its stored row count after the job and whether this
+    run published. Rows are counted as they are written. An empty input publishes empty tables; a
+    rerun with the same input publishes the same rows.
     """
     store = store or TableStore(spark)
-    version = store.published_version()
-    tables = {n: store.read(n, S.FLAT_TABLES[n], version) for n in TABLE_ORDER}
-    snap = TableStore(spark, f"{store.root}/snapshots")
-    snap_version = new_version_id()
-    snap.stage(snap_version, kpi_views(tables))
-    snap.publish(snap_version)
-    return reduce(DataFrame.unionByName, [
-        snap.read(v, version=snap_version).agg(F.count("*").cast("bigint").alias("row_count"))
-        .select(F.lit(v).alias("view_name"), "row_count")
-        for v in KPI_VIEWS
-    ])
+    create_tables(spark, store, database)
+    version = new_version_id()
+    tables, counts = build_tables(spark, store, version, match_docs, event_docs, lineup_docs)
+    violations = quality.check_primary_keys(tables).select(
+        "table_name", F.lit("primary key").alias("check"), "key_value", "n_rows").unionByName(
+        quality.check_foreign_keys(tables).select(
+            "table_name", F.concat(F.lit("reference "), F.col("column_name")).alias("check"), "key_value", "n_rows"))
+    clean = store.stage(version, {"violations": violations})["violations"] == 0
+    if clean:
+        counts |= store.stage(version, kpi_views(tables))
+        publish_in_catalog(spark, store, database, version, counts)
+    current = store.row_counts()
+    return spark.createDataFrame([(n, current.get(n, 0), clean) for n in TABLE_ORDER], "table_name string, row_count bigint, published boolean")
+
+
+def materialize_kpis(spark: SparkSession, store: TableStore | None = None) -> DataFrame:
+    """How many rows the snapshot of each KPI view has that was published with the stored tables.
+
+    `reload_tables` stores the snapshots, and one marker publishes them with their tables, so they are
+    never older than these. Reports read them with `store.read(<view name>)`.
+    """
+    current = (store or TableStore(spark)).row_counts()
+    return spark.createDataFrame([(v, current.get(v, 0)) for v in KPI_VIEWS], "view_name string, row_count bigint")

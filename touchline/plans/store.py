@@ -1,18 +1,17 @@
-"""A versioned store of the six flat tables with an all-or-nothing publish.
-
-Parquet has no multi-table transaction, so each load writes a new version folder
-`<root>/versions/v=<id>/<table>` and publishes it by writing a one-row marker
-`_published` last. Readers take the newest version with a marker, so a load that
-fails its checks or stops part-way is never seen: the previous tables stay readable
-and whole. Catalog tables point at the published version and their statistics are
-refreshed after each publish.
+"""A versioned store of tables with an all-or-nothing publish.
+
+Parquet has no multi-table transaction, so each load writes a new version of every table,
+`<root>/<table>/version=<id>`, and publishes all of them by one marker row, appended to
+`<root>/published` last. Readers take the version that the newest marker names, also through the
+catalog, so a load that fails its checks or stops part-way is never seen: the previous tables
+stay readable and whole.
 """
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import schemas as S
@@ -23,7 +22,7 @@ TABLE_ORDER = ["matches", "players", "events", "shots", "passes", "lineups"]
 
 
 def new_version_id() -> str:
-    return datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return datetime.datetime.now(datetime.timezone.utc).strftime("r%Y%m%d%H%M%S%f")
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -33,6 +32,9 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+MARKER = "version string, row_counts map<string,bigint>"
+
+
 class TableStore:
     """Versioned tables under one root folder (by default inside `spark.checkpoint.dir`)."""
 
@@ -40,12 +42,21 @@ class TableStore:
         self.spark = spark
         self.root = (root or f"{shared_dir(spark)}/touchline/{name}").rstrip("/")
 
-    def version_dir(self, version: str) -> str:
-        return f"{self.root}/versions/v={version}"
+    def path(self, table: str, version: str) -> str:
+        return f"{self.root}/{table}/version={version}"
+
+    def _newest(self):
+        markers = stored(self.spark, f"{self.root}/published")
+        return None if markers is None else markers.orderBy(F.desc("version")).first()
 
     def published_version(self) -> str | None:
-        markers = stored(self.spark, f"{self.root}/versions/*/_published", self.root)
-        return None if markers is None else markers.agg(F.max("version")).first()[0]
+        newest = self._newest()
+        return newest and newest.version
+
+    def row_counts(self) -> dict[str, int]:
+        """Rows of each table of the published version, as counted when they were written."""
+        newest = self._newest()
+        return newest.row_counts if newest else {}
 
     def read(self, table: str, schema=None, version: str | None = None) -> DataFrame:
         """A stored table of the published version; empty with `schema` when none is published."""
@@ -54,42 +65,57 @@ class TableStore:
             if schema is None:
                 raise FileNotFoundError(f"no published version under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.version_dir(v)}/{table}")
+        return self.spark.read.parquet(self.path(table, v))
 
-    def stage(self, version: str, tables: dict[str, DataFrame]) -> None:
+    def stage(self, version: str, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Write tables of a version that readers don't see yet; returns how many rows each has."""
+        counts = {}
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.version_dir(version)}/{name}")
+            written = Observation()
+            df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(self.path(name, version))
+            counts[name] = written.get.get("n", 0)
+        return counts
 
-    def publish(self, version: str) -> None:
-        marker = self.spark.createDataFrame([(version,)], "version string")
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.version_dir(version)}/_published")
+    def publish(self, version: str, row_counts: dict[str, int] | None = None) -> None:
+        """Switch all readers to a staged version."""
+        marker = self.spark.createDataFrame([(version, row_counts or {})], MARKER)
+        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/published")
 
 
 def create_tables(spark: SparkSession, store: TableStore, database: str = "touchline") -> None:
     """Create those of the six catalog tables that are absent: typed, commented and without rows.
 
-    Existing tables and their rows stay as they are.
+    Each is a view of `<name>_versions`, where every version is a partition, at the version that the
+    store's newest marker names. The one marker switches all six. Existing tables stay as they are. A
+    database holds the tables of one store.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{store.root}/catalog'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.published ({MARKER}) USING parquet LOCATION '{store.root}/published'")
     for name, schema in S.FLAT_TABLES.items():
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet "
-                  f"LOCATION '{store.root}/unloaded/{name}' COMMENT '{S.TABLE_COMMENTS[name]}'")
+        typed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        columns, comment = ", ".join(f"`{f.name}`" for f in schema.fields), S.TABLE_COMMENTS[name]
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name}_versions ({typed}, version string) USING parquet "
+                  f"PARTITIONED BY (version) LOCATION '{store.root}/{name}' COMMENT '{comment}'")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} COMMENT '{comment}' AS SELECT {columns} "
+                  f"FROM {database}.{name}_versions WHERE version = (SELECT max(version) FROM {database}.published)")
 
 
-def sync_catalog(spark: SparkSession, store: TableStore, database: str, version: str) -> None:
-    """Point catalog tables at a published version and refresh their statistics.
+def publish_in_catalog(spark: SparkSession, store: TableStore, database: str, version: str, row_counts: dict[str, int]) -> None:
+    """Publish a staged version of the six tables for readers of the store and of the catalog, and refresh statistics.
 
-    Each publish moves the tables' locations. Column statistics let the cost-based
-    optimizer and adaptive execution size joins.
+    The catalog learns of the new partitions first, then the marker switches, so a run that stops
+    anywhere leaves one whole version. Partitions older than the version before leave the
+    catalog, not the store: no reader still needs them, and statistics cover two versions at most.
     """
     create_tables(spark, store, database)
+    before = store.published_version()
     for name in S.FLAT_TABLES:
-        path = f"{store.version_dir(version)}/{name}"
-        spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {database}.{name}")
-        spark.sql(f"ANALYZE TABLE {database}.{name} COMPUTE STATISTICS FOR ALL COLUMNS")
-
-
-def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    return {n: spark.createDataFrame([], S.FLAT_TABLES[n]) for n in TABLE_ORDER}
+        spark.sql(f"ALTER TABLE {database}.{name}_versions ADD IF NOT EXISTS PARTITION (version = '{version}')")
+    store.publish(version, row_counts)
+    spark.sql(f"REFRESH TABLE {database}.published")
+    for name in S.FLAT_TABLES:
+        for (partition,) in spark.sql(f"SHOW PARTITIONS {database}.{name}_versions").collect():
+            old = partition.split("=", 1)[1]
+            if old not in (before, version):
+                spark.sql(f"ALTER TABLE {database}.{name}_versions DROP IF EXISTS PARTITION (version = '{old}')")
+        spark.sql(f"ANALYZE TABLE {database}.{name}_versions COMPUTE STATISTICS FOR ALL COLUMNS")

@@ -131,14 +131,16 @@ def _current_rows(rows: DataFrame, part: list[str]) -> DataFrame:
         "*",
         F.lag("element").over(w_seq).alias("_prev_element"),
         F.lag("landed_at").over(w_seq).alias("_prev_landed_at"),
+        F.lag("file_name").over(w_seq).alias("_prev_file"),
     )
     flagged = flagged.withColumn("_landing_ok", F.min("is_object").over(w_landing))
     flagged = flagged.withColumn(
         "_current_at", F.max(F.when(F.col("_landing_ok"), F.col("landed_at"))).over(w_file))
-    repeated = (F.col("_prev_element") == F.col("element")) & (F.col("_prev_landed_at") == F.col("landed_at"))
+    repeated = ((F.col("_prev_element") == F.col("element")) & (F.col("_prev_landed_at") == F.col("landed_at"))
+                & (F.col("_prev_file") == F.col("file_name")))
     return flagged.where(
         (F.col("landed_at") == F.col("_current_at")) & ~F.coalesce(repeated, F.lit(False))
-    ).drop("_landing_ok", "_prev_element", "_prev_landed_at", "_current_at", "is_object")
+    ).drop("_landing_ok", "_prev_element", "_prev_landed_at", "_prev_file", "_current_at", "is_object")
 
 
 def spread_small_input(docs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.expressions import file_number, kind_of
+from touchline.functions.expressions import kind_of
 from touchline.session import checkpointed
 from touchline.sources.landing import read_source_files
 from touchline.sources.tables import TABLE_SCHEMAS, stored
@@ -95,7 +95,3 @@ def _land_catalog(files: DataFrame, target: str) -> None:
     before = stored(files.sparkSession, target)
     (rows if before is None else rows.subtract(before)).write.mode("append").parquet(target)
 
-
-def match_id_of(file_name: F.Column) -> F.Column:
-    """The match id of an events or lineups path."""
-    return F.coalesce(file_number(file_name, "events"), file_number(file_name, "lineups"))
