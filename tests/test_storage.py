@@ -7,6 +7,9 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.conftest import data_root
 from tests.helpers import docs_frame, rows
 from touchline import jobs
@@ -89,3 +92,23 @@ def test_jdbc_round_trip(spark):
     exchange.load_into_database(tables, url)
     back = exchange.scan_sql(spark, url, "SELECT * FROM shots")
     assert rows(back.collect()) == rows(tables["shots"].collect())
+
+
+def test_a_failed_database_load_changes_nothing(spark):
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='db-')}/db;create=true"
+    tables = jobs.flat_tables(spark, os.path.join(data_root(), "sf0.001"))
+    load = {n: t.limit(20) for n, t in tables.items()}
+    exchange.load_into_database(load, url)
+    held = lambda: {n: exchange.scan_sql(spark, url, f"SELECT COUNT(*) AS n FROM {n}").first()[0] for n in tables}
+    before = held()
+    assert before["events"] == 20 and before["shots"] > 0
+    # The fourth table fails: while its rows are computed, then on a rule of the database.
+    failing = load["shots"].withColumn("team", F.raise_error(F.lit("made up")).cast("string"))
+    late = load["shots"].withColumn("minute", F.lit(5000))
+    exchange._in_one_transaction(spark, url, None, ['ALTER TABLE shots ADD CONSTRAINT played CHECK ("minute" < 1000)'])
+    for shots in (failing, late):
+        with pytest.raises(Exception, match="made up|PLAYED"):
+            exchange.load_into_database({**load, "matches": load["matches"].limit(1), "shots": shots}, url)
+        assert held() == before
+    names = exchange.scan_sql(spark, url, "SELECT COUNT(*) AS n FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").first()[0]
+    assert names == len(tables)

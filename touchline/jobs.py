@@ -136,6 +136,13 @@ def rejected_landings(spark: SparkSession, data_dir: str) -> DataFrame:
                                        _lineup_docs(spark, data_dir))
 
 
+def landing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each landing of a file changed, so that unchanged copies need not be processed again."""
+    from touchline.sources import changes
+
+    return changes.landing_changes(_match_docs(spark, data_dir), _event_docs(spark, data_dir), _lineup_docs(spark, data_dir))
+
+
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.required_field_violations(_match_docs(spark, data_dir), _event_docs(spark, data_dir),
                                         _lineup_docs(spark, data_dir))
@@ -297,6 +304,15 @@ def pass_completion_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.pass_completion_pct(player_passing_stats(spark, data_dir))
 
 
+def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The BI measures overall and by competition, season, team, and team and season, from one parse of the events."""
+    from touchline.plans.reload import event_tables, wide_events
+    from touchline.session import checkpointed
+
+    found, matches = event_tables(checkpointed(wide_events(_event_docs(spark, data_dir)))), _matches(spark, data_dir)
+    return measures.kpi_rollup(seasons.player_season_shooting(found["shots"], matches), seasons.player_season_passing(found["passes"], matches))
+
+
 def qualified_passers(spark: SparkSession, data_dir: str, min_passes: int = 50) -> DataFrame:
     return reports.qualified_passers(player_passing_stats(spark, data_dir), min_passes)
 
@@ -528,6 +544,17 @@ def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.describe_tables(stored_flat_tables(spark, data_dir), S.TABLE_COMMENTS)
 
 
+def cluster_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store events, shots and passes for lookups by match, type and player; reports how many files a lookup reads."""
+    from touchline.plans import cluster
+    from touchline.plans.reload import event_tables, wide_events
+    from touchline.plans.store import TableStore
+    from touchline.session import checkpointed
+
+    store = TableStore(spark, _job_root(spark, data_dir, "clustered"))
+    return cluster.lookup_costs(store, cluster.store_clustered(event_tables(checkpointed(wide_events(_event_docs(spark, data_dir)))), store))
+
+
 def compact_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the event and lineup documents anew, without superseded landings and repeated rows."""
     from touchline.plans import compact

@@ -1,4 +1,4 @@
-"""Raw JSON source files: reading them, and landing them into the document tables.
+"""Landing raw JSON source files into the document tables.
 
 A source file is one JSON array (season match list, a match's events or lineups).
 Landing copies pending files into the document tables as one row per array element,
@@ -12,7 +12,6 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from touchline.functions.expressions import kind_of
 from touchline.session import checkpointed
@@ -25,21 +24,6 @@ DOC_TABLE_OF_KIND = {"matches": "match_docs", "events": "event_docs", "lineups":
 CATALOG = "competitions.json"
 
 
-def scan_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A JSON array file (or folder of them) as one row per element; malformed input fails."""
-    return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
-
-
-def scan_match_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Every `<match_id>.json` of a folder, one row per element, with the match id of its file."""
-    rows = (
-        spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
-        .option("pathGlobFilter", "*.json").json(folder)
-    )
-    name = F.regexp_extract(F.col("_metadata.file_name"), r"^([0-9]+)\.json$", 1)
-    return rows.select(F.when(name != "", name.cast("bigint")).alias("match_id"), "*")
-
-
 def landed_listing(spark: SparkSession, landing_root: str) -> DataFrame:
     """The landing folder's listing (path, n_bytes, modified_at); empty before the first landing."""
     listing = stored(spark, f"{landing_root.rstrip('/')}/landed_files.parquet")
