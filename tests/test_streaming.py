@@ -8,6 +8,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -120,3 +121,31 @@ def test_batch_reads_only_the_buckets_it_touched(spark):
     assert "PartitionFilters" in plan and "bucket" in plan
     assert {r.match_id for r in read.collect()} == {6}
     assert sorted(r.match_id for r in job.result().collect()) == [5, 6, 7]
+
+
+def test_batches_keep_three_tables_and_replace_matches(spark, monkeypatch):
+    def landing(match, day, *docs):
+        return [(f"events/{match}.json", f"2024-01-0{day} 00:00:00", i, d) for i, d in enumerate(docs)]
+
+    a_pass = json.dumps({"id": "p1", "type": {"name": "Pass"}, "pass": {"length": 3}})
+    batches = [landing(5, 1, _shot(1, 0.1), a_pass) + landing("x", 1, _shot(9, 0.1)), landing(6, 1, _shot(2, 0.2)), landing(5, 2, a_pass), landing(5, 1, _shot(3, 0.3)), landing(5, 3, "{broken")]
+    job = events.EventTablesJob(spark, tempfile.mkdtemp(prefix="stream-"))
+    held = lambda: {t: sorted((r.match_id or 0, r.event_id) for r in job.result(t).collect()) for t in ("events", "shots", "passes")}
+    assert held() == {"events": [], "shots": [], "passes": []}
+    expected = [
+        {"events": [(0, "s9"), (5, "p1"), (5, "s1")], "shots": [(0, "s9"), (5, "s1")], "passes": [(5, "p1")]},
+        {"events": [(0, "s9"), (5, "p1"), (5, "s1"), (6, "s2")], "shots": [(0, "s9"), (5, "s1"), (6, "s2")], "passes": [(5, "p1")]},
+        {"events": [(0, "s9"), (5, "p1"), (6, "s2")], "shots": [(0, "s9"), (6, "s2")], "passes": [(5, "p1")]}]
+    for i, batch in enumerate(batches):
+        docs = docs_frame(spark, batch)
+        if i == 2:
+            # A batch that stops before its marker changes no table; its replay does.
+            with monkeypatch.context() as m:
+                m.setattr(spark, "createDataFrame", lambda *a: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    job.apply_batch(docs, i)
+            assert held() == expected[1]
+        job.apply_batch(docs, i)
+        assert held() == expected[min(i, 2)]
+        job.apply_batch(docs, i)
+        assert held() == expected[min(i, 2)]

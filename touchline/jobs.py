@@ -496,7 +496,7 @@ def stale_match_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Version of the layout of stored job state (logs, checkpoints, versioned tables). A
 # change of layout gets a new folder, so stored state is never read in another layout.
-STATE_LAYOUT = "state-6"
+STATE_LAYOUT = "state-7"
 
 
 # Catalog database with the published tables and KPI views.
@@ -680,9 +680,9 @@ def stream_flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline.streaming import events
 
     source, state = _stream_source(spark, data_dir, "event_docs", "stream_events")
-    job = events.flatten_events_job(spark, state)
+    job = events.EventTablesJob(spark, state)
     job.run(source)
-    return job.result(S.EVENTS)
+    return job.result()
 
 
 def stream_team_match_xg(spark: SparkSession, data_dir: str) -> DataFrame:

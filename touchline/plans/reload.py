@@ -10,7 +10,7 @@ beside the unpublished version and the previous tables stay as they were.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import schemas as S
@@ -19,16 +19,14 @@ from touchline.operators import kpis, quality
 from touchline.plans.store import TABLE_ORDER, TableStore, create_tables, new_version_id, publish_in_catalog, remove_own_folder
 
 
+def event_columns_of_all_tables() -> dict[str, Column]:
+    """The columns of the events, shots and passes tables, and which of the last two an event is in."""
+    return {**fl.pass_columns(), **fl.shot_columns(), **fl.event_columns(), "_is_shot": fl.is_shot(), "_is_pass": fl.is_pass()}
+
+
 def wide_events(event_docs: DataFrame) -> DataFrame:
     """Every current event with the columns of the events, shots and passes tables."""
-    cols = dict(fl.event_columns())
-    for k, c in fl.shot_columns().items():
-        cols.setdefault(k, c)
-    for k, c in fl.pass_columns().items():
-        cols.setdefault(k, c)
-    cols["_is_shot"] = fl.is_shot()
-    cols["_is_pass"] = fl.is_pass()
-    return fl.current_events(event_docs, cols)
+    return fl.current_events(event_docs, event_columns_of_all_tables())
 
 
 def event_tables(wide: DataFrame) -> dict[str, DataFrame]:

@@ -25,25 +25,17 @@ from touchline.functions import schemas as S
 from touchline.functions.expressions import round_dec
 from touchline.operators import flatten as fl
 from touchline.operators import kpis
+from touchline.plans.reload import event_columns_of_all_tables, event_tables
 from touchline.session import checkpointed
 from touchline.sources.documents import current_of, landing_rows, parse_event_docs
-from touchline.streaming.log import AppliedLandings, LandingLog, run_document_stream
+from touchline.streaming.log import AppliedLandings, LandingLog, MatchTables, run_document_stream
 
 PART = ["match_id"]
 
 
-def _wide_columns() -> dict:
-    cols = dict(fl.event_columns())
-    for k, c in {**fl.shot_columns(), **fl.pass_columns()}.items():
-        cols.setdefault(k, c)
-    cols["_is_shot"] = fl.is_shot()
-    cols["_is_pass"] = fl.is_pass()
-    return cols
-
-
 def wide_rows(event_docs: DataFrame) -> DataFrame:
     """Every event element of a batch with event, shot and pass columns (not reduced)."""
-    cols = [c.alias(n) for n, c in _wide_columns().items()]
+    cols = [c.alias(n) for n, c in event_columns_of_all_tables().items()]
     return landing_rows(parse_event_docs(event_docs), PART, cols, keep=fl._has_id(), reduce=False)
 
 
@@ -71,7 +63,8 @@ def resolved(log: LandingLog, matches: DataFrame | None = None) -> DataFrame | N
     if rows is None:
         return None
     if matches is not None:
-        rows = rows.join(matches, "match_id", "left_semi")
+        ids = matches.select(F.col("match_id").alias("wanted"))
+        rows = rows.join(ids, rows["match_id"].eqNullSafe(ids["wanted"]), "left_semi")
     return current_of(rows, PART)
 
 
@@ -83,7 +76,7 @@ class EventStreamJob:
     """
 
     def __init__(self, spark: SparkSession, root: str, batch_rows: Callable[[DataFrame], DataFrame],
-                 per_match: Callable[[DataFrame], DataFrame] | None = None,
+                 per_match: Callable[[DataFrame], DataFrame] = lambda df: df,
                  finish: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -93,12 +86,14 @@ class EventStreamJob:
         self.per_match = per_match
         self.finish = finish or (lambda df: df)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int | str) -> None:
+    def log_batch(self, batch: DataFrame, batch_id: int | str) -> DataFrame:
+        """Add a batch to the landing log; returns the matches it touched."""
         self.log.write_batch(batch_id, self.batch_rows(batch))
-        if self.per_match is None:
-            return
         written = self.spark.read.parquet(f"{self.log.root}/batch={batch_id}")
-        touched = checkpointed(written.select("match_id").distinct())
+        return checkpointed(written.select("match_id").distinct())
+
+    def apply_batch(self, batch: DataFrame, batch_id: int | str) -> None:
+        touched = self.log_batch(batch, batch_id)
         out = self.per_match(resolved(self.log, touched))
         markers = touched.select("match_id", F.lit(True).alias("_marker"))
         rows = out.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
@@ -110,11 +105,6 @@ class EventStreamJob:
 
     def result(self, schema=None) -> DataFrame:
         """The current result: per match, the rows of the latest batch that touched it."""
-        if self.per_match is None:
-            cur = resolved(self.log)
-            if cur is None:
-                return self.spark.createDataFrame([], schema)
-            return self.finish(cur)
         rows = self.results.read()
         if rows is None:
             return self.spark.createDataFrame([], schema)
@@ -125,14 +115,20 @@ class EventStreamJob:
         return self.finish(cur)
 
 
-def flatten_events_job(spark: SparkSession, root: str, table: str = "events") -> EventStreamJob:
-    """Events (or shots, or passes) resolved from the wide landing log when read."""
-    pick = {
-        "events": lambda cur: cur.select(*S.EVENTS.fieldNames()),
-        "shots": lambda cur: cur.where("_is_shot").select(*S.SHOTS.fieldNames()),
-        "passes": lambda cur: cur.where("_is_pass").select(*S.PASSES.fieldNames()),
-    }[table]
-    return EventStreamJob(spark, root, wide_rows, finish=pick)
+class EventTablesJob(EventStreamJob):
+    """Event documents into stored events, shots and passes tables, in which each batch replaces the matches it touched."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, wide_rows)
+        self.tables = MatchTables(spark, f"{self.root}/tables", {name: S.FLAT_TABLES[name] for name in ("events", "shots", "passes")})
+
+    def apply_batch(self, batch: DataFrame, batch_id: int | str) -> None:
+        touched = self.log_batch(batch, batch_id)
+        self.tables.replace(touched, event_tables(checkpointed(resolved(self.log, touched))))
+
+    def result(self, table: str = "events") -> DataFrame:
+        """One of the stored tables as it is now."""
+        return self.tables.read(table)
 
 
 def team_match_xg_job(spark: SparkSession, root: str) -> EventStreamJob:
@@ -180,10 +176,10 @@ def incremental_match_merge(spark: SparkSession, event_docs: DataFrame, root: st
     the batch, decides what is new, so landings of one time, late ones and those of a
     stopped run all arrive, and none twice.
     """
-    job = flatten_events_job(spark, root)
+    job = EventTablesJob(spark, root)
     ledger = AppliedLandings(spark, f"{job.root}/applied")
     batch_id, landings = ledger.pending(event_docs)
     if not landings.isEmpty():
         job.apply_batch(event_docs.join(landings, ["file_name", "landed_at"], "left_semi"), batch_id)
         ledger.complete(batch_id, landings)
-    return job.result(S.EVENTS)
+    return job.result()

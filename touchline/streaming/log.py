@@ -6,7 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from touchline.plans.store import new_version_id
 from touchline.session import checkpointed
 from touchline.sources.tables import stored
 
@@ -50,6 +52,46 @@ class LandingLog:
         return rows.drop("batch", "bucket")
 
 
+class MatchTables:
+    """Stored tables of rows by match, of which a batch replaces the matches it touched in all tables at once.
+
+    Rows lie in buckets by match. A touched bucket is written anew in each table, as
+    `<root>/<table>/version=<id>/bucket=<b>`. One marker, written last, then names the new version of all these
+    buckets. Readers see each bucket's newest version only, so a stopped batch changes nothing and
+    replaced rows are gone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType], buckets: int = 256):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("match_id"), F.lit(self.buckets)).cast("int")
+
+    def read(self, table: str, buckets: list[int] | None = None) -> DataFrame:
+        """The table's current rows, or only those of the given buckets."""
+        schema, published = self.schemas[table], stored(self.spark, f"{self.root}/published")
+        if published is None:
+            return self.spark.createDataFrame([], schema)
+        newest = published.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+        wanted = [f"{r.version}/{r.bucket}" for r in newest if buckets is None or r.bucket in buckets]
+        rows = self.spark.read.schema(StructType([*schema.fields, StructField("version", StringType()), StructField("bucket", IntegerType())]))
+        return rows.parquet(f"{self.root}/{table}").where(F.concat_ws("/", "version", "bucket").isin(wanted)).select(*schema.fieldNames())
+
+    def replace(self, matches: DataFrame, tables: dict[str, DataFrame]) -> None:
+        """Replace all rows of `matches` (match_id) by those in `tables`."""
+        version = new_version_id()
+        touched = [r.bucket for r in matches.select(self._bucket().alias("bucket")).distinct().collect()]
+        ids = matches.select(F.col("match_id").alias("replaced"))
+        for name, rows in tables.items():
+            old = self.read(name, touched)
+            kept = old.join(ids, old["match_id"].eqNullSafe(ids["replaced"]), "left_anti")
+            kept.unionByName(rows.select(*old.columns)).withColumn("bucket", self._bucket()).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{name}/version={version}")
+        self.spark.createDataFrame([(version, b) for b in touched], "version string, bucket int").coalesce(1).write.mode("append").parquet(f"{self.root}/published")
+
+
 class AppliedLandings:
     """Which landings (file_name, landed_at) a merge has applied, one folder per completed batch."""
 
