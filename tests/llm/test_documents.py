@@ -183,18 +183,27 @@ def test_language_model_uses_long_contexts(spark, docs, texts, order):
     assert ngram_lm.score_texts(short, F.lit(True), order=order).count() == 2
 
 
-def test_contamination_matches_brute_force(spark, docs, texts):
+@pytest.mark.parametrize("chars", [100, 16_000_000])
+def test_contamination_matches_brute_force(spark, docs, texts, monkeypatch, chars):
+    monkeypatch.setattr(decontamination, "CHARS_PER_PASS", chars)
     long = texts[70].split()
-    items = {1: " ".join(long[3000:3030]), 2: " ".join([*long[50:90], "other", "words"]), 3: "Not in, any document at all, this one", 4: None, 5: "", 6: texts[1], 7: "ka lo", 8: " ".join(texts[5].upper().split()[6:30])}
+    items = {1: " ".join(long[3000:3030]), 2: " ".join([*long[50:90], "other", "words"]), 3: "Not in, any document at all, this one", 4: None, 5: "", 6: texts[1],
+             7: "ka lo", 8: " ".join(texts[5].upper().split()[6:30]), 9: "!" + ", ".join(long[4000:4004]) + "?", 10: " ".join(long[4000:4004]), 11: "zzz", 12: long[7]}
     found = {(r.doc_id, r.item_id): r.containment for r in decontamination.contaminated(docs, spark.createDataFrame(list(items.items()), "item_id bigint, text string")).collect()}
+
+    def grams(text, n):
+        plain = "".join(c.lower() if c.isascii() and c.isalnum() else " " if c.isascii() else c for c in text or "").split()
+        return {tuple(plain[i : i + n]) for i in range(len(plain) - n + 1)}, len(plain)
+
     expected = {}
     for i, item in items.items():
-        own = decontamination.shingle_texts(item, 5)
+        n = min(5, grams(item, 1)[1])
+        own = grams(item, n)[0] if n else ()
         for d, t in texts.items():
-            share = len(own & decontamination.shingle_texts(t, 5)) / len(own) if own else 0
+            share = len(own & grams(t, n)[0]) / len(own) if own else 0
             if share >= 0.8:
                 expected[d, i] = share
-    assert found == expected and (70, 1) in found and (71, 2) in found
+    assert found == expected and {(70, 1), (71, 2), (70, 9), (71, 10)} <= set(found)
 
 
 def test_languages_are_told_apart_and_mixed(spark):

@@ -18,8 +18,10 @@ from touchline.llm.wordhash import LOWER, PUNCTUATION, SPACE, inside, mix, runs,
 # Bytes that separate words here: white space and ASCII punctuation.
 _SEPARATORS = SPACE | PUNCTUATION
 
-# Items that one pass over the documents searches; their sketches go to every task.
+# Items that one pass over the documents searches, and how many characters they may have in all (a longer
+# item is searched alone); their sketches go to every task.
 ITEMS_PER_PASS = 20_000
+CHARS_PER_PASS = 16_000_000
 
 # MinHash functions. Where a document holds 0.8 of an item, each finds it with a probability
 # of at least 0.5, so all of them miss with less than 0.5**24 < 1e-7.
@@ -49,28 +51,40 @@ class _SizeClass:
 
 @dataclass
 class _Sketches:
+    """Long items by size class; items shorter than a shingle by their number of words: their hashes in order, and which they are."""
+
     classes: list[_SizeClass]
-    short: dict[bytes, list[int]]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+def _width(shingles: set[bytes]) -> int:
+    """The number of words in each shingle of an item."""
+    return next(iter(shingles)).count(b" ") + 1
+
+
+def _hashes(shingles: set[bytes], k: int) -> np.ndarray:
+    return np.concatenate([runs(w.hashes(), k)[w.first[:-1]] for w in words(pa.array([s.decode() for s in shingles]))])
 
 
 def _sketches(shingles: list[set[bytes]], k: int) -> _Sketches:
-    """Partition the items by size and index their MinHash values; items shorter than a shingle by their words."""
-    members, short = defaultdict(list), defaultdict(list)
+    """Partition the items by size and index their MinHash values; items shorter than a shingle by one hash."""
+    members, few = defaultdict(list), defaultdict(list)
     for i, own in enumerate(shingles):
-        if own and next(iter(own)).count(b" ") + 1 < k:
-            short[next(iter(own))].append(i)
+        if own and (n := _width(own)) < k:
+            few[n].append((_hashes(own, n)[0], i))
         elif own:
             members[(len(own) - 1).bit_length()].append(i)
     classes = []
     for power, items in sorted(members.items()):
         minima = []
         for i in items:
-            own = np.concatenate([runs(w.hashes(), k)[w.first[:-1]] for w in words(pa.array([s.decode() for s in shingles[i]]))])
+            own = _hashes(shingles[i], k)
             minima.append([mix(own ^ s).min() for s in _SEEDS])
         columns = np.array(minima, np.uint64).T
         order = [c.argsort(kind="stable") for c in columns]
         classes.append(_SizeClass(max(1, (1 << power) // 4), [c[o] for c, o in zip(columns, order, strict=True)], [np.array(items)[o] for o in order]))
-    return _Sketches(classes, dict(short))
+    short = {n: tuple(np.array(c, kind) for c, kind in zip(zip(*sorted(own), strict=True), (np.uint64, np.int64), strict=True)) for n, own in few.items()}
+    return _Sketches(classes, short)
 
 
 def _candidates(column: pa.Array, known: _Sketches, k: int) -> Iterator[tuple[int, int]]:
@@ -79,14 +93,18 @@ def _candidates(column: pa.Array, known: _Sketches, k: int) -> Iterator[tuple[in
     For each size class the document's shingles are cut into pieces of a quarter of the
     class's size. A piece that holds an item's smallest shingle shows it as its own minimum
     unless one of the few shingles around the item is smaller, however long the document is.
+    Items of fewer than k words are looked up among all runs of as many words.
     """
     for w in words(column, _SEPARATORS, LOWER):
-        counts = np.diff(w.first)
-        if known.short:
-            for text in np.flatnonzero((counts > 0) & (counts < k)).tolist():
-                own = next(iter(shingle_texts(column[w.row + text].as_py(), k)))
-                yield from ((w.row + text, item) for item in known.short.get(own, ()))
-        own = runs(w.hashes(), k)[inside(w.first, k)]
+        hashes, counts = w.hashes(), np.diff(w.first)
+        for n, (values, items) in known.short.items():
+            here = inside(w.first, n)
+            own = runs(hashes, n)[here]
+            low, high = (np.searchsorted(values, own, side) for side in ("left", "right"))
+            hit = np.flatnonzero(low < high)
+            where = w.text_of_word()[: len(here)][here][hit] + w.row
+            yield from {(int(row), int(i)) for row, a, b in zip(where, low[hit], high[hit], strict=True) for i in items[a:b]}
+        own = runs(hashes, k)[inside(w.first, k)]
         if not len(own):
             continue
         counts = np.maximum(counts - k + 1, 0)
@@ -108,17 +126,17 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, least: flo
     """(doc_id, item_id, containment) for each document that holds at least `least` of an item's shingles.
 
     items: (item_id, text). Texts are compared in lower case (A-Z) without ASCII
-    punctuation. A text shorter than a shingle is one shingle, so a shorter item matches only
-    documents of the same words. Items without words match nothing, and so do null and empty
+    punctuation. An item with fewer words than a shingle is found wherever a document has all its
+    words in a row. Items without words match nothing, and so do null and empty
     documents. Rows that repeat are reported as often.
     An empty table on either side gives no rows; other columns are ignored.
 
-    Every item is searched in every whole document: blocks of at most ITEMS_PER_PASS items
-    go to the tasks, and the documents are never shuffled. Candidates from the MinHash
+    Every item is searched in every whole document: blocks of at most ITEMS_PER_PASS items and
+    CHARS_PER_PASS characters go to the tasks, and the documents are never shuffled. Candidates from the MinHash
     search are confirmed with the shingles themselves.
     """
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}, containment double"
-    found, block = [], []
+    found, block, chars = [], [], 0
 
     def search(rows: list) -> DataFrame:
         ids, shingles = [r["item_id"] for r in rows], [shingle_texts(r["text"], shingle) for r in rows]
@@ -127,10 +145,11 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, least: flo
         def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, shingles, sketches = known.value
             for b in parts:
-                hits, row_read, own = [], -1, set()
-                for row, item in sorted(_candidates(b["text"], sketches, shingle)):
-                    if row != row_read:
-                        row_read, own = row, shingle_texts(b["text"][row].as_py(), shingle)
+                hits, read, own = [], None, set()
+                found = ((row, _width(shingles[item]), item) for row, item in _candidates(b["text"], sketches, shingle))
+                for row, width, item in sorted(found):
+                    if (row, width) != read:
+                        read, own = (row, width), shingle_texts(b["text"][row].as_py(), width)
                     share = len(shingles[item] & own) / len(shingles[item])
                     if share >= least:
                         hits.append((row, ids[item], share))
@@ -141,10 +160,12 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, least: flo
 
     item_type = to_arrow_type(items.schema["item_id"].dataType)
     for row in items.select("item_id", "text").toLocalIterator():
-        block.append(row)
-        if len(block) == ITEMS_PER_PASS:
+        size = len(row["text"] or "")
+        if block and (len(block) == ITEMS_PER_PASS or chars + size > CHARS_PER_PASS):
             found.append(search(block))
-            block = []
+            block, chars = [], 0
+        block.append(row)
+        chars += size
     if block or not found:
         found.append(search(block))
     return reduce(DataFrame.unionByName, found)
