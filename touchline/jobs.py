@@ -192,6 +192,13 @@ def event_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.event_type_mix(fl.current_events(_event_docs(spark, data_dir), cols))
 
 
+def event_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the provider sends, by event type, to notice changes of the format."""
+    from touchline.operators import fields
+
+    return fields.event_field_catalog(_event_docs(spark, data_dir))
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = key_tables(spark, data_dir)
     others = {n: tables[n] for n in ("matches", "players", "lineups")}
@@ -403,6 +410,11 @@ def team_season_xg(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.team_season_xg(summary)
 
 
+def league_table_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's points and place after every match date of a season."""
+    return seasons.league_table_by_date(_matches(spark, data_dir))
+
+
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = {k: v for k, v in fl.event_columns().items() if k in ("player_id",)}
     events = fl.current_events(_event_docs(spark, data_dir), cols)
@@ -460,6 +472,13 @@ def match_expected_points(spark: SparkSession, data_dir: str) -> DataFrame:
                                       fl.current_events(_event_docs(spark, data_dir), columns, needs=("shot",)))
 
 
+def timed_press_regains(spark: SparkSession, data_dir: str, seconds: int = 5) -> DataFrame:
+    """How often each team has the ball within seconds of a pressure, beside the count by event indexes."""
+    from touchline.operators import possession
+
+    return possession.timed_press_regains(_event_docs(spark, data_dir), seconds)
+
+
 def expected_threat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """What having the ball is worth in each zone of the pitch."""
     from touchline.operators import threat

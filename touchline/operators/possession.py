@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import text
+from touchline.functions.expressions import round_div, text
 from touchline.operators import flatten as fl
+from touchline.operators import kpis
 from touchline.operators.playing_time import clock_seconds
 from touchline.session import checkpointed
 
@@ -56,3 +57,24 @@ def possession_chains(event_docs: DataFrame) -> DataFrame:
         F.max_by(F.coalesce(F.col("event_type") == "Shot", F.lit(False)), order).alias("ended_in_shot"))
     zone = F.when(F.col("x") < 40, "defensive").when(F.col("x") < 80, "middle").otherwise("attacking")
     return chains.select("match_id", "period", "possession", "team", zone.alias("start_zone"), "n_events", "duration_seconds", "ended_in_shot")
+
+
+def timed_press_regains(event_docs: DataFrame, seconds: int = 5) -> DataFrame:
+    """Per team: pressures, those after which it has the ball within `seconds`, and those that the five-event band counts.
+
+    A pressure is regained if its team lacks the ball at that moment and has it at a later event of the
+    same match and period. One with no team, time or team on the ball counts but is never regained.
+    """
+    columns = fl.event_columns()
+    wanted = {k: columns[k] for k in ("event_id", "index", "period", "timestamp", "event_type", "team")}
+    wanted |= {"holder": text(fl._j().possession_team.getField("name"))}
+    events = checkpointed(fl.current_events(event_docs, wanted, needs=("possession",)))
+    timed = events.withColumn("at", (clock_seconds(F.col("timestamp")) * 1000).cast("bigint")).where("match_id is not null and period is not null and at is not null")
+    soon = Window.partitionBy("match_id", "period").orderBy("at").rangeBetween(1, 1000 * seconds)
+    later = timed.select("event_type", "team", "holder", F.collect_set("holder").over(soon).alias("holders")).where("event_type = 'Pressure'")
+    regained = later.where((F.col("holder") != F.col("team")) & F.array_contains("holders", F.col("team")))
+    approximate = kpis.pressure_success(events)
+    rows = approximate.select("team", F.lit(1).alias("pressures"), F.lit(0).alias("regains"), F.col("success").alias("approximate")).unionByName(
+        regained.select("team", F.lit(0).alias("pressures"), F.lit(1).alias("regains"), F.lit(0).alias("approximate")))
+    sums = rows.groupBy("team").agg(F.sum("pressures").alias("pressures"), F.sum("regains").alias("regains"), F.sum("approximate").alias("approximate_regains"))
+    return sums.withColumn("regain_pct", round_div(F.col("regains") * 100, F.col("pressures"), 1))

@@ -8,7 +8,9 @@ join only moves the much smaller match table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -85,3 +87,31 @@ def approx_xg_quantiles_by_team(shots: DataFrame, accuracy: int = 1000) -> DataF
         .agg(F.count("*").cast("bigint").alias("n_shots"), q.alias("_q"))
         .select("team", "n_shots", F.col("_q")[0].alias("xg_p50"), F.col("_q")[1].alias("xg_p90"))
     )
+
+
+def league_table_by_date(matches: DataFrame) -> DataFrame:
+    """Each season's table after every date with a match: a row for each team that has played by then.
+
+    Teams with equal points, goal difference and goals share a place. A team's results are first added up
+    by date; the table of a date then needs only running sums of them.
+    """
+    played = matches.where(" and ".join(f"{c} is not null" for c in ("match_date", "home_team", "away_team", "home_score", "away_score")))
+
+    def side(own: str, other: str) -> DataFrame:
+        scored, conceded = F.col(f"{own}_score"), F.col(f"{other}_score")
+        points = F.when(scored > conceded, 3).when(scored == conceded, 1).otherwise(0)
+        return played.select(*SEASON, "match_date", F.col(f"{own}_team").alias("team"), points.alias("points"), (scored - conceded).alias("goal_difference"), scored.alias("goals_for"))
+
+    sums = ["played", "points", "goal_difference", "goals_for"]
+    days = side("home", "away").unionByName(side("away", "home")).groupBy(*SEASON, "team", "match_date").agg(
+        F.count(F.lit(1)).alias("played"), *[F.sum(c).alias(c) for c in sums[1:]])
+    dates = played.groupBy(*SEASON).agg(F.collect_set("match_date").alias("dates"))
+    teams = days.groupBy(*SEASON, "team").agg(F.min("match_date").alias("first"))
+    same = reduce(lambda a, b: a & b, [teams[c].eqNullSafe(dates[c]) for c in SEASON])
+    listed = teams.join(dates, same).select(*[teams[c] for c in SEASON], "team", F.explode(F.filter("dates", lambda d: d >= F.col("first"))).alias("match_date"))
+    rows = days.unionByName(listed.select("*", *[F.lit(0).alias(c) for c in sums]))
+    so_far = Window.partitionBy(*SEASON, "team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    table = rows.groupBy(*SEASON, "team", "match_date").agg(*[F.sum(c).alias(c) for c in sums]).select(
+        *SEASON, "team", "match_date", *[F.sum(c).over(so_far).cast("bigint").alias(c) for c in sums])
+    best = Window.partitionBy(*SEASON, "match_date").orderBy(*[F.desc(c) for c in sums[1:]])
+    return table.select(*SEASON, "match_date", "team", F.rank().over(best).cast("bigint").alias("place"), *sums)
