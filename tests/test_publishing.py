@@ -91,6 +91,15 @@ def test_a_load_that_fails_its_checks_keeps_tables_and_snapshots(spark):
     assert store.read("player_shooting_stats").first().total_shots == 1
 
 
+def test_a_catalog_shows_the_store_that_was_loaded_last(spark):
+    stores = [TableStore(spark, tempfile.mkdtemp(prefix="store-")) for _ in range(2)]
+    lists, none = docs_frame(spark, [("matches/1/1.json", 0, match(1))]), docs_frame(spark, [])
+    for n in (0, 1, 0):
+        events = docs_frame(spark, [("events/1.json", i, shot(f"e{i}", i)) for i in range(n + 1)])
+        reload.reload_tables(spark, lists, events, none, stores[n], "t_stores")
+        assert spark.table("t_stores.events").count() == n + 1
+
+
 def test_refreshed_views_equal_full_ones_and_parse_changed_matches_only(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
     lists = docs_frame(spark, [("matches/1/1.json", FIRST, i, match(i)) for i in range(1, 5)])

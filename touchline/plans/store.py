@@ -10,6 +10,7 @@ stay readable and whole.
 from __future__ import annotations
 
 import datetime
+import hashlib
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,22 +83,30 @@ class TableStore:
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/published")
 
 
+def _beside(store: TableStore, name: str) -> str:
+    """The name of a catalog table that belongs to one store, as a catalog may serve several."""
+    return f"{name}_{hashlib.sha1(store.root.encode()).hexdigest()[:8]}"
+
+
 def create_tables(spark: SparkSession, store: TableStore, database: str = "touchline") -> None:
     """Create those of the six catalog tables that are absent: typed, commented and without rows.
 
-    Each is a view of `<name>_versions`, where every version is a partition, at the version that the
-    store's newest marker names. The one marker switches all six. Existing tables stay as they are. A
-    database holds the tables of one store.
+    Each is a view of a table in which every version is a partition, at the version that the store's newest
+    marker names. So one marker switches all six. Existing tables stay as they are, unless they show another store.
     """
+    published = f"{database}.{_beside(store, 'published')}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{store.root}/catalog'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.published ({MARKER}) USING parquet LOCATION '{store.root}/published'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {published} ({MARKER}) USING parquet LOCATION '{store.root}/published'")
     for name, schema in S.FLAT_TABLES.items():
+        versions = f"{database}.{_beside(store, name)}"
         typed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         columns, comment = ", ".join(f"`{f.name}`" for f in schema.fields), S.TABLE_COMMENTS[name]
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name}_versions ({typed}, version string) USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {versions} ({typed}, version string) USING parquet "
                   f"PARTITIONED BY (version) LOCATION '{store.root}/{name}' COMMENT '{comment}'")
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} COMMENT '{comment}' AS SELECT {columns} "
-                  f"FROM {database}.{name}_versions WHERE version = (SELECT max(version) FROM {database}.published)")
+        shown = spark.catalog.tableExists(f"{database}.{name}") and spark.sql(f"SHOW CREATE TABLE {database}.{name}").first()[0]
+        if not shown or versions not in shown:
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} COMMENT '{comment}' AS SELECT {columns} "
+                      f"FROM {versions} WHERE version = (SELECT max(version) FROM {published})")
 
 
 def publish_in_catalog(spark: SparkSession, store: TableStore, database: str, version: str, row_counts: dict[str, int]) -> None:
@@ -108,14 +117,14 @@ def publish_in_catalog(spark: SparkSession, store: TableStore, database: str, ve
     catalog, not the store: no reader still needs them, and statistics cover two versions at most.
     """
     create_tables(spark, store, database)
-    before = store.published_version()
-    for name in S.FLAT_TABLES:
-        spark.sql(f"ALTER TABLE {database}.{name}_versions ADD IF NOT EXISTS PARTITION (version = '{version}')")
+    before, tables = store.published_version(), [f"{database}.{_beside(store, name)}" for name in S.FLAT_TABLES]
+    for table in tables:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (version = '{version}')")
     store.publish(version, row_counts)
-    spark.sql(f"REFRESH TABLE {database}.published")
-    for name in S.FLAT_TABLES:
-        for (partition,) in spark.sql(f"SHOW PARTITIONS {database}.{name}_versions").collect():
+    spark.sql(f"REFRESH TABLE {database}.{_beside(store, 'published')}")
+    for table in tables:
+        for (partition,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
             old = partition.split("=", 1)[1]
             if old not in (before, version):
-                spark.sql(f"ALTER TABLE {database}.{name}_versions DROP IF EXISTS PARTITION (version = '{old}')")
-        spark.sql(f"ANALYZE TABLE {database}.{name}_versions COMPUTE STATISTICS FOR ALL COLUMNS")
+                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (version = '{old}')")
+        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
