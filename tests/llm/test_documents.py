@@ -178,9 +178,13 @@ def test_language_model_uses_long_contexts(spark, docs, texts, order):
                 if before := grams[tuple(own[j - k : j])]:
                     p = 0.75 * p + 0.25 * grams[tuple(own[j - k : j + 1])] / before
             score += math.log10(p)
-        assert found[i].score == pytest.approx(score, abs=1e-6)
+        # Each stored probability is off by half a step at most.
+        assert found[i].score == pytest.approx(score, abs=1e-6 + len(own) / (2 * ngram_lm.STEPS))
     short = spark.createDataFrame([(1, ""), (2, None)], "doc_id bigint, text string")
     assert ngram_lm.score_texts(short, F.lit(True), order=order).count() == 2
+    untrained = by_id(ngram_lm.score_texts(docs, F.lit(False), order=order, bucket_bytes=4000))
+    # Without training texts all tokens share one chance, which the smoothing makes certain.
+    assert all(untrained[i].score == pytest.approx(0, abs=1e-9) for i in tokens)
 
 
 @pytest.mark.parametrize("chars", [100, 16_000_000])

@@ -1,20 +1,22 @@
-"""Language-model scores from n-gram tries in Elias-Fano form."""
+"""Language-model scores from n-gram tries with Elias-Fano pointers and quantised probabilities."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.buckets import BUCKET_BYTES, answered, exchange, in_buckets, questions, signed, word_hashes
+from touchline.llm.buckets import answered, exchange, in_buckets, questions, questions_after, signed, word_hashes
 from touchline.llm.wordhash import LOWER, runs
 
+BUCKET_BYTES = 16_000_000
+
 # Stands for the end of a text among the word hashes.
 END = np.uint64(0x5BD1E9955BD1E995)
 
@@ -24,53 +26,46 @@ ADDED = 0.1
 # Share of a longer n-gram's relative frequency in a token's probability.
 WEIGHT = 0.25
 
+# Stored log10 probabilities are whole multiples of -1 / STEPS in 16 bits, down to -21.8.
+STEPS = 3000
 
-# Values that are looked up at a time.
-SEARCHED = 1 << 16
+# n-grams up to this length are first asked for by short hashes.
+SHORT = 3
 
 
 class EliasFano:
-    """A sorted array of distinct integers below `universe`, stored in about 2 + log2(universe / n) bits each.
+    """A sorted array of integers, repeats included, in about 2 + log2(last / n) bits each.
 
     Each value's upper part is a one bit after as many zero bits as the part says; its lower
     part is stored as it is, in whole bytes. Arrays are written to a file and mapped.
     """
 
-    def __init__(self, values: np.ndarray, universe: int, folder: str) -> None:
-        self.n = n = len(values)
-        shift = max(0, (universe // max(n, 1)).bit_length() - 1)
-        self.shift, self.mask = np.uint64(min(shift, 63)), np.uint64((1 << min(shift, 63)) - 1)
-        kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if shift <= 8 * np.dtype(k).itemsize)
-        bits = np.zeros(-(-((universe >> int(self.shift)) + n + 64) // 64) * 64, np.uint8)
-        bits[(values >> self.shift).astype(np.int64) + np.arange(n)] = 1
-        packed = np.packbits(bits).reshape(-1, 8)
-        self.low = mapped((values & self.mask).astype(kind), folder)
-        self.bits = mapped(packed, folder)
-        self.zeros = mapped(np.concatenate([[0], np.cumsum(64 - np.bitwise_count(packed).sum(1, dtype=np.int64))]), folder)
-
-    def _before_zero(self, k: np.ndarray) -> np.ndarray:
-        """How many values stand before the k-th zero bit; none for k = 0."""
-        word = np.maximum(np.searchsorted(self.zeros, k, "left") - 1, 0)
-        seen = np.cumsum(1 - np.unpackbits(self.bits[word], axis=1), axis=1, dtype=np.uint8)
-        at = word * 64 + (seen < (k - self.zeros[word])[:, None]).sum(1)
-        return np.where(k > 0, at + 1 - k, 0)
-
-    def successor(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each x the index of the first value not below it among those with its upper part, and whether they are equal."""
-        if not self.n:
-            return np.zeros(len(x), np.int64), np.zeros(len(x), bool)
-        found = [self._search(x[i : i + SEARCHED]) for i in range(0, len(x) or 1, SEARCHED)]
-        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-
-    def _search(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        high, low = (x >> self.shift).astype(np.int64), x & self.mask
-        a, end = self._before_zero(high), self._before_zero(high + 1)
-        b = end
-        while (left := a < b).any():
-            middle = (a + b) // 2
-            less = self.low[np.minimum(middle, self.n - 1)] < low
-            a, b = np.where(left & less, middle + 1, a), np.where(left & ~less, middle, b)
-        return a, (a < end) & (self.low[np.minimum(a, self.n - 1)] == low)
+    def __init__(self, values: np.ndarray, folder: str) -> None:
+        n, universe = len(values), int(values[-1]) + 1
+        self.shift = max(0, (universe // n).bit_length() - 1)
+        bits = np.zeros(((universe >> self.shift) + n + 64) // 64 * 64, np.uint8)
+        bits[(values >> self.shift) + np.arange(n)] = 1
+        packed = np.packbits(bits, bitorder="little").view(np.uint64)
+        self.words = mapped(packed, folder)
+        self.before = mapped(np.concatenate([[0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)]), folder)
+        self.low = mapped(narrow(values & ((1 << self.shift) - 1)), folder)
+
+    def at(self, i: np.ndarray) -> np.ndarray:
+        """The values at these indexes: where the i-th one bit stands tells the upper part."""
+        word = np.searchsorted(self.before, i, "right") - 1
+        left, bits, place = i - self.before[word], self.words[word], word * 64
+        for half in (32, 16, 8, 4, 2, 1):
+            ones = np.bitwise_count(bits & np.uint64((1 << half) - 1))
+            later = left >= ones
+            left -= ones * later
+            bits >>= (later * half).astype(np.uint64)
+            place += later * half
+        return ((place - i) << self.shift) | self.low[i]
+
+
+def narrow(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest unsigned type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
 def mapped(values: np.ndarray, folder: str) -> np.ndarray:
@@ -83,105 +78,189 @@ def mapped(values: np.ndarray, folder: str) -> np.ndarray:
 
 @dataclass
 class Level:
-    """The n-grams of one length with their counts in all training texts: each is its context's
-    index in the level above times the number of words, plus its last word."""
-
-    grams: EliasFano
-    counts: np.ndarray
+    """The n-grams of one length: each context's next words in order, with their probabilities.
 
-    @classmethod
-    def of(cls, keys: np.ndarray, universe: int, counts: np.ndarray, folder: str) -> Level:
-        return cls(EliasFano(keys, universe, folder), mapped(counts, folder))
+    starts[c] is where the words after context c begin, c being its index in the level above.
+    """
 
-    def find(self, keys: np.ndarray, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each n-gram's index, or -1, and its count."""
-        at, found = self.grams.successor(keys)
-        found &= possible
-        counts = np.zeros(len(keys), np.int64)
-        counts[found] = self.counts[at[found]]
-        return np.where(found, at, -1), counts
+    starts: EliasFano
+    words: np.ndarray
+    log_p: np.ndarray
+
+    def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each context the index of its first next word not below `word`, and whether it is that word."""
+        a, end = self.starts.at(context), self.starts.at(context + 1)
+        at, b, open_ = a.copy(), end.copy(), np.flatnonzero(end > a)
+        while len(open_):
+            middle = (at[open_] + b[open_]) // 2
+            less = self.words[middle] < word[open_]
+            at[open_[less]] = middle[less] + 1
+            b[open_[~less]] = middle[~less]
+            open_ = open_[at[open_] < b[open_]]
+        found = at < end
+        found[found] = self.words[at[found]] == word[found]
+        return at, found
 
 
-def tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens, A-Z in lower case, each text with an end; and each text's first token."""
-    hashes, first = word_hashes(table["text"], LOWER)
-    return np.insert(hashes, first[1:], END), first + np.arange(len(first))
+@dataclass
+class Trie:
+    """A language model by levels of n-grams; words are numbers, and unseen ones have the probability `unseen`."""
+
+    folder: str
+    unseen: float
+    levels: list[Level] = field(default_factory=list)
+
+    def add(self, contexts: int, context: np.ndarray, word: np.ndarray, log_p: np.ndarray) -> None:
+        """A level with the given n-grams, sorted by context and word, under the `contexts` n-grams of the last one."""
+        starts = np.concatenate([[0], np.cumsum(np.bincount(context, minlength=contexts))])
+        quantised = np.minimum(np.rint(-log_p * STEPS), 65535).astype(np.uint16)
+        self.levels.append(Level(EliasFano(starts, self.folder), mapped(narrow(word), self.folder), mapped(quantised, self.folder)))
+
+    def score(self, word: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Each token's log10 probability after the tokens before it in its text.
+
+        It is that of the longest n-gram in the trie that ends there, less what each longer context
+        that is in the trie, but never before this token, takes away.
+        """
+        log_p, context = np.full(len(word), self.unseen), np.zeros(len(word), np.int64)
+        for k, level in enumerate(self.levels):
+            known = np.flatnonzero(context >= 0)
+            at, found = level.find(context[known], word[known])
+            log_p[known[found]] = level.log_p[at[found]] / -STEPS
+            if k:
+                log_p[known[~found]] += np.log10(1 - WEIGHT)
+            context = np.full(len(word) + 1, -1)
+            context[known[found] + 1] = at[found]
+            context[first] = -1
+            context = context[:-1]
+        return log_p
 
 
 @dataclass
-class Grams:
-    """A bucket's distinct n-grams of one length: hashes, counts in its training texts, where
-    one of them ends, and for each n-gram in order where it ends and which one it is."""
+class Tokens:
+    """A bucket's tokens as hashes, A-Z in lower case, each text with an end; text i has tokens first[i] to first[i + 1]."""
 
-    keys: np.ndarray
-    counts: np.ndarray
-    example: np.ndarray
-    last: np.ndarray
-    which: np.ndarray
+    hashes: np.ndarray
+    first: np.ndarray
 
+    @classmethod
+    def of(cls, table: pa.Table) -> Tokens:
+        hashes, first = word_hashes(table["text"], LOWER)
+        return cls(np.insert(hashes, first[1:], END), first + np.arange(len(first)))
 
-def _grams(table: pa.Table, hashes: np.ndarray, first: np.ndarray, order: int) -> Iterator[Grams]:
-    learn = np.repeat(table["learn"].to_numpy(), np.diff(first))
-    place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
-    for k in range(1, order + 1):
-        last = np.flatnonzero(place >= k - 1)
-        grams = hashes if k == 1 else runs(hashes, k)[last - k + 1]
-        keys, example, which = np.unique(grams, return_index=True, return_inverse=True)
-        yield Grams(keys, np.bincount(which, learn[last], len(keys)).astype(np.int64), last[example], last, which)
+    def each(self, of_text: np.ndarray) -> np.ndarray:
+        return np.repeat(of_text, np.diff(self.first))
 
+    def grams(self, k: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the n-grams of k tokens begin, and the leading bits of their hashes."""
+        begin = np.flatnonzero(np.arange(len(self.hashes)) + k <= self.each(self.first[1:]))
+        keys = self.hashes if k == 1 else runs(self.hashes, k)
+        return begin, keys[begin] & ~np.uint64((1 << (64 - bits)) - 1)
 
-def _counts(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket's distinct n-grams of all lengths, in the order of their hashes, and their counts in its training texts."""
-    found = list(_grams(table, *tokens(table), order))
-    keys, counts = np.concatenate([g.keys for g in found]), np.concatenate([g.counts for g in found])
-    by_key = np.argsort(keys)
-    return keys[by_key], counts[by_key]
 
+def _short(tokens: Tokens, order: int, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Where n-grams of two and more tokens begin, up to SHORT, and all their hashes."""
+    found = [tokens.grams(k, bits) for k in range(2, min(order, SHORT) + 1)]
+    return [begin for begin, _ in found], np.concatenate([np.zeros(0, np.uint64), *(keys for _, keys in found)])
 
-def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[None, list[np.ndarray]]:
-    """Each n-gram's count in all buckets."""
-    _, which = np.unique(keys, return_inverse=True)
-    return None, [np.bincount(which, counts).astype(np.int64)[which]]
+
+def _shared(keys: np.ndarray) -> tuple[None, list[np.ndarray]]:
+    """Which keys several buckets have."""
+    by_key = np.argsort(keys)
+    same = np.diff(keys[by_key]) == 0
+    found = np.zeros(len(keys), bool)
+    found[by_key[1:][same]] = found[by_key[:-1][same]] = True
+    return None, [found]
 
 
-def _scores(table: pa.Table, answers: pa.Table, order: int, total: int, distinct: int) -> pa.Table:
-    """Scores of a bucket's texts by the part of the model that they need.
+def _counts(tokens: Tokens, learn: np.ndarray, order: int, bits: int, shared: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hashes of all distinct n-grams, their counts in the bucket's training texts and whether other buckets may have them.
 
-    The trie has the n-grams of these texts that any training text has, with their counts over
-    the whole corpus. All probabilities are computed from the counts it answers.
+    shared: for each length from two to SHORT, whether the n-gram that begins at a token may be elsewhere.
+    A longer one can only be there if all those in it are.
     """
-    known, totals = _counts(table, order)[0], answered(answers, np.int64)[0]
-    hashes, first = tokens(table)
-    texts = first[:-1]
+    learn, marked = tokens.each(learn).astype(np.uint64), []
+    for k in range(1, order + 1):
+        begin, keys = tokens.grams(k, bits)
+        elsewhere = np.full(len(begin), k == 1)
+        if shared and k > 1:
+            inner = shared[min(k, SHORT) - 2]
+            elsewhere = np.all([inner[begin + i] for i in range(max(k - SHORT, 0) + 1)], axis=0)
+        # The hashes' last bits are free.
+        marked.append(keys | elsewhere.astype(np.uint64) << np.uint64(1) | learn[begin])
+    marked = np.sort(np.concatenate(marked))
+    starts = np.flatnonzero(np.diff(marked >> np.uint64(2), prepend=~np.uint64(0)))
+    counts = np.add.reduceat(marked & np.uint64(1), starts).astype(np.int64)
+    return marked[starts] >> np.uint64(2) << np.uint64(2), counts, (marked[starts] & np.uint64(2)) > 0
+
+
+def _asked(table: pa.Table, answers: pa.Table, order: int, short_bits: int, bits: int) -> tuple[np.ndarray, ...]:
+    """What other buckets may have too: hashes, counts here, and how many of the bucket's n-grams are left out before each."""
+    tokens = Tokens.of(table)
+    begins, keys = _short(tokens, order, short_bits)
+    elsewhere, = answered(answers, bool)
+    flags, shared = elsewhere[np.unique(keys, return_inverse=True)[1]], []
+    for begin in begins:
+        shared.append(np.zeros(len(tokens.hashes), bool))
+        shared[-1][begin], flags = flags[: len(begin)], flags[len(begin) :]
+    keys, counts, ask = _counts(tokens, table["learn"].to_numpy(), order, bits, shared)
+    return keys[ask], counts[ask], np.diff(np.flatnonzero(ask), prepend=-1) - 1
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray, left_out: np.ndarray) -> tuple[None, list[np.ndarray]]:
+    """Each n-gram's count in all buckets."""
+    _, which = np.unique(keys, return_inverse=True)
+    return None, [np.bincount(which, counts).astype(np.int64)[which], left_out]
+
+
+def _scores(table: pa.Table, answers: pa.Table, order: int, bits: int, total: int, distinct: int) -> pa.Table:
+    """Scores of a bucket's texts by the part of the model that they need: the n-grams of these
+    texts that any training text has, with probabilities from their counts over the whole corpus."""
+    tokens = Tokens.of(table)
+    known, counts, _ = _counts(tokens, table["learn"].to_numpy(), order, bits)
+    totals, left_out = answered(answers, np.int64, np.int64)
+    counts[np.cumsum(left_out + 1) - 1] = totals
+    vocabulary, word = np.unique(tokens.hashes, return_inverse=True)
+    texts, size = tokens.first[:-1], len(tokens.hashes)
     with tempfile.TemporaryDirectory() as folder:
-        for k, g in enumerate(_grams(table, hashes, first, order), 1):
-            if not len(g.last):
-                break
-            counts = totals[np.searchsorted(known, g.keys)]
-            seen = counts > 0
+        trie = Trie(folder, np.log10(ADDED / (total + ADDED * (distinct + 1))))
+        # By the token that an n-gram ends with: its index in the trie, its count and the token's probability.
+        context, times, contexts = np.zeros(size + 1, np.int64), np.full(size + 1, total), 1
+        for k in range(1, order + 1):
+            begin, keys = tokens.grams(k, bits)
+            by_key = np.argsort(keys)
+            keys, last = keys[by_key], begin[by_key] + k - 1
+            starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            n, one = counts[np.searchsorted(known, keys[starts])], last[starts]
+            if k == 1:
+                p = (n + ADDED) / (total + ADDED * (distinct + 1))
+            else:
+                before = times[one - 1]
+                p = np.where(before > 0, (1 - WEIGHT) * of_token[one] + WEIGHT * n / np.maximum(before, 1), of_token[one])
+            above = context[one - 1]
+            seen = np.flatnonzero((n > 0) & (above >= 0))
+            seen = seen[np.argsort(above[seen] * len(vocabulary) + word[one[seen]])]
+            trie.add(contexts, above[seen], word[one[seen]], np.log10(p[seen]))
+            index = np.full(len(starts), -1)
+            index[seen] = np.arange(len(seen))
+            repeats = np.diff(starts, append=len(keys))
+            context, times = np.full(size + 1, -1), np.zeros(size + 1, np.int64)
+            context[last], times[last], contexts = np.repeat(index, repeats), np.repeat(n, repeats), len(seen)
             if k == 1:
-                level, size = Level.of(g.keys[seen], 1 << 64, counts[seen], folder), max(int(seen.sum()), 1)
-                at, n = level.find(g.keys, np.ones(len(g.keys), bool))
-                log_p = np.log10((n + ADDED) / (total + ADDED * (distinct + 1)))
-                base, n_known = np.add.reduceat(log_p[g.which], texts), np.add.reduceat((n > 0)[g.which].astype(np.int64), texts)
-                of_token, word = log_p[g.which], at[g.which]
+                of_token = np.zeros(size)
+                of_token[last] = np.repeat(p, repeats)
+                base, n_known = np.add.reduceat(np.log10(of_token), texts), np.add.reduceat((times[:-1] > 0).astype(np.int64), texts)
             else:
-                before, last, times = context[g.example - 1], word[g.example], context_count[g.example - 1]
-                possible = (before >= 0) & (last >= 0)
-                places = np.where(possible, before * size + last, 0).astype(np.uint64)
-                entries, one = np.unique(places[seen], return_index=True)
-                level = Level.of(entries, max(int(before.max()) + 1, 1) * size, counts[seen][one], folder)
-                at, n = level.find(places, possible)
-                shorter = of_token[g.example]
-                of_token[g.last] = np.where(times > 0, np.log10((1 - WEIGHT) * 10**shorter + WEIGHT * n / np.maximum(times, 1)), shorter)[g.which]
-            context, context_count = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
-            context[g.last], context_count[g.last] = at[g.which], n[g.which]
-    return pa.table({"doc_id": table["doc_id"], "n_tokens": np.diff(first), "n_known": n_known, "base_score": base, "score": np.add.reduceat(of_token, texts)})
+                of_token[last] = np.repeat(p, repeats)
+            if not len(seen):
+                break
+        score = np.add.reduceat(trie.score(word, tokens.first), texts)
+    return pa.table({"doc_id": table["doc_id"], "n_tokens": np.diff(tokens.first), "n_known": n_known, "base_score": base, "score": score})
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
-        keys, n = np.unique(tokens(pa.Table.from_batches([b]))[0], return_counts=True)
+        keys, n = np.unique(Tokens.of(pa.Table.from_batches([b])).hashes, return_counts=True)
         yield pa.RecordBatch.from_arrays([signed(keys), pa.array(n)], ["gram", "n"])
 
 
@@ -191,20 +270,23 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, bucket_bytes: in
     Learns from all documents where `learn` holds. Tokens are the words between white space with A-Z in
     lower case, then one end. base_score is the log10 probability by single tokens, score by
     n-grams up to `order`: a token's probability is that of the next shorter n-gram, mixed with the relative
-    frequency after its context where the context was seen. Null and empty texts are just an end. Rows
-    that repeat count and are scored each; other columns are ignored. Without training texts every token
-    has the same probability.
-
-    Counts are exchanged once: each bucket of documents sends its distinct n-grams and gets
-    their totals back. Its trie holds what its texts ask for, in memory-mapped files that go when the
-    bucket is done.
+    frequency after its context where the context was seen. Probabilities in the model are rounded, which
+    moves a score by at most 1 / 6000 a token. Null and empty texts are just an end. Rows that repeat count and
+    are scored each; other columns are ignored. Without training texts every token has the same probability.
+
+    Each bucket of documents builds a trie of the n-grams its texts need, in memory-mapped files that go
+    when the bucket is done. Their counts over the corpus come from two exchanges. Short hashes tell
+    which n-grams other buckets may have; only those are then asked for. The hashes' lengths grow with
+    the corpus, so that one in some 16 million unseen n-grams is taken for another.
     """
     train = docs.where(learn).select("text")
     distinct, total = train.mapInArrow(_vocabulary, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     own = in_buckets(docs, F.coalesce(learn, F.lit(False)).alias("learn"), bucket_bytes=bucket_bytes)
-    totals = exchange(questions(own, lambda t: _counts(t, order)), _totals)
+    short_bits, bits = min(total.bit_length() + 6, 62), min(total.bit_length() + 26, 62)
+    shared = exchange(questions(own, lambda t: (np.unique(_short(Tokens.of(t), order, short_bits)[1]),)), _shared)
+    totals = exchange(questions_after(own, shared, lambda t, a: _asked(t, a, order, short_bits, bits)), _totals)
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = own.docs.groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(
-        lambda t, a: _scores(t, a, order, total, distinct), f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double"
+        lambda t, a: _scores(t, a, order, bits, total, distinct), f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double"
     )
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
