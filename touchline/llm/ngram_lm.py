@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.buckets import answered, exchange, in_buckets, questions, questions_after, signed, word_hashes
+from touchline.llm.buckets import Bucketed, answered, exchange, in_buckets, questions, questions_after, signed, word_hashes
 from touchline.llm.wordhash import LOWER, runs
 
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 8_000_000
 
 # Stands for the end of a text among the word hashes.
 END = np.uint64(0x5BD1E9955BD1E995)
@@ -43,24 +43,16 @@ class EliasFano:
     def __init__(self, values: np.ndarray, folder: str) -> None:
         n, universe = len(values), int(values[-1]) + 1
         self.shift = max(0, (universe // n).bit_length() - 1)
-        bits = np.zeros(((universe >> self.shift) + n + 64) // 64 * 64, np.uint8)
+        self.size = (universe >> self.shift) + n + 1
+        bits = np.zeros(self.size, np.uint8)
         bits[(values >> self.shift) + np.arange(n)] = 1
-        packed = np.packbits(bits, bitorder="little").view(np.uint64)
-        self.words = mapped(packed, folder)
-        self.before = mapped(np.concatenate([[0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)]), folder)
+        self.bits = mapped(np.packbits(bits), folder)
         self.low = mapped(narrow(values & ((1 << self.shift) - 1)), folder)
 
-    def at(self, i: np.ndarray) -> np.ndarray:
-        """The values at these indexes: where the i-th one bit stands tells the upper part."""
-        word = np.searchsorted(self.before, i, "right") - 1
-        left, bits, place = i - self.before[word], self.words[word], word * 64
-        for half in (32, 16, 8, 4, 2, 1):
-            ones = np.bitwise_count(bits & np.uint64((1 << half) - 1))
-            later = left >= ones
-            left -= ones * later
-            bits >>= (later * half).astype(np.uint64)
-            place += later * half
-        return ((place - i) << self.shift) | self.low[i]
+    def values(self) -> np.ndarray:
+        """All values: where a one bit stands, less the one bits before it, is the upper part."""
+        place = np.flatnonzero(np.unpackbits(self.bits, count=self.size))
+        return (place - np.arange(len(place)) << self.shift) | self.low
 
 
 def narrow(values: np.ndarray) -> np.ndarray:
@@ -88,15 +80,16 @@ class Level:
     log_p: np.ndarray
 
     def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each context the index of its first next word not below `word`, and whether it is that word."""
-        a, end = self.starts.at(context), self.starts.at(context + 1)
-        at, b, open_ = a.copy(), end.copy(), np.flatnonzero(end > a)
-        while len(open_):
-            middle = (at[open_] + b[open_]) // 2
-            less = self.words[middle] < word[open_]
-            at[open_[less]] = middle[less] + 1
-            b[open_[~less]] = middle[~less]
-            open_ = open_[at[open_] < b[open_]]
+        """For each context the index of its first next word not below `word`, or of its last one, and whether it is that word."""
+        starts = self.starts.values()
+        at, end = starts[context], starts[context + 1]
+        several = np.flatnonzero(end - at > 1)
+        a, b, wanted = at[several], end[several] - 1, word[several]
+        while (a < b).any():
+            middle = (a + b) // 2
+            less = self.words[middle] < wanted
+            a, b = np.where(less, np.minimum(middle + 1, b), a), np.where(less, b, middle)
+        at[several] = a
         found = at < end
         found[found] = self.words[at[found]] == word[found]
         return at, found
@@ -125,7 +118,11 @@ class Trie:
         log_p, context = np.full(len(word), self.unseen), np.zeros(len(word), np.int64)
         for k, level in enumerate(self.levels):
             known = np.flatnonzero(context >= 0)
-            at, found = level.find(context[known], word[known])
+            if k:
+                at, found = level.find(context[known], word[known])
+            else:
+                every = np.arange(word.max() + 1)
+                at, found = (a[word] for a in level.find(np.zeros_like(every), every))
             log_p[known[found]] = level.log_p[at[found]] / -STEPS
             if k:
                 log_p[known[~found]] += np.log10(1 - WEIGHT)
@@ -158,12 +155,37 @@ class Tokens:
         return begin, keys[begin] & ~np.uint64((1 << (64 - bits)) - 1)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's rows for one bucket as a single compressed row."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        batch = batch.sort_by("bucket")
+        buckets, starts = np.unique(batch["bucket"].to_numpy(), return_index=True)
+        rows = []
+        for a, b in zip(starts, np.append(starts, len(batch))[1:], strict=True):
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, batch.schema, options=options) as stream:
+                stream.write_batch(batch.slice(a, b - a))
+            rows.append(out.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(rows, pa.binary())], ["bucket", "rows"])
+
+
+def _unpacked(table: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(r.as_buffer()).read_all() for r in table["rows"])
+
+
 def _short(tokens: Tokens, order: int, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Where n-grams of two and more tokens begin, up to SHORT, and all their hashes."""
     found = [tokens.grams(k, bits) for k in range(2, min(order, SHORT) + 1)]
     return [begin for begin, _ in found], np.concatenate([np.zeros(0, np.uint64), *(keys for _, keys in found)])
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The sorted distinct keys; sorting is several times faster here than the hash table of np.unique."""
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=~keys[:1]) != 0]
+
+
 def _shared(keys: np.ndarray) -> tuple[None, list[np.ndarray]]:
     """Which keys several buckets have."""
     by_key = np.argsort(keys)
@@ -196,6 +218,7 @@ def _counts(tokens: Tokens, learn: np.ndarray, order: int, bits: int, shared: li
 
 def _asked(table: pa.Table, answers: pa.Table, order: int, short_bits: int, bits: int) -> tuple[np.ndarray, ...]:
     """What other buckets may have too: hashes, counts here, and how many of the bucket's n-grams are left out before each."""
+    table = _unpacked(table)
     tokens = Tokens.of(table)
     begins, keys = _short(tokens, order, short_bits)
     elsewhere, = answered(answers, bool)
@@ -216,6 +239,7 @@ def _totals(keys: np.ndarray, counts: np.ndarray, left_out: np.ndarray) -> tuple
 def _scores(table: pa.Table, answers: pa.Table, order: int, bits: int, total: int, distinct: int) -> pa.Table:
     """Scores of a bucket's texts by the part of the model that they need: the n-grams of these
     texts that any training text has, with probabilities from their counts over the whole corpus."""
+    table = _unpacked(table)
     tokens = Tokens.of(table)
     known, counts, _ = _counts(tokens, table["learn"].to_numpy(), order, bits)
     totals, left_out = answered(answers, np.int64, np.int64)
@@ -277,13 +301,14 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, bucket_bytes: in
     Each bucket of documents builds a trie of the n-grams its texts need, in memory-mapped files that go
     when the bucket is done. Their counts over the corpus come from two exchanges. Short hashes tell
     which n-grams other buckets may have; only those are then asked for. The hashes' lengths grow with
-    the corpus, so that one in some 16 million unseen n-grams is taken for another.
+    the corpus, so that about one in a million unseen n-grams is taken for another.
     """
     train = docs.where(learn).select("text")
     distinct, total = train.mapInArrow(_vocabulary, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     own = in_buckets(docs, F.coalesce(learn, F.lit(False)).alias("learn"), bucket_bytes=bucket_bytes)
-    short_bits, bits = min(total.bit_length() + 6, 62), min(total.bit_length() + 26, 62)
-    shared = exchange(questions(own, lambda t: (np.unique(_short(Tokens.of(t), order, short_bits)[1]),)), _shared)
+    own = Bucketed(own.docs.mapInArrow(_packed, "bucket int, rows binary"), own.count)
+    short_bits, bits = min(total.bit_length() + 6, 62), min(total.bit_length() + 22, 62)
+    shared = exchange(questions(own, lambda t: (_distinct(_short(Tokens.of(_unpacked(t)), order, short_bits)[1]),)), _shared)
     totals = exchange(questions_after(own, shared, lambda t, a: _asked(t, a, order, short_bits, bits)), _totals)
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = own.docs.groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(
