@@ -13,7 +13,7 @@ from tests.conftest import data_root
 from tests.helpers import docs_frame, rows
 from touchline import jobs
 from touchline.operators import kpis, possession, threat
-from touchline.operators.playing_time import player_minutes
+from touchline.operators.playing_time import player_minutes, player_on_pitch_xg
 from touchline.plans import refresh
 from touchline.plans.store import TableStore
 
@@ -42,6 +42,25 @@ def test_minutes_count_stoppage_time_and_overlaps_once(spark):
     assert found == {(1, 1): (True, Decimal("95.51")), (1, 2): (True, Decimal("47.01")), (1, 3): (False, Decimal("35.50"))}
 
 
+def test_shots_count_for_players_on_the_pitch(spark):
+    spells = {
+        1: [("00:00", 1, None, None)],
+        2: [("00:00", 1, "45:10", 2), ("40:00", 1, "45:10", 2)],
+        3: [("45:10", 2, None, None)],
+    }
+    lineup = [{"player_id": p, "player_name": f"P{p}", "positions": [dict(zip(("from", "from_period", "to", "to_period"), s)) for s in own]} for p, own in spells.items()]
+    docs = docs_frame(spark, [("final_lineups/1.json", 0, json.dumps({"team_name": "A", "lineup": lineup})),
+                              ("final_lineups/1.json", 1, json.dumps({"lineup": [{**lineup[0], "player_id": 9}]}))])
+    shots = [(1, "00:47:00.000", "A", "0.5"), (2, "00:00:10.000", "A", "0.25"), (2, "00:00:09.999", "B", None), (2, "00:45:00.000", "B", "0.125"),
+             (5, "00:01:00.000", "A", "0.75"), (1, None, "A", "0.75"), (1, "00:01:00.000", None, "0.75")]
+    events = spark.createDataFrame([(1, p, t, team, True, xg) for p, t, team, xg in shots] + [(1, 1, "00:47:00.000", "A", False, None)],
+                                   "match_id bigint, period int, timestamp string, team string, shot boolean, xg string").withColumn("xg", F.col("xg").cast("decimal(38,18)"))
+    found = {(r.player_id, r.team): (r.minutes, r.shots_for, float(r.xg_for), r.shots_against, float(r.xg_against)) for r in player_on_pitch_xg(docs, events).collect()}
+    assert found == {
+        (1, "A"): (Decimal("92.00"), 2, 0.75, 2, 0.125), (2, "A"): (Decimal("47.17"), 1, 0.5, 1, 0.0),
+        (3, "A"): (Decimal("44.83"), 1, 0.25, 1, 0.125), (9, None): (Decimal("92.00"), 0, 0.0, 4, 0.875)}
+
+
 def test_assist_is_the_last_linked_pass_of_the_team_before_the_shot(spark):
     docs = event_docs(spark, [
         event(1, related_events=["e4"]), event(2), event(3, team="B", related_events=["e4"]), event(4, "Shot", related_events=["e2", "e5"]), event(5),

@@ -449,6 +449,17 @@ def player_per90_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return playing_time.player_per90_rates(minutes, events, _matches(spark, data_dir))
 
 
+def player_on_pitch_xg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chances a team creates and concedes while each player is on the pitch, to value those who rarely shoot."""
+    from touchline.operators import playing_time
+    from touchline.session import checkpointed
+
+    columns = {k: v for k, v in fl.event_columns().items() if k in ("period", "timestamp", "team")}
+    counted = {k: v for k, v in playing_time.counted_events().items() if k in ("shot", "xg")}
+    events = checkpointed(fl.current_events(_event_docs(spark, data_dir), columns | counted, needs=("shot",)))
+    return playing_time.player_on_pitch_xg(read_docs(spark, data_dir, "final_lineup_docs"), events)
+
+
 def shot_assists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shot with the pass that set it up: true key passes."""
     from touchline.operators import possession

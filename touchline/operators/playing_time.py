@@ -60,13 +60,15 @@ def _covered(spells: Column) -> Column:
     return F.aggregate(F.array_sort(spells), F.struct(zero.alias("total"), zero.alias("until")), add, lambda acc: acc.total)
 
 
-def player_minutes(final_lineup_docs: DataFrame, events: DataFrame) -> DataFrame:
-    """Minutes each player was on the pitch, one row per match and player with a spell there.
+def _clock_times(s: Column) -> Column:
+    """A spell's start and end by period and match clock; without an end it lasts to the end of the match."""
+    return F.struct(
+        F.struct(s["from_period"].alias("period"), clock_seconds(s["from"]).alias("clock")).alias("start"),
+        F.when(s["to"].isNotNull() & s["to_period"].isNotNull(), F.struct(s["to_period"].alias("period"), clock_seconds(s["to"]).alias("clock"))).alias("stop"))
 
-    Stoppage time counts, breaks and shoot-outs don't. `events` gives the periods' lengths
-    (see `period_lengths`); matches without events are left out. Players listed twice in a
-    match have one row.
-    """
+
+def _players_with_spells(final_lineup_docs: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows of `player_minutes`, each with its spells by the match clock."""
     parsed = parse_lineup_docs(final_lineup_docs, "final_lineups")
     teams = resolve_current(parsed, ["match_id"], [text(F.col("m")["team_name"]).alias("team"), F.from_json(F.col("m")["lineup"], _LINEUP).alias("lineup")])
     listed = teams.select("match_id", "team", F.inline("lineup")).where("player_id is not null")
@@ -75,11 +77,56 @@ def player_minutes(final_lineup_docs: DataFrame, events: DataFrame) -> DataFrame
     timed = spells.join(period_lengths(events), "match_id").select(
         "match_id", "player_id", "player_name", "team",
         F.coalesce((F.col("s.from") == "00:00") & (F.col("s.from_period") == 1), F.lit(False)).alias("started"),
+        _clock_times(F.col("s")).alias("times"),
         F.struct(_moment(F.col("s.from"), F.col("s.from_period")).alias("start"), _moment(F.col("s.to"), stop).alias("stop")).alias("spell"),
     )
     return timed.groupBy("match_id", "player_id").agg(
         F.min("player_name").alias("player_name"), F.min("team").alias("team"), F.max("started").alias("started"),
-        round_div(_covered(F.collect_list("spell")), F.lit(60), 2).alias("minutes"))
+        round_div(_covered(F.collect_list("spell")), F.lit(60), 2).alias("minutes"),
+        F.collect_list("times").alias("spells"))
+
+
+def player_minutes(final_lineup_docs: DataFrame, events: DataFrame) -> DataFrame:
+    """Minutes each player was on the pitch, one row per match and player with a spell there.
+
+    Stoppage time counts, breaks and shoot-outs don't. `events` gives the periods' lengths
+    (see `period_lengths`); matches without events are left out. Players listed twice in a
+    match have one row.
+    """
+    return _players_with_spells(final_lineup_docs, events).drop("spells")
+
+
+def player_on_pitch_xg(final_lineup_docs: DataFrame, events: DataFrame) -> DataFrame:
+    """Shots and xG of a player's team and of its opponents while the player was on the pitch, by player and team.
+
+    events: (match_id, period, timestamp, team, shot, xg), xg being NULL but for shots. A shot
+    counts if a spell starts at or before it and ends after it. Shoot-outs and shots without
+    a team or timestamp don't count; players without shots have 0.
+    """
+    starts = F.element_at(F.create_map(*[F.lit(v) for p, minute in CLOCK_STARTS.items() for v in (p, 60 * minute)]), F.col("period"))
+    shots = events.where(F.col("shot") & F.col("period").isin(*CLOCK_STARTS) & F.col("team").isNotNull()).select(
+        "match_id", F.col("team").alias("shooting"), F.coalesce("xg", F.lit(0)).alias("xg"),
+        F.struct("period", (starts + clock_seconds(F.col("timestamp"))).cast(SECONDS).alias("clock")).alias("at"),
+    ).where("at.clock is not null")
+    during = F.exists("spells", lambda s: _not_after(s.start, F.col("at")) & (s.stop.isNull() | ~_not_after(s.stop, F.col("at"))))
+    players = _players_with_spells(final_lineup_docs, events).select("match_id", "player_id", "team", "minutes", "spells")
+    own = F.coalesce(F.col("shooting") == F.col("team"), F.lit(False))
+    seen = players.join(shots, "match_id", "left").withColumn("during", F.coalesce(during, F.lit(False)))
+    zero = F.lit(0).cast("decimal(38,18)")
+    # Players' rows and shots are by match already, so sums by match and player need no exchange of shots.
+    matches = seen.groupBy("match_id", "player_id").agg(
+        F.min("team").alias("team"), F.max("minutes").alias("minutes"),
+        *[part for side, name in ((own, "for"), (~own, "against")) for part in (
+            F.count_if(F.col("during") & side).alias(f"shots_{name}"),
+            F.coalesce(F.sum(F.when(F.col("during") & side, F.col("xg"))), zero).cast("decimal(38,18)").alias(f"xg_{name}"))])
+    return matches.groupBy("player_id", "team").agg(
+        F.sum("minutes").cast("decimal(38,2)").alias("minutes"),
+        *[F.sum(c).cast(kind).alias(c) for name in ("for", "against") for c, kind in ((f"shots_{name}", "bigint"), (f"xg_{name}", "decimal(38,18)"))])
+
+
+def _not_after(a: Column, b: Column) -> Column:
+    """Whether moment a (period, clock) is at or before moment b; not if it is unknown."""
+    return F.coalesce((a["period"] < b["period"]) | ((a["period"] == b["period"]) & (a["clock"] <= b["clock"])), F.lit(False))
 
 
 def counted_events() -> dict[str, Column]:
