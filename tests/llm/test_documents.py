@@ -226,6 +226,20 @@ def test_languages_are_told_apart_and_mixed(spark):
     assert {r.l.lang for r in tried.select(language_id.language_of(F.col("text"), untaught).alias("l")).collect()} == {"und"}
 
 
+def test_filters_keep_columns_of_any_name(spark):
+    names = ["_language", "_mark", "mark", "kept", "kept_doc_id", "hit_doc_id", "n", "hash"]
+    rows = [(1, "wob tik wob"), (1, "lam sul lam"), (1, "lam sul lam"), (2, "wob tik wob"), (3, "nor fex gil")]
+    docs = spark.createDataFrame([(i, t, *(f"{c}{i}" for c in names)) for i, t in rows], ["doc_id", "text", *names])
+    model = language_id.learn_languages(spark.createDataFrame([("aa", "wob tik lam sul nor fex gil")], "lang string, text string"))
+    items = spark.createDataFrame([(1, "nor fex gil")], "item_id bigint, text string")
+    kept = {
+        language_id.drop_unidentified(docs, model): [1, 1, 1, 2, 3], exact_dedup.drop_exact_duplicates(docs): [1, 1, 3],
+        simhash.drop_near_duplicates(docs): [1, 1, 3], decontamination.drop_contaminated(docs, items): [1, 1, 1, 2]}
+    for found, ids in kept.items():
+        assert found.columns == docs.columns
+        assert sorted(r.doc_id for r in found.collect()) == ids
+
+
 def test_texts_in_many_languages_are_kept(spark):
     rng = random.Random(4)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["qui", "wob", "ex"], "cc": ["zy", "jun", "dept"], "dd": ["fah", "grr", "vel"]}

@@ -63,9 +63,11 @@ def rows_kept(docs: DataFrame, found: DataFrame, mark: Column) -> DataFrame:
     if repeated.isEmpty():
         return docs.join(kept, by_id, "left_semi")
     again = docs["doc_id"].eqNullSafe(repeated["repeated_doc_id"])
-    marked = docs.join(repeated, again, "left_semi").withColumn("_mark", mark)
-    one = marked.join(kept, marked["doc_id"].eqNullSafe(kept["kept_doc_id"]) & (marked["_mark"] == kept["kept_mark"]), "left_semi").dropDuplicates(["doc_id", "_mark"])
-    return docs.join(repeated, again, "left_anti").join(kept, by_id, "left_semi").unionByName(one.drop("_mark"))
+    # Longer than the name of any column, so it clashes with none.
+    name = max(docs.columns, key=len) + "_"
+    marked = docs.join(repeated, again, "left_semi").withColumn(name, mark)
+    one = marked.join(kept, marked["doc_id"].eqNullSafe(kept["kept_doc_id"]) & (marked[name] == kept["kept_mark"]), "left_semi").dropDuplicates(["doc_id", name])
+    return docs.join(repeated, again, "left_anti").join(kept, by_id, "left_semi").unionByName(one.drop(name))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

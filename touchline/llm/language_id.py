@@ -155,5 +155,4 @@ def language_of(text: Column, model: LanguageModel, penalty: float = 3.0) -> Col
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`docs`, all columns, without texts that are `und`. Texts in several languages stay, however even their shares."""
-    columns = [docs[c] for c in docs.columns]
-    return docs.select(*columns, language_of(docs["text"], model).alias("_language")).where(f"_language.lang != '{UNDETERMINED}'").drop("_language")
+    return docs.where(language_of(docs["text"], model)["lang"] != UNDETERMINED)
