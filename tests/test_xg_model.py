@@ -3,6 +3,7 @@
 import math
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -33,3 +34,12 @@ def test_held_out_log_loss_and_calibration(spark):
 def test_every_shot_is_scored(spark):
     d = os.path.join(data_root(), "odd")
     assert jobs.fit_xg_model(spark, d).count() == jobs.extract_shots(spark, d).count()
+
+
+def test_shots_are_scored_after_an_observed_write(spark, tmp_path):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("n")).write.parquet(str(tmp_path / "rows"))
+    assert rows.get["n"] == 3
+    d = os.path.join(data_root(), "odd")
+    scored = jobs.fit_xg_model(spark, d).collect()
+    assert scored and all(0 < r.model_xg < 1 for r in scored)

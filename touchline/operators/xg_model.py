@@ -9,13 +9,18 @@ including those with a missing location (imputed by the training median).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.plans.store import remove_own_folder
+from touchline.session import shared_dir
+
 GOAL_X, POST_LOW, POST_HIGH = 120.0, 36.0, 44.0
 NUMERIC = ["location_x", "location_y", "distance", "goal_angle"]
 CATEGORIES = ["shot_technique", "shot_body_part"]
@@ -49,9 +54,19 @@ def xg_pipeline(reg_param: float = 0.01) -> Pipeline:
 
 
 def fit_xg_model(shots: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit on shots with a known outcome."""
+    """Fit on shots with a known outcome.
+
+    A fresh regression keeps a summary of its training, and with it the session, which can't be sent to tasks
+    once a write was observed in it. A stored and loaded one has only what scoring needs.
+    """
     train = shot_features(shots).where(F.col("shot_outcome").isNotNull())
-    return xg_pipeline(reg_param).fit(train)
+    *features, regression = xg_pipeline(reg_param).fit(train).stages
+    path = f"{shared_dir(shots.sparkSession)}/touchline/xg-model-{uuid.uuid4().hex}"
+    regression.save(path)
+    try:
+        return PipelineModel([*features, LogisticRegressionModel.load(path)])
+    finally:
+        remove_own_folder(shots.sparkSession, path)
 
 
 def score_shots(model: PipelineModel, shots: DataFrame) -> DataFrame:
