@@ -48,6 +48,14 @@ def test_texts_that_a_host_repeats_are_no_article(spark):
     assert (found[10], found[11], found[12]) == ("A copy", "A copy", "Start page\nWe keep crumbs\nAlone")
 
 
+def test_marked_articles_that_a_host_repeats_are_template(spark):
+    card = "<article><h2>Our letter</h2><p>Every week</p></article>"
+    rows = [(i, "http://f.example/", f"<main><article><h1>Story {i}</h1><p>Free to copy</p></article>{card}</main>") for i in range(3)]
+    rows += [(3, "http://f.example/", card), (4, "http://g.example/", f"<article>Alone</article>{card}")]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {**{i: f"Story {i}\nFree to copy" for i in range(3)}, 3: "Our letter\nEvery week", 4: "Alone\nOur letter\nEvery week"}
+
+
 def test_scripts_end_at_their_own_end_tag():
     page = "<p>one</p><script>for(i=0;i<n;i++){f(i)}</script><p>two</p><script>if(i<n){s='it\\'s'}</SCRIPT ><p>three</p><style>a<b'</style>four<script>i<n"
     assert [b.text for b in blocks(page)] == ["one", "two", "three", "four"]

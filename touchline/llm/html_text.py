@@ -3,7 +3,7 @@
 A wrapper is a union-free regular expression over a page's tags and texts: a sequence of
 tags, texts that the host's pages share, and slots for texts that vary, in which parts may be
 optional or repeat. Pages of a host are aligned one by one; each mismatch becomes a repeated or an optional
-part. What fills the slots of a page is its article.
+part. What fills the slots of a page is its article. An element that marks an article is one text of the page.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 from functools import cache, lru_cache
 from hashlib import blake2b
+from itertools import groupby
 
 import pandas as pd
 import pyarrow as pa
@@ -58,11 +59,15 @@ ABOUT_FIRST, ABOUT_LAST = {"has", "no", "show", "hide", "with", "without"}, {"la
 
 @dataclass
 class Block:
-    """A text between two block boundaries, with the open elements around it."""
+    """A text between two block boundaries, with the open elements around it.
+
+    article: which element of the page marks the article that the text is in, if any.
+    """
 
     path: str
     text: str
     linked: int
+    article: int | None = None
 
 
 def _step(name: str, attributes: str) -> str:
@@ -82,6 +87,7 @@ def _words(step: str) -> set[str]:
 def blocks(page: str | None) -> list[Block]:
     """The page's non-empty text blocks in order; character references decoded, white space as one space."""
     stack: list[str] = []
+    starts: list[int] = []
     found: list[Block] = []
     parts: list[str] = []
     linked, in_link, at, page = 0, False, 0, page or ""
@@ -89,7 +95,8 @@ def blocks(page: str | None) -> list[Block]:
     def close() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(parts)).split()):
-            found.append(Block("/".join(stack), text, linked))
+            depth = _article_depth(path := "/".join(stack))
+            found.append(Block(path, text, linked, None if depth is None else starts[depth]))
         parts.clear()
         linked = 0
 
@@ -114,11 +121,13 @@ def blocks(page: str | None) -> list[Block]:
             if tag[1]:
                 opened = max((i for i, s in enumerate(stack) if s.split(".", 1)[0] == name), default=-1)
                 if opened >= 0:
-                    del stack[opened:]
+                    del stack[opened:], starts[opened:]
             elif name not in VOID:
                 while stack and (top := stack[-1].split(".", 1)[0]) and (top == "p" or top in CLOSES.get(name, ())):
                     stack.pop()
+                    starts.pop()
                 stack.append(_step(name, tag[3]))
+                starts.append(at)
     close()
     return found
 
@@ -217,8 +226,11 @@ def _marks_article(step: str) -> bool:
 
 
 @cache
-def _in_article(path: str) -> bool:
-    return any(map(_marks_article, path.split("/")))
+def _article_depth(path: str) -> int | None:
+    """Which of the elements around a text marks its article: the outermost `article` or else the outermost one with such a name."""
+    steps = path.split("/")
+    marks = [i for i, s in enumerate(steps) if _marks_article(s)]
+    return next((i for i in marks if steps[i].split(".")[0] == "article"), marks[0] if marks else None)
 
 
 @cache
@@ -238,6 +250,19 @@ def _other(path: str) -> bool:
     return False
 
 
+def sections(page: str | None) -> list[Block]:
+    """The page's blocks outside of menus, footers, adverts and the like; those of one marked article are one, a line each."""
+    found = []
+    for article, same in groupby((b for b in blocks(page) if not _other(b.path)), lambda b: b.article):
+        own = list(same)
+        if article is None:
+            found += own
+        else:
+            path = "/".join(own[0].path.split("/")[: _article_depth(own[0].path) + 1])
+            found.append(Block(path, "\n".join(b.text for b in own), sum(b.linked for b in own), article))
+    return found
+
+
 def _digest(text: str) -> str:
     return blake2b(text.encode(errors="surrogatepass"), digest_size=8).hexdigest()
 
@@ -278,15 +303,14 @@ def _joined(packed: Iterable[str]) -> Template:
 _BLOCKS = "array<struct<path: string, text: string, chars: int, linked: int>>"
 
 
-def _open_blocks(pages: DataFrame) -> DataFrame:
-    """(host, blocks): what each page has outside of marked articles, menus, footers and the like; copies count once."""
+def _page_sections(pages: DataFrame) -> DataFrame:
+    """(host, blocks): the sections of each page; copies count once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             hosts, found = [], []
             for host, page in zip(b["host"].to_pylist(), b["html"], strict=True):
-                own = [x for x in blocks(page.as_py()) if not _other(x.path) and not _in_article(x.path)]
-                if own:
+                if own := sections(page.as_py()):
                     hosts.append(host)
                     found.append([{"path": x.path, "text": _digest(x.text), "chars": len(x.text), "linked": x.linked} for x in own])
             kind = pa.list_(pa.struct({"path": pa.string(), "text": pa.string(), "chars": pa.int32(), "linked": pa.int32()}))
@@ -342,7 +366,7 @@ def infer_wrappers(pages: DataFrame, salts: int = 16) -> DataFrame:
         t = _joined(rows["template"])
         return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [json.dumps(_packed(t.wrapper or []))], "links": [sorted(s for s in t.chars if 2 * t.linked[s] >= t.chars[s])]})
 
-    own = saved(_open_blocks(pages), "open-blocks")
+    own = saved(_page_sections(pages), "page-sections")
     common = saved(common_texts(own), "common-texts")
     parts = _by_host(own, common, 100 * F.size("common")).select("host", "blocks", "common").mapInArrow(of_batches, "host string, template string")
     some = parts.groupBy("host", F.pmod(F.xxhash64("template"), F.lit(salts)).alias("salt")).applyInPandas(join, "host string, template string")
@@ -357,16 +381,16 @@ def _wrapper(packed: str) -> list[Part]:
 def article(page: str | None, wrapper: str | None, common: list[dict[str, str]] | None, links: list[str] | None) -> list[str]:
     """The texts of the page's article.
 
-    Menus, footers, adverts and the like are out. If the page marks its article, all else within the marks
-    counts, also what other pages repeat. If not, the page is matched against its host's wrapper: what fills
-    slots counts, except for slots of mostly linked text.
+    Menus, footers, adverts and the like are out. The rest is matched against the wrapper of the page's host: what
+    fills slots counts. If marked articles do, only these count, each as a whole; a page whose marked articles
+    all belong to the template keeps them. Without marks, slots of mostly linked text are out.
     """
-    own = [b for b in blocks(page) if not _other(b.path)]
-    if marked := [b.text for b in own if _in_article(b.path)]:
-        return marked
+    own = sections(page)
     shared = {(x["path"], x["text"]) for x in common or ()}
     template = template_blocks(_wrapper(wrapper), page_parts([(b.path, _digest(b.text)) for b in own], shared)) if shared and wrapper else ()
-    return [b.text for i, b in enumerate(own) if i not in template and b.path not in (links or ())]
+    slots = [b for i, b in enumerate(own) if i not in template]
+    marked = [b.text for b in slots if b.article is not None] or [b.text for b in own if b.article is not None]
+    return marked or [b.text for b in slots if b.path not in (links or ())]
 
 
 def _text_in(page: pa.Array, wrapper: pa.Array, common: pa.Array, links: pa.Array) -> pa.Array:
