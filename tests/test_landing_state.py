@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from touchline import jobs
 from touchline.plans.store import TableStore
-from touchline.sources import exchange
+from touchline.session import checkpointed
+from touchline.sources import documents, exchange
 from touchline.streaming import events, matches
 
 from .helpers import docs_frame, rows
@@ -121,3 +122,12 @@ def test_published_views_switch_together_for_other_sessions(spark):
     publish_views(spark, tables(3), root, "t_views")
     assert [r.goals for r in other.table("t_views.player_shooting_stats").collect()] == [3]
     assert other.table("t_views.shots").count() == 3
+
+
+def test_documents_of_new_landings_are_not_shuffled(spark, monkeypatch):
+    docs = docs_frame(spark, [("events/1.json", i, "{}") for i in range(3)] + [("events/2.json", 0, "{}")])
+    some = checkpointed(docs.where("file_name = 'events/1.json'").select("file_name", "landed_at").distinct())
+    found = documents.documents_of(some, docs)
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(documents, "BROADCAST_LANDINGS", 0)
+    assert sorted(found.collect()) == sorted(documents.documents_of(some, docs).collect()) == sorted(docs.where("file_name = 'events/1.json'").collect())

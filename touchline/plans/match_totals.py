@@ -17,7 +17,7 @@ from touchline.operators import kpis
 from touchline.operators.kpis import PLAYER_KEY
 from touchline.plans.store import TableStore, new_version_id
 from touchline.session import checkpointed
-from touchline.sources.documents import landing_summary, validity_flags
+from touchline.sources.documents import documents_of, landing_summary, validity_flags
 
 LANDING = ["file_name", "landed_at"]
 PASS_COUNTS = ["total_passes", "completed_passes", "through_balls", "switches", "progressive_passes"]
@@ -78,15 +78,15 @@ def refresh_views(match_docs: DataFrame, event_docs: DataFrame, store: TableStor
     landings = event_docs.select(*LANDING).distinct()
     covered = None if before is None else store.read("landings", version=before)
     new = checkpointed(landings if covered is None else landings.join(covered, LANDING, "left_anti"))
-    judged = landing_summary(validity_flags(event_docs.join(new, LANDING, "left_semi"))).select(*LANDING, (F.col("bad_elements") == 0).alias("valid"))
+    judged = landing_summary(validity_flags(documents_of(new, event_docs))).select(*LANDING, (F.col("bad_elements") == 0).alias("valid"))
     store.stage(version, {"landings": judged if covered is None else covered.unionByName(judged)})
 
     match = file_number(F.col("file_name"), "events")
     current = store.read("landings", version=version).where("valid").groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     changed = checkpointed(current.join(new, LANDING, "left_semi").select(match.alias("changed_id")).distinct())
     of_changed = lambda rows, match_id, how: rows.join(changed, match_id.eqNullSafe(changed["changed_id"]), how)
-    files = of_changed(current, match, "left_semi")
-    events = checkpointed(fl.current_events(event_docs.join(files, LANDING, "left_semi"), _counted(), needs=("shot", "pass")))
+    files = checkpointed(of_changed(current, match, "left_semi"))
+    events = checkpointed(fl.current_events(documents_of(files, event_docs), _counted(), needs=("shot", "pass")))
     pressing = kpis.team_match_pressing(kpis.pressure_success(events))
 
     def merged(name: str, fresh: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from touchline.operators import flatten as fl
 from touchline.operators import kpis
 from touchline.plans.reload import event_columns_of_all_tables, event_tables
 from touchline.session import checkpointed
-from touchline.sources.documents import current_of, landing_rows, parse_event_docs
+from touchline.sources.documents import current_of, documents_of, landing_rows, parse_event_docs
 from touchline.streaming.log import AppliedLandings, LandingLog, MatchTables, run_document_stream
 
 PART = ["match_id"]
@@ -180,6 +180,6 @@ def incremental_match_merge(spark: SparkSession, event_docs: DataFrame, root: st
     ledger = AppliedLandings(spark, f"{job.root}/applied")
     batch_id, landings = ledger.pending(event_docs)
     if not landings.isEmpty():
-        job.apply_batch(event_docs.join(landings, ["file_name", "landed_at"], "left_semi"), batch_id)
+        job.apply_batch(documents_of(landings, event_docs), batch_id)
         ledger.complete(batch_id, landings)
     return job.result()

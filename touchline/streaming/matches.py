@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchline.functions import schemas as S
 from touchline.operators import flatten as fl
 from touchline.plans.store import TableStore
-from touchline.sources.documents import landing_rows, parse_match_docs
+from touchline.sources.documents import documents_of, landing_rows, parse_match_docs
 from touchline.streaming.log import AppliedLandings, LandingLog, run_document_stream
 
 PART = ["file_name"]
@@ -56,7 +56,7 @@ def upsert_matches_latest(spark: SparkSession, match_docs: DataFrame, root: str)
     ledger = AppliedLandings(spark, f"{root}/applied")
     batch_id, landings = ledger.pending(match_docs)
     if not landings.isEmpty():
-        log.write_batch(batch_id, match_rows(match_docs.join(landings, ["file_name", "landed_at"], "left_semi")))
+        log.write_batch(batch_id, match_rows(documents_of(landings, match_docs)))
         version = f"{batch_id:012d}"
         store.stage(version, {"matches": latest_per_match(log.read())})
         store.publish(version)
