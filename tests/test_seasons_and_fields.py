@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import docs_frame
 from touchline.operators import measures, possession, reports, seasons
-from touchline.operators.fields import event_field_catalog, fields_of
+from touchline.operators.fields import _packed, _shape, event_field_catalog, fields_of
 
 
 def test_league_table(spark):
@@ -38,7 +38,13 @@ def test_fields():
     assert fields_of(json.dumps(doc)) == [
         ("a b", "array"), ("a b[]", "array"), ("a b[]", "number"), ("a b[][]", "boolean"), ("id", "string"), ("shot", "object"), ("shot.frame", "array"),
         ("shot.frame[]", "object"), ("shot.frame[].p", "null"), ("shot.frame[].p", "object"), ("shot.xg", "number")]
-    assert fields_of("[1]") == fields_of("{broken") == fields_of("7") == []
+    assert fields_of("[1]") == fields_of("{broken") == fields_of("7") == fields_of(None) == []
+
+
+def test_events_with_the_same_fields_share_one_packed_set():
+    one, other = {"id": "x", "at": [1, 2], "lineup": [{"p": 1}, {"p": 2}]}, {"id": "y", "at": [3], "lineup": [{"p": 3}]}
+    assert _packed(_shape(json.dumps(one))) is _packed(_shape(json.dumps(other)))
+    assert _packed(_shape(json.dumps(one))) != _packed(_shape(json.dumps(one | {"id": None})))
 
 
 def test_field_catalog_counts_current_events_once(spark):
