@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from touchline.llm import bpe, decontamination, exact_dedup, jobs, language_id, ngram_lm, quality, simhash, substring_dedup
+from touchline.llm.buckets import pack, unpack
 from touchline.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -182,11 +184,39 @@ def test_language_model_uses_long_contexts(spark, docs, texts, order):
         assert found[i].score == pytest.approx(score, abs=1e-6 + len(own) / (2 * ngram_lm.STEPS))
     short = spark.createDataFrame([(1, ""), (2, None)], "doc_id bigint, text string")
     assert ngram_lm.score_texts(short, F.lit(True), order=order).count() == 2
+    single = ngram_lm.score_texts(short, F.lit(True), order=1).first()
+    assert single.score == pytest.approx(single.base_score, abs=1 / ngram_lm.STEPS)
     untrained = by_id(ngram_lm.score_texts(docs, F.lit(False), order=order, bucket_bytes=4000))
     # Without training texts all tokens share one chance, which the smoothing makes certain.
     assert all(untrained[i].score == pytest.approx(0, abs=1e-9) for i in tokens)
 
 
+def test_packed_numbers_come_back_and_take_few_bits():
+    some = np.random.default_rng(3)
+    for values in [np.array([5, -8, 0]), np.array([0, 0]), np.array([], np.uint64), np.array([1 << 63, 3], np.uint64), np.array([7, 300], np.uint16), np.arange(13) % 3 == 0, np.zeros(0, bool)]:
+        back = unpack(pack(values))
+        assert back.dtype == values.dtype and back.tolist() == values.tolist()
+    # Steps between sorted hashes of 34 bits; no code gets below 14.6 bits for each.
+    steps = np.diff(np.sort(some.integers(0, 1 << 27, 18_000, np.uint64)) << np.uint64(30))
+    assert len(pack(steps)) * 8 < 15.2 * len(steps)
+    assert len(pack(some.random(80_000) < 0.4)) < 10_100
+
+
+def test_numbers_of_keys_that_differ_in_their_last_bits_only():
+    keys = np.random.default_rng(4).integers(0, 50, 5000, np.uint64) + np.uint64(1 << 63)
+    _, first, number = np.unique(keys, return_index=True, return_inverse=True)
+    found = ngram_lm.numbered(keys)
+    assert (found[0].tolist(), found[1].tolist()) == (first.tolist(), number.tolist())
+
+
+def test_language_model_buckets_are_read_in_one_order():
+    rows = pa.record_batch({"bucket": pa.array([0] * 4, pa.int32()), "text": ["b", None, "a c", ""]})
+    packed = [ngram_lm._packed(iter([part])) for part in (rows[:1], rows[1:3], rows[3:])]
+    packed = [batch for part in packed for batch in part]
+    orders = [ngram_lm._unpacked(pa.Table.from_batches(some))["text"].to_pylist() for some in (packed, packed[::-1])]
+    assert orders[0] == orders[1] == ["", "a c", "b", None]
+
+
 @pytest.mark.parametrize("chars", [100, 16_000_000])
 def test_contamination_matches_brute_force(spark, docs, texts, monkeypatch, chars):
     monkeypatch.setattr(decontamination, "CHARS_PER_PASS", chars)

@@ -8,6 +8,7 @@ once for each bucket, so shards stay even however often a text repeats.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -39,25 +40,46 @@ def in_buckets(docs: DataFrame, *columns: str | Column, bucket_bytes: int = BUCK
 
 
 def pack(values: np.ndarray) -> bytes:
-    """An array as its type's letter and its bytes, compressed with all first bytes first, then all second ones and so on."""
-    values = np.ascontiguousarray(values)
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-    return values.dtype.char.encode() + zstandard.compress(planes.tobytes(), 1)
+    """A flat array of whole numbers or truth values, compressed: all first bytes, then all second ones and so on, each by itself.
 
-
-def unpack(packed: bytes) -> np.ndarray:
-    kind = np.dtype(chr(packed[0]))
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(kind.itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    Low bits that no value has are left out, as are high bytes; truth values take a bit each.
+    """
+    kind, count, low = values.dtype, len(values), 0
+    if kind == bool:
+        values = np.packbits(values)
+    elif any_bits := int(np.bitwise_or.reduce(values)):
+        low = (any_bits & -any_bits).bit_length() - 1
+        values = values >> low
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    planes = [zstandard.compress(planes[:, i].tobytes(), 1) if planes[:, i].any() else b"" for i in range(values.itemsize)]
+    while planes and not planes[-1]:
+        planes.pop()
+    return struct.pack(f"<cBBI{len(planes)}I", kind.char.encode(), low, len(planes), count, *map(len, planes)) + b"".join(planes)
 
 
-def _questions(bucket: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
-    """Sorted 64-bit keys with their values, one row for each shard that has any."""
+def unpack(packed: bytes) -> np.ndarray:
+    kind, low, planes, count = struct.unpack_from("<cBBI", packed)
+    kind, at = np.dtype(kind.decode()), 7 + 4 * planes
+    values = np.zeros((-(-count // 8) if kind == bool else count, kind.itemsize), np.uint8)
+    for i, size in enumerate(struct.unpack_from(f"<{planes}I", packed, 7)):
+        if size:
+            values[:, i] = np.frombuffer(zstandard.decompress(packed[at : at + size]), np.uint8)
+            at += size
+    if kind == bool:
+        return np.unpackbits(values.ravel(), count=count).astype(bool)
+    return values.view(kind).ravel() << low
+
+
+def _questions(bucket: int, shards: int, keys: np.ndarray, *values: np.ndarray | bytes) -> pa.Table:
+    """Sorted 64-bit keys with their values, one row for each shard that has any. Bytes are a note, which the first row carries."""
+    notes = [v for v in values if isinstance(v, bytes)]
+    values = [v for v in values if not isinstance(v, bytes)]
     shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
     full, starts = np.unique(shard, return_index=True)
     ends = np.append(starts, len(keys))[1:]
     parts = [[pack(np.diff(keys[a:b], prepend=np.uint64(0))), *(pack(v[a:b]) for v in values)] for a, b in zip(starts, ends, strict=True)]
-    return pa.table({"shard": full.astype(np.int32), "bucket": np.full(len(full), bucket, np.int32), "parts": pa.array(parts, pa.list_(pa.binary()))})
+    notes = pa.array((notes + [None] * len(full))[: len(full)], pa.binary())
+    return pa.table({"bucket": np.full(len(full), bucket, np.int32), "shard": full.astype(np.int32), "parts": pa.array(parts, pa.list_(pa.binary())), "note": notes})
 
 
 def _answers(table: pa.Table, answer: Callable[..., tuple[np.ndarray | None, list[np.ndarray]]]) -> pa.Table:
@@ -67,10 +89,10 @@ def _answers(table: pa.Table, answer: Callable[..., tuple[np.ndarray | None, lis
     keep, found = answer(keys, *(np.concatenate(v) for v in list(zip(*asked, strict=True))[1:]))
     edges = np.cumsum([0, *counts])
     parts = [[pack(f[a:b] if keep is None else f[a:b][keep[a:b]]) for f in found] for a, b in zip(edges, edges[1:], strict=False)]
-    return pa.table({"bucket": table["bucket"], "shard": table["shard"], "parts": pa.array(parts, pa.list_(pa.binary()))})
+    return pa.table({"bucket": table["bucket"], "shard": table["shard"], "parts": pa.array(parts, pa.list_(pa.binary())), "note": table["note"]})
 
 
-_ROWS = "bucket int, shard int, parts array<binary>"
+_ROWS = "bucket int, shard int, parts array<binary>, note binary"
 
 
 def exchange(asked: DataFrame, answer: Callable[..., tuple[np.ndarray | None, list[np.ndarray]]]) -> DataFrame:
@@ -83,16 +105,16 @@ def exchange(asked: DataFrame, answer: Callable[..., tuple[np.ndarray | None, li
 
 
 def questions(own: Bucketed, ask: Callable[[pa.Table], tuple[np.ndarray, ...]]) -> DataFrame:
-    """What each bucket asks: `ask` returns its sorted keys and values that go with them."""
+    """What each bucket asks: `ask` returns its sorted keys, values that go with them and, if it likes, a note in bytes, which it gets back."""
     shards = own.count
-    return own.docs.groupBy("bucket").applyInArrow(lambda t: _questions(t["bucket"][0].as_py(), shards, *ask(t)).select(["bucket", "shard", "parts"]), _ROWS)
+    return own.docs.groupBy("bucket").applyInArrow(lambda t: _questions(t["bucket"][0].as_py(), shards, *ask(t)), _ROWS)
 
 
 def questions_after(own: Bucketed, answers: DataFrame, ask: Callable[[pa.Table, pa.Table], tuple[np.ndarray, ...]]) -> DataFrame:
     """The same for a question that depends on earlier answers."""
     shards = own.count
     groups = own.docs.groupBy("bucket").cogroup(answers.groupBy("bucket"))
-    return groups.applyInArrow(lambda t, a: _questions(t["bucket"][0].as_py(), shards, *ask(t, a)).select(["bucket", "shard", "parts"]), _ROWS)
+    return groups.applyInArrow(lambda t, a: _questions(t["bucket"][0].as_py(), shards, *ask(t, a)), _ROWS)
 
 
 def answered(table: pa.Table, *kinds: type) -> list[np.ndarray]:
@@ -101,6 +123,11 @@ def answered(table: pa.Table, *kinds: type) -> list[np.ndarray]:
     return [np.concatenate([np.zeros(0, kind), *(unpack(r[i]) for r in rows)]).astype(kind, copy=False) for i, kind in enumerate(kinds)]
 
 
+def noted(table: pa.Table) -> bytes:
+    """The note that a bucket sent with its questions."""
+    return table["note"].drop_null()[0].as_py()
+
+
 def word_hashes(column: pa.ChunkedArray, fold: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a column, and each text's first word."""
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.buckets import Bucketed, answered, exchange, in_buckets, questions, questions_after, signed, word_hashes
+from touchline.llm.buckets import Bucketed, answered, exchange, in_buckets, noted, pack, questions, questions_after, signed, unpack, word_hashes
 from touchline.llm.wordhash import LOWER, runs
 
 BUCKET_BYTES = 8_000_000
@@ -60,6 +60,37 @@ def narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts whole numbers from 0 on, equal ones as they stand.
+
+    Numbers sort several times faster than np.argsort finds their order. So the leading bits are
+    sorted with the positions behind them; numbers that only differ further on are put right after.
+    """
+    unused = np.uint64(64 - int(keys.max(initial=0)).bit_length())
+    place = np.uint64((1 << len(keys).bit_length()) - 1)
+    marked = keys.astype(np.uint64) << unused & ~place | np.arange(len(keys), dtype=np.uint64)
+    order = (np.sort(marked) & place).astype(np.int64)
+    ordered = keys[order]
+    return order if (ordered[1:] >= ordered[:-1]).all() else order[np.argsort(ordered, kind="stable")]
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands first, in the order of the keys, and the number of each entry's key in that order."""
+    order = order_of(keys)
+    ordered, number = keys[order], np.zeros(len(keys), np.int64)
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    number[order] = np.cumsum(new) - 1
+    return order[new], number
+
+
+def places(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """np.searchsorted for many keys, which are looked up in their order."""
+    order, found = order_of(keys), np.zeros(len(keys), np.int64)
+    found[order] = np.searchsorted(ordered, keys[order])
+    return found
+
+
 def mapped(values: np.ndarray, folder: str) -> np.ndarray:
     """The array as a memory-mapped file in the folder."""
     handle, path = tempfile.mkstemp(".npy", dir=folder)
@@ -84,12 +115,11 @@ class Level:
         starts = self.starts.values()
         at, end = starts[context], starts[context + 1]
         several = np.flatnonzero(end - at > 1)
-        a, b, wanted = at[several], end[several] - 1, word[several]
-        while (a < b).any():
-            middle = (a + b) // 2
-            less = self.words[middle] < wanted
-            a, b = np.where(less, np.minimum(middle + 1, b), a), np.where(less, b, middle)
-        at[several] = a
+        if len(several):
+            # Context and word as one number, in which the whole level is in order.
+            size = 1 + max(int(self.words.max()), int(word.max()))
+            level = np.repeat(np.arange(len(starts) - 1), np.diff(starts)) * size + self.words
+            at[several] = np.minimum(places(level, context[several] * size + word[several]), end[several] - 1)
         found = at < end
         found[found] = self.words[at[found]] == word[found]
         return at, found
@@ -148,11 +178,46 @@ class Tokens:
     def each(self, of_text: np.ndarray) -> np.ndarray:
         return np.repeat(of_text, np.diff(self.first))
 
-    def grams(self, k: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where the n-grams of k tokens begin, and the leading bits of their hashes."""
-        begin = np.flatnonzero(np.arange(len(self.hashes)) + k <= self.each(self.first[1:]))
-        keys = self.hashes if k == 1 else runs(self.hashes, k)
-        return begin, keys[begin] & ~np.uint64((1 << (64 - bits)) - 1)
+    def keys(self, last: np.ndarray, k: int, bits: int) -> np.ndarray:
+        """The leading bits of the hashes of the k tokens up to each of `last`."""
+        keys = self.hashes[last] if k == 1 else runs(self.hashes, k, at=last - (k - 1))
+        return keys & ~np.uint64((1 << (64 - bits)) - 1)
+
+
+@dataclass
+class Grams:
+    """A bucket's distinct n-grams of one length, in the order of their contexts and then of their last words.
+
+    context: the n-gram of all tokens but the last, by its number among those one token shorter;
+    last: a token where each ends; of_token: which one ends at each token, -1 if its text began later.
+    """
+
+    context: np.ndarray
+    last: np.ndarray
+    of_token: np.ndarray
+
+    @classmethod
+    def words(cls, tokens: Tokens) -> Grams:
+        last, word = numbered(tokens.hashes)
+        return cls(np.zeros(len(last), np.int64), last, word)
+
+    def longer(self, word: np.ndarray, first: np.ndarray) -> Grams:
+        """Those of one more token. Only what follows a context that occurs several times has to be sorted."""
+        before = np.concatenate([[-1], self.of_token[:-1]])
+        before[first[:-1]] = -1
+        last = np.flatnonzero(before >= 0)
+        context, size = before[last], int(word.max(initial=0)) + 1
+        times = np.bincount(context, minlength=len(self.last))
+        several = times[context] > 1
+        repeated = context[several]
+        pairs, of_pair = numbered(repeated * size + word[last[several]])
+        once, pairs = times == 1, repeated[pairs]
+        of_context = once + np.bincount(pairs, minlength=len(times))
+        number = (np.cumsum(of_context) - 1)[context]
+        number[several] = (np.arange(len(pairs)) + np.cumsum(once)[pairs])[of_pair]
+        one, of_token = np.zeros(int(of_context.sum()), np.int64), np.full(len(word), -1)
+        one[number], of_token[last] = last, number
+        return Grams(np.repeat(np.arange(len(times)), of_context), one, of_token)
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,13 +236,8 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpacked(table: pa.Table) -> pa.Table:
-    return pa.concat_tables(pa.ipc.open_stream(r.as_buffer()).read_all() for r in table["rows"])
-
-
-def _short(tokens: Tokens, order: int, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Where n-grams of two and more tokens begin, up to SHORT, and all their hashes."""
-    found = [tokens.grams(k, bits) for k in range(2, min(order, SHORT) + 1)]
-    return [begin for begin, _ in found], np.concatenate([np.zeros(0, np.uint64), *(keys for _, keys in found)])
+    """A bucket's rows by text: shuffled rows come in any order, but notes on tokens need the same one in every step."""
+    return pa.concat_tables(pa.ipc.open_stream(r.as_buffer()).read_all() for r in table["rows"]).sort_by("text")
 
 
 def _distinct(keys: np.ndarray) -> np.ndarray:
@@ -186,98 +246,105 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
     return keys[np.diff(keys, prepend=~keys[:1]) != 0]
 
 
+def _ends(tokens: Tokens, k: int) -> np.ndarray:
+    """The tokens at which an n-gram of k tokens ends."""
+    return np.flatnonzero(np.arange(len(tokens.hashes)) - tokens.each(tokens.first[:-1]) >= k - 1)
+
+
+def _short(tokens: Tokens, order: int, bits: int) -> np.ndarray:
+    """Sorted short hashes of the n-grams from two tokens up to SHORT."""
+    return _distinct(np.concatenate([np.zeros(0, np.uint64), *(tokens.keys(_ends(tokens, k), k, bits) for k in range(2, min(order, SHORT) + 1))]))
+
+
 def _shared(keys: np.ndarray) -> tuple[None, list[np.ndarray]]:
     """Which keys several buckets have."""
-    by_key = np.argsort(keys)
+    by_key = order_of(keys)
     same = np.diff(keys[by_key]) == 0
     found = np.zeros(len(keys), bool)
     found[by_key[1:][same]] = found[by_key[:-1][same]] = True
     return None, [found]
 
 
-def _counts(tokens: Tokens, learn: np.ndarray, order: int, bits: int, shared: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hashes of all distinct n-grams, their counts in the bucket's training texts and whether other buckets may have them.
+def _elsewhere(tokens: Tokens, answers: pa.Table, order: int, bits: int) -> np.ndarray:
+    """For each length from two to SHORT, whether other buckets may have the n-gram that ends at a token."""
+    keys, (flags,) = _short(tokens, order, bits), answered(answers, bool)
+    found = np.zeros((min(order, SHORT) - 1, len(tokens.hashes)), bool)
+    for k, elsewhere in enumerate(found, 2):
+        last = _ends(tokens, k)
+        if k > 2:
+            # Only where those in it are elsewhere.
+            last = last[found[k - 3][last] & found[k - 3][last - 1]]
+        elsewhere[last] = flags[places(keys, tokens.keys(last, k, bits))]
+    return found
 
-    shared: for each length from two to SHORT, whether the n-gram that begins at a token may be elsewhere.
-    A longer one can only be there if all those in it are.
-    """
-    learn, marked = tokens.each(learn).astype(np.uint64), []
-    for k in range(1, order + 1):
-        begin, keys = tokens.grams(k, bits)
-        elsewhere = np.full(len(begin), k == 1)
-        if shared and k > 1:
-            inner = shared[min(k, SHORT) - 2]
-            elsewhere = np.all([inner[begin + i] for i in range(max(k - SHORT, 0) + 1)], axis=0)
-        # The hashes' last bits are free.
-        marked.append(keys | elsewhere.astype(np.uint64) << np.uint64(1) | learn[begin])
-    marked = np.sort(np.concatenate(marked))
-    starts = np.flatnonzero(np.diff(marked >> np.uint64(2), prepend=~np.uint64(0)))
-    counts = np.add.reduceat(marked & np.uint64(1), starts).astype(np.int64)
-    return marked[starts] >> np.uint64(2) << np.uint64(2), counts, (marked[starts] & np.uint64(2)) > 0
-
-
-def _asked(table: pa.Table, answers: pa.Table, order: int, short_bits: int, bits: int) -> tuple[np.ndarray, ...]:
-    """What other buckets may have too: hashes, counts here, and how many of the bucket's n-grams are left out before each."""
+
+def _of_each_length(elsewhere: np.ndarray, order: int) -> list[np.ndarray]:
+    """The same for all lengths: words may be anywhere, n-grams longer than SHORT only where all those in them are."""
+    found = [np.ones(elsewhere.shape[1], bool), *elsewhere]
+    while len(found) < order:
+        found.append(np.append(False, found[-1][:-1] & found[-1][1:]))
+    return found
+
+
+def _asked(tokens: Tokens, learn: np.ndarray, elsewhere: list[np.ndarray], bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """What other buckets may have too: sorted hashes and how often the bucket's training texts have them."""
+    last, learn = [np.flatnonzero(e) for e in elsewhere], tokens.each(learn).astype(np.uint64)
+    # The hashes' last bit is free.
+    marked = np.sort(np.concatenate([tokens.keys(at, k, bits) | learn[at] for k, at in enumerate(last, 1)]))
+    starts = np.flatnonzero(np.diff(marked >> np.uint64(1), prepend=~np.uint64(0)))
+    return marked[starts] & ~np.uint64(1), narrow(np.add.reduceat(marked & np.uint64(1), starts))
+
+
+def _ask(table: pa.Table, shared: pa.Table, order: int, short_bits: int, bits: int) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """The bucket's second question, with a note of where its texts have n-grams that may be elsewhere."""
     table = _unpacked(table)
     tokens = Tokens.of(table)
-    begins, keys = _short(tokens, order, short_bits)
-    elsewhere, = answered(answers, bool)
-    flags, shared = elsewhere[np.unique(keys, return_inverse=True)[1]], []
-    for begin in begins:
-        shared.append(np.zeros(len(tokens.hashes), bool))
-        shared[-1][begin], flags = flags[: len(begin)], flags[len(begin) :]
-    keys, counts, ask = _counts(tokens, table["learn"].to_numpy(), order, bits, shared)
-    return keys[ask], counts[ask], np.diff(np.flatnonzero(ask), prepend=-1) - 1
+    elsewhere = _elsewhere(tokens, shared, order, short_bits)
+    return *_asked(tokens, table["learn"].to_numpy(), _of_each_length(elsewhere, order), bits), pack(elsewhere.ravel())
 
 
-def _totals(keys: np.ndarray, counts: np.ndarray, left_out: np.ndarray) -> tuple[None, list[np.ndarray]]:
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[None, list[np.ndarray]]:
     """Each n-gram's count in all buckets."""
-    _, which = np.unique(keys, return_inverse=True)
-    return None, [np.bincount(which, counts).astype(np.int64)[which], left_out]
+    by_key = order_of(keys)
+    starts = np.flatnonzero(np.diff(keys[by_key], prepend=~keys[by_key[:1]]))
+    totals = np.zeros(len(keys), np.int64)
+    totals[by_key] = np.repeat(np.add.reduceat(counts[by_key], starts, dtype=np.int64), np.diff(starts, append=len(keys)))
+    return None, [narrow(totals)]
 
 
 def _scores(table: pa.Table, answers: pa.Table, order: int, bits: int, total: int, distinct: int) -> pa.Table:
     """Scores of a bucket's texts by the part of the model that they need: the n-grams of these
     texts that any training text has, with probabilities from their counts over the whole corpus."""
     table = _unpacked(table)
-    tokens = Tokens.of(table)
-    known, counts, _ = _counts(tokens, table["learn"].to_numpy(), order, bits)
-    totals, left_out = answered(answers, np.int64, np.int64)
-    counts[np.cumsum(left_out + 1) - 1] = totals
-    vocabulary, word = np.unique(tokens.hashes, return_inverse=True)
-    texts, size = tokens.first[:-1], len(tokens.hashes)
+    tokens, learn = Tokens.of(table), table["learn"].to_numpy()
+    elsewhere = _of_each_length(unpack(noted(answers)).reshape(-1, len(tokens.hashes)), order)
+    asked, _ = _asked(tokens, learn, elsewhere, bits)
+    totals, = answered(answers, np.int64)
+    learn, texts, bottom = tokens.each(learn), tokens.first[:-1], total + ADDED * (distinct + 1)
     with tempfile.TemporaryDirectory() as folder:
-        trie = Trie(folder, np.log10(ADDED / (total + ADDED * (distinct + 1))))
-        # By the token that an n-gram ends with: its index in the trie, its count and the token's probability.
-        context, times, contexts = np.zeros(size + 1, np.int64), np.full(size + 1, total), 1
+        trie = Trie(folder, np.log10(ADDED / bottom))
+        # Of each n-gram: its index in the trie, its count in all training texts and its last token's probability.
+        index, contexts = np.zeros(1, np.int64), 1
         for k in range(1, order + 1):
-            begin, keys = tokens.grams(k, bits)
-            by_key = np.argsort(keys)
-            keys, last = keys[by_key], begin[by_key] + k - 1
-            starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-            n, one = counts[np.searchsorted(known, keys[starts])], last[starts]
+            grams = Grams.words(tokens) if k == 1 else shorter.longer(word, tokens.first)
+            n = np.bincount(grams.of_token[learn & (grams.of_token >= 0)], minlength=len(grams.last))
+            several = np.flatnonzero(elsewhere[k - 1][grams.last])
+            n[several] = totals[places(asked, tokens.keys(grams.last[several], k, bits))]
             if k == 1:
-                p = (n + ADDED) / (total + ADDED * (distinct + 1))
+                word, p = grams.of_token, (n + ADDED) / bottom
+                base, n_known = (np.add.reduceat(of_word[word], texts) for of_word in (np.log10(p), (n > 0).astype(np.int64)))
             else:
-                before = times[one - 1]
-                p = np.where(before > 0, (1 - WEIGHT) * of_token[one] + WEIGHT * n / np.maximum(before, 1), of_token[one])
-            above = context[one - 1]
+                p, before = p[shorter.of_token[grams.last]], times[grams.context]
+                p = np.where(before > 0, (1 - WEIGHT) * p + WEIGHT * n / np.maximum(before, 1), p)
+            above = index[grams.context]
             seen = np.flatnonzero((n > 0) & (above >= 0))
-            seen = seen[np.argsort(above[seen] * len(vocabulary) + word[one[seen]])]
-            trie.add(contexts, above[seen], word[one[seen]], np.log10(p[seen]))
-            index = np.full(len(starts), -1)
+            trie.add(contexts, above[seen], word[grams.last[seen]], np.log10(p[seen]))
+            index, contexts, shorter, times = np.full(len(n), -1), len(seen), grams, n
             index[seen] = np.arange(len(seen))
-            repeats = np.diff(starts, append=len(keys))
-            context, times = np.full(size + 1, -1), np.zeros(size + 1, np.int64)
-            context[last], times[last], contexts = np.repeat(index, repeats), np.repeat(n, repeats), len(seen)
-            if k == 1:
-                of_token = np.zeros(size)
-                of_token[last] = np.repeat(p, repeats)
-                base, n_known = np.add.reduceat(np.log10(of_token), texts), np.add.reduceat((times[:-1] > 0).astype(np.int64), texts)
-            else:
-                of_token[last] = np.repeat(p, repeats)
             if not len(seen):
                 break
+        # Scoring takes about as much memory as building did.
+        del asked, totals, grams, shorter
         score = np.add.reduceat(trie.score(word, tokens.first), texts)
     return pa.table({"doc_id": table["doc_id"], "n_tokens": np.diff(tokens.first), "n_known": n_known, "base_score": base, "score": score})
 
@@ -308,8 +375,8 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, bucket_bytes: in
     own = in_buckets(docs, F.coalesce(learn, F.lit(False)).alias("learn"), bucket_bytes=bucket_bytes)
     own = Bucketed(own.docs.mapInArrow(_packed, "bucket int, rows binary"), own.count)
     short_bits, bits = min(total.bit_length() + 6, 62), min(total.bit_length() + 22, 62)
-    shared = exchange(questions(own, lambda t: (_distinct(_short(Tokens.of(_unpacked(t)), order, short_bits)[1]),)), _shared)
-    totals = exchange(questions_after(own, shared, lambda t, a: _asked(t, a, order, short_bits, bits)), _totals)
+    shared = exchange(questions(own, lambda t: (_short(Tokens.of(_unpacked(t)), order, short_bits),)), _shared)
+    totals = exchange(questions_after(own, shared, lambda t, a: _ask(t, a, order, short_bits, bits)), _totals)
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = own.docs.groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(
         lambda t, a: _scores(t, a, order, bits, total, distinct), f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double"

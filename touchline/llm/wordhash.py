@@ -79,12 +79,12 @@ class Words:
         return np.repeat(np.arange(self.texts), np.diff(self.first))
 
 
-def runs(hashes: np.ndarray, k: int, base: int = _BASE) -> np.ndarray:
-    """Hash of each run of k consecutive words, by the index of its first word."""
+def runs(hashes: np.ndarray, k: int, base: int = _BASE, at: np.ndarray | None = None) -> np.ndarray:
+    """Hash of each run of k consecutive words, by the index of its first word, or of those that begin `at` given words."""
     n = len(hashes) - k + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    at = np.arange(n)
+    at = np.arange(n) if at is None else at
     return _span_hashes(hashes, at, at + k, base)
 
 
